@@ -11,14 +11,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions.numeric import safe_ratio
+from meterlake.operators.cleaning import statistics
 from meterlake.operators.ordering import id_block, lookback_window, with_lookback
 from meterlake.operators.quality import ORDER_BLOCK
 
 
 def zscore_anomalies(df: DataFrame, threshold: float = 3.0, measure: str = "consumption") -> DataFrame:
     """Rows whose absolute z-score (sample deviation) exceeds ``threshold``; adds ``zscore``."""
-    stats = df.select(F.avg(measure).alias("m"), F.stddev_samp(measure).alias("s"))
-    mean, std = stats.select("m").scalar(), stats.select("s").scalar()
+    stats = statistics(df, m=F.avg(measure), s=F.stddev_samp(measure))
+    mean, std = stats["m"], stats["s"]
     z = F.when(std > 0, F.abs(F.col(measure) - mean) / std)
     return df.withColumn("zscore", z).where(F.col("zscore") > threshold)
 
@@ -37,16 +38,16 @@ def iqr_bounds(df: DataFrame, measure: str = "consumption", factor: float = 1.5)
 
 def iqr_anomalies(df: DataFrame, measure: str = "consumption", factor: float = 1.5) -> DataFrame:
     """Rows strictly outside the interquartile fences, with the fences attached."""
-    bounds = iqr_bounds(df, measure, factor)
-    lo, hi = bounds.select("lower_bound").scalar(), bounds.select("upper_bound").scalar()
+    bounds = iqr_bounds(df, measure, factor).select(F.struct("lower_bound", "upper_bound")).scalar()
+    lo, hi = bounds["lower_bound"], bounds["upper_bound"]
     x = F.col(measure)
     return df.withColumns({"lower_bound": lo, "upper_bound": hi}).where((x < lo) | (x > hi))
 
 
 def iqr_report(df: DataFrame, measure: str = "consumption", factor: float = 1.5) -> DataFrame:
     """Fences, flagged count and flagged percentage in one row."""
-    bounds = iqr_bounds(df, measure, factor)
-    lo, hi = bounds.select("lower_bound").scalar(), bounds.select("upper_bound").scalar()
+    bounds = iqr_bounds(df, measure, factor).select(F.struct("lower_bound", "upper_bound")).scalar()
+    lo, hi = bounds["lower_bound"], bounds["upper_bound"]
     x = F.col(measure)
     flagged = df.agg(F.count_if((x < lo) | (x > hi)).alias("flagged"), F.count(F.lit(1)).alias("rows"))
     return flagged.select(
@@ -79,8 +80,8 @@ def regional_anomalies(
     df: DataFrame, threshold: float = 1.5, key: str = "region", measure: str = "consumption"
 ) -> DataFrame:
     """Each region's mean scored against the global mean and row-level sample deviation."""
-    stats = df.select(F.avg(measure).alias("m"), F.stddev_samp(measure).alias("s"))
-    mean, std = stats.select("m").scalar(), stats.select("s").scalar()
+    stats = statistics(df, m=F.avg(measure), s=F.stddev_samp(measure))
+    mean, std = stats["m"], stats["s"]
     per = df.groupBy(key).agg(F.avg(measure).alias("avg_consumption"))
     z = F.when(std != 0, (F.col("avg_consumption") - mean) / std)
     return per.withColumn("z_score", z).withColumn(

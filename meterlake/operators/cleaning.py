@@ -47,10 +47,15 @@ def enrich_basic(df: DataFrame, ts: str = "ts", measure: str = "consumption") ->
     )
 
 
+def statistics(df: DataFrame, **aggs: Column) -> Column:
+    """One scalar subquery computing several aggregates at once; fields are read with ``[name]``."""
+    return df.select(F.struct(*[c.alias(n) for n, c in aggs.items()])).scalar()
+
+
 def minmax_column(df: DataFrame, measure: str = "consumption") -> Column:
     """(x - min) / (max - min) over all rows of ``df``; 0.0 everywhere when the column is constant."""
-    lo = df.select(F.min(measure)).scalar()
-    hi = df.select(F.max(measure)).scalar()
+    stats = statistics(df, lo=F.min(measure), hi=F.max(measure))
+    lo, hi = stats["lo"], stats["hi"]
     return F.when(hi == lo, F.lit(0.0)).otherwise((F.col(measure) - lo) / (hi - lo))
 
 
@@ -59,9 +64,8 @@ def zscore_column(df: DataFrame, measure: str = "consumption") -> Column:
 
     0.0 when the deviation is 0; null when it is undefined (a single row).
     """
-    stats = df.select(F.avg(measure).alias("m"), F.stddev_samp(measure).alias("s"))
-    mean = stats.select("m").scalar()
-    std = stats.select("s").scalar()
+    stats = statistics(df, m=F.avg(measure), s=F.stddev_samp(measure))
+    mean, std = stats["m"], stats["s"]
     return F.when(std == 0, F.lit(0.0)).otherwise(safe_ratio(F.col(measure) - mean, std))
 
 

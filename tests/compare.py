@@ -26,6 +26,8 @@ def _norm(v):
         if math.isnan(v):
             return None
         return round(v, 6) + 0.0
+    if hasattr(v, "tolist") and hasattr(v, "ndim") and v.ndim > 0:
+        return tuple(_norm(x) for x in v.tolist())
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         try:
             return _norm(v.item())
