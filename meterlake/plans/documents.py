@@ -77,7 +77,7 @@ def quality_document(df: DataFrame) -> DataFrame:
         F.sum("issue_count").cast("bigint").alias("total_issues"),
     )
     ordered = F.array_sort(
-        "_v", lambda a, b: F.array_position(order, a["check_name"]) - F.array_position(order, b["check_name"])
+        "_v", lambda a, b: (F.array_position(order, a["check_name"]) - F.array_position(order, b["check_name"])).cast("int")
     )
     return checks.select(
         F.localtimestamp().alias("generated_at"),

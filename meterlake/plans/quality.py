@@ -89,6 +89,22 @@ def validation_totals(suite: DataFrame) -> DataFrame:
     )
 
 
+def validation_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Checks passed and total issues of the standard validation run."""
+    return validation_totals(validation_suite(spark, tables_dir))
+
+
+VALIDATION_TOTALS_SQL = f"""
+WITH s AS (
+  SELECT ({CHECK_DUPLICATES_SQL}) AS d, (SELECT sum(null_count) FROM ({CHECK_NULLS_SQL})) AS n,
+    ({CHECK_TIMESTAMP_ORDER_SQL}) AS t,
+    (SELECT count(*) FILTER (WHERE {nn('consumption')} < 0 OR {nn('consumption')} > 600) FROM meter_readings) AS r,
+    ({CHECK_CATEGORIES_SQL}) AS c)
+SELECT CAST((d = 0)::INT + (n = 0)::INT + (t = 0)::INT + (r = 0)::INT + (c = 0)::INT AS INTEGER) AS checks_passed,
+  CAST(d + n + t + r + c AS BIGINT) AS total_issues FROM s
+"""
+
+
 def validation_summary(spark: SparkSession, tables_dir: str, low: float = 50.0, high: float = 600.0) -> DataFrame:
     """Total rows, duplicates, missing cells and readings outside [low, high]."""
     return Q.validation_summary(readings(spark, tables_dir), COMPARED, low, high)

@@ -252,3 +252,10 @@ SELECT source_file, CAST(count(*) AS BIGINT) AS rows, 4 AS columns,
 FROM regional_drops GROUP BY source_file
 """
 
+
+
+CLEANING_REPORT_SQL = f"""
+SELECT {', '.join(f"CAST(count(*) FILTER (WHERE {nn(c) if c in ('consumption', 'voltage', 'frequency') else c} IS NULL) AS BIGINT) AS null_{c}" for c in ['reading_id', 'ts', 'region', 'grid_code', 'consumption', 'voltage', 'frequency'])},
+  CAST(count(*) FILTER (WHERE consumption < 0) AS BIGINT) AS negative_rows, CAST(count(*) AS BIGINT) AS input_rows
+FROM meter_readings
+"""
