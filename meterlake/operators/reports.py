@@ -99,15 +99,15 @@ def monthly_region_report(df: DataFrame, ts: str = "ts", measure: str = "consump
 def monthly_rollup(df: DataFrame, ts: str = "ts", measure: str = "consumption") -> DataFrame:
     """Region-month cells, region subtotals (level 1) and the grand total (level 2).
 
-    ``rollup`` plans one ``Expand`` and a single aggregation; ``grouping_id`` tells a subtotal from
-    a group whose region is null.
+    ``rollup`` plans one ``Expand`` and a single aggregation; ``grouping`` flags tell a subtotal
+    from a group whose region is null.
     """
     x = _x(measure)
     return (
         df.withColumn("month", month_key(ts))
         .rollup("region", "month")
         .agg(
-            F.grouping_id().cast("int").alias("level"),
+            (F.grouping("region") + F.grouping("month")).cast("int").alias("level"),
             exact_sum(x).alias("total_kwh"),
             exact_avg(x).alias("avg_kwh"),
             rounded_max(x).alias("peak_kwh"),
@@ -154,7 +154,7 @@ def critical_by_region(
 def describe_measures(df: DataFrame, measures: list[str]) -> DataFrame:
     """Count, mean, sample deviation, min, interpolated quartiles and max of each measure.
 
-    All measures are aggregated in one pass; ``stack`` then turns the wide row into one row per
+    All measures are aggregated in one pass; ``inline`` then turns the wide row into one row per
     measure.
     """
     aggs = []

@@ -81,7 +81,7 @@ def validation_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.validation_suite(readings(spark, tables_dir), COMPARED)
 
 
-def validation_totals(suite: DataFrame) -> DataFrame:
+def totals_of(suite: DataFrame) -> DataFrame:
     """Checks passed and total issues of a validation run."""
     return suite.agg(
         F.count_if(F.col("status") == "PASS").cast("int").alias("checks_passed"),
@@ -89,9 +89,9 @@ def validation_totals(suite: DataFrame) -> DataFrame:
     )
 
 
-def validation_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def validation_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Checks passed and total issues of the standard validation run."""
-    return validation_totals(validation_suite(spark, tables_dir))
+    return totals_of(validation_suite(spark, tables_dir))
 
 
 VALIDATION_TOTALS_SQL = f"""

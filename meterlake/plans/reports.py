@@ -116,7 +116,7 @@ def monthly_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 MONTHLY_ROLLUP_SQL = f"""
-SELECT region, month, CAST(GROUPING(region, month) AS INTEGER) AS level,
+SELECT region, month, CAST(GROUPING(region) + GROUPING(month) AS INTEGER) AS level,
        {exact_total('consumption')} AS total_kwh, {exact_mean('consumption')} AS avg_kwh,
        {round_value(f'max({_X})')} AS peak_kwh
 FROM (SELECT region, strftime(ts, '%Y-%m') AS month, consumption FROM meter_readings)
