@@ -21,6 +21,15 @@ def nan_to_null(c: Column | str) -> Column:
     return F.nanvl(col, F.lit(None).cast("double"))
 
 
+def above(c: str, threshold: float) -> Column:
+    """``c > threshold`` for a double column where NaN never passes.
+
+    Spelled as a plain comparison plus a NaN test (not on a NaN-cleaned expression) so the
+    comparison is pushed into the Parquet scan and skips row groups by their statistics.
+    """
+    return (F.col(c) > threshold) & ~F.isnan(F.col(c))
+
+
 def round_half_up(c: Column | str, digits: int = 2) -> Column:
     col = F.col(c) if isinstance(c, str) else c
     return F.round(col, digits)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions.cleaning import is_clean, is_missing
+from meterlake.functions.numeric import above
 from meterlake.operators.ordering import with_position
 
 # Values an omitted column takes when rows are appended to the readings table.
@@ -120,8 +121,7 @@ def audit_batches(
 
 def high_load_alerts(df: DataFrame, threshold: float = 480.0, key: str = "region") -> DataFrame:
     """One HIGH_LOAD alert per distinct region value with a reading above ``threshold``."""
-    x = F.nanvl(F.col("consumption"), F.lit(None).cast("double"))
-    regions = df.where(x > threshold).select(key).distinct()
+    regions = df.where(above("consumption", threshold)).select(key).distinct()
     return regions.select(
         F.col(key).alias("region"),
         F.lit("HIGH_LOAD").alias("alert_type"),

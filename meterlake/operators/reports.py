@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.cleaning import is_missing
 from meterlake.functions.levels import LEVEL_LABELS, is_peak, load_level
-from meterlake.functions.numeric import exact, exact_avg, exact_sum, nan_to_null, rounded_max, rounded_min
+from meterlake.functions.numeric import above, exact, exact_avg, exact_sum, nan_to_null, rounded_max, rounded_min
 from meterlake.functions.time import month_key
 
 
@@ -147,8 +147,7 @@ def load_level_counts(df: DataFrame, level: str = "load_level") -> DataFrame:
 def critical_by_region(
     df: DataFrame, threshold: float = 400.0, key: str = "region", measure: str = "consumption"
 ) -> DataFrame:
-    x = _x(measure)
-    return df.where(x > threshold).groupBy(key).agg(F.count(F.lit(1)).alias("critical_count"))
+    return df.where(above(measure, threshold)).groupBy(key).agg(F.count(F.lit(1)).alias("critical_count"))
 
 
 def describe_measures(df: DataFrame, measures: list[str]) -> DataFrame:

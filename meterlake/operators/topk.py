@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.levels import is_peak, period_label
 from meterlake.functions.levels import load_level_report as report_bands
-from meterlake.functions.numeric import nan_to_null
+from meterlake.functions.numeric import above, nan_to_null
 
 
 def latest(df: DataFrame, n: int = 50, ts: str = "ts", tie: str = "reading_id") -> DataFrame:
@@ -36,7 +36,7 @@ def top_values(df: DataFrame, n: int = 5, measure: str = "consumption", tie: str
 
 
 def latest_critical(df: DataFrame, n: int = 20, threshold: float = 400.0, measure: str = "consumption") -> DataFrame:
-    crit = df.where(nan_to_null(measure) > threshold).withColumn("load_level", F.lit("Critical"))
+    crit = df.where(above(measure, threshold)).withColumn("load_level", F.lit("Critical"))
     return latest(crit, n)
 
 
@@ -55,7 +55,7 @@ def load_level_report(df: DataFrame, n: int = 30, ts: str = "ts", measure: str =
 def above_threshold(df: DataFrame, threshold: float = 300.0, region: str | None = None,
                     measure: str = "consumption", key: str = "region") -> DataFrame:
     """Rows with value strictly above ``threshold`` (null and NaN never pass), optionally one region."""
-    out = df.where(nan_to_null(measure) > threshold)
+    out = df.where(above(measure, threshold))
     if region is not None:
         out = out.where(F.col(key) == F.lit(region))
     return out

@@ -106,10 +106,10 @@ f AS (SELECT m.*, r.capacity_mw, r.region_name FROM meter_readings m JOIN r ON m
 # Fact rows without their surrogate id, which is unique but arbitrary.
 CONSUMPTION_FACT_ROWS_SQL = _FACT_BASE + """
 , k AS (SELECT date_trunc('hour', min(ts)) AS s FROM meter_readings)
-SELECT reading_id, CAST(date_diff('hour', k.s, date_trunc('hour', f.ts)) + 1 AS BIGINT) AS time_key,
+SELECT f.reading_id, CAST(date_diff('hour', k.s, date_trunc('hour', f.ts)) + 1 AS BIGINT) AS time_key,
   CAST(dense_rank() OVER (ORDER BY r0.region_id) AS BIGINT) AS region_key_rank, g.grid_key,
-  consumption AS consumption_kwh, voltage AS voltage_v, frequency AS frequency_hz,
-  CAST(round(CAST(CAST(consumption / capacity_mw AS VARCHAR) AS DECIMAL(38,18)), 4) AS DOUBLE) AS load_factor
+  f.consumption AS consumption_kwh, f.voltage AS voltage_v, f.frequency AS frequency_hz,
+  CAST(round(CAST(CAST(f.consumption / f.capacity_mw AS VARCHAR) AS DECIMAL(38,18)), 4) AS DOUBLE) AS load_factor
 FROM f, k, grid_units g, r r0 WHERE g.grid_code = f.grid_code AND r0.region_name = f.region_name
 """
 

@@ -6,6 +6,8 @@ messages is a broadcast hash join on the partition, so the messages are never sh
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -96,7 +98,7 @@ def stream_incremental_read(spark: SparkSession, tables_dir: str, group: str = "
         offsets = read_table(spark, tables_dir, "consumer_offsets")
     messages = read_table(spark, tables_dir, TOPIC)
     _, summary = incremental_read(messages, offsets, group)
-    staged = f"{path}.next"
+    staged = f"{path}.run-{uuid.uuid4().hex}"
     summary.write.mode("overwrite").parquet(f"{staged}/summary")
     summary = spark.read.parquet(f"{staged}/summary")
     advance_offsets(offsets, summary, group).write.mode("overwrite").parquet(f"{staged}/offsets")
