@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 2_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only after counting the rows; otherwise let Spark (and AQE) pick the join.
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, rows: int | None = None) -> DataFrame:
+    """Hint a broadcast only when the row count is known or counted to be small; otherwise let Spark
+    (and AQE, from runtime statistics) pick the join.
 
-    The count runs on the dimension alone, which is small by construction, so the check is cheap.
+    The count runs on the dimension alone and stops after ``max_rows + 1`` rows, so the check is cheap.
     """
-    n = df.limit(max_rows + 1).count()
+    n = rows if rows is not None else df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df

@@ -109,11 +109,13 @@ def stamp_region_key(readings: DataFrame, dim: DataFrame, key: str = "region") -
     return readings.join(d, on=key, how="inner")
 
 
-def resolve_fact(
-    readings: DataFrame, dim_time: DataFrame, dim_region: DataFrame, dim_grid: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """Attach time, region and grid keys; returns (matched rows with keys, rows lacking a match)."""
-    t = broadcast_if_small(dim_time.select("time_key", F.col("full_datetime").alias("_hour")))
+def resolve_keys(readings: DataFrame, dim_time: DataFrame, dim_region: DataFrame, dim_grid: DataFrame,
+                 time_rows: int | None = None) -> DataFrame:
+    """Readings with their time, region and grid keys (null where no dimension row matches).
+
+    ``time_rows`` is the known size of the time dimension (one row per hour), which spares its count.
+    """
+    t = broadcast_if_small(dim_time.select("time_key", F.col("full_datetime").alias("_hour")), rows=time_rows)
     r = broadcast_if_small(dim_region.select("region_key", F.col("region_name").alias("region"), "capacity_mw"))
     g = broadcast_if_small(dim_grid.select(F.col("grid_key"), "grid_code"))
     keyed = (
@@ -122,6 +124,11 @@ def resolve_fact(
         .join(r, "region", "left")
         .join(g, "grid_code", "left")
     )
+    return keyed
+
+
+def split_matched(keyed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(rows with every key, rows lacking a dimension match)."""
     matched = F.col("time_key").isNotNull() & F.col("region_key").isNotNull() & F.col("grid_key").isNotNull()
     return keyed.where(matched), keyed.where(~matched).drop("_hour", "time_key", "region_key", "grid_key", "capacity_mw")
 

@@ -82,7 +82,9 @@ def star_tables(spark: SparkSession, tables_dir: str, base: str) -> tuple[DataFr
     dim_time = spark.read.parquet(f"{base}/dim_time")
     dim_region = spark.read.parquet(f"{base}/dim_region")
     dim_grid = spark.read.parquet(f"{base}/dim_grid")
-    matched, rejected = W.resolve_fact(clean_readings(raw), dim_time, dim_region, dim_grid)
+    # Rejects are a second pass over the same broadcast joins: cheaper than caching every keyed row.
+    keyed = W.resolve_keys(clean_readings(raw), dim_time, dim_region, dim_grid, time_rows=hours)
+    matched, rejected = W.split_matched(keyed)
     W.fact_rows(matched).write.mode("overwrite").parquet(f"{base}/fact")
     rejected.write.mode("overwrite").parquet(f"{base}/rejected")
     return spark.read.parquet(f"{base}/fact"), dim_time, dim_region

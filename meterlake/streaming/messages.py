@@ -117,47 +117,65 @@ SELECT msg_offset, region, CAST(row_number() OVER (PARTITION BY region ORDER BY
 # ---------------------------------------------------------------- count windows
 
 WINDOW_PARTS = "w long, n long, valued long, total string, max_kwh double, alert_count long"
-WINDOW_STATE = "n long, valued long, total string, max_kwh double, alert_count long"
+WINDOW_STATE = (
+    "w array<long>, n array<long>, valued array<long>, total array<string>, max_kwh array<double>, "
+    "alert_count array<long>"
+)
+# Windows sharing one state entry: fewer, larger calls into Python, each handled with pandas.
+WINDOWS_PER_KEY = 64
 
 
 def _count_window(size: int, threshold: float):
     # Built by a factory so the function travels to the Python workers by value.
     def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         rows = pd.concat(list(batches), ignore_index=True)
+        x = rows["consumption"]
+        rows["valued"] = x.notna().astype("int64")
+        rows["alert"] = (x > threshold).astype("int64")
+        rows["exact"] = [Decimal(repr(float(v))) if v == v else Decimal(0) for v in x]
+        new = rows.groupby("w").agg(
+            n=("w", "size"), valued=("valued", "sum"), total=("exact", "sum"), max_kwh=("consumption", "max"),
+            alert_count=("alert", "sum"),
+        )
         if state.exists:
-            n, valued, total, top, alerts = state.get
-            total = Decimal(total)
+            w, n, valued, total, top, alerts = state.get
+            old = pd.DataFrame({"n": n, "valued": valued, "total": [Decimal(t) for t in total], "max_kwh": top,
+                                "alert_count": alerts}, index=pd.Index(w, name="w"))
+            both = pd.concat([old, new])
+            new = both.groupby(level=0).agg(
+                {"n": "sum", "valued": "sum", "total": "sum", "max_kwh": "max", "alert_count": "sum"})
+        done = new[new["n"] >= size]
+        open_ = new[new["n"] < size]
+        if len(open_):
+            state.update((
+                [int(v) for v in open_.index], [int(v) for v in open_["n"]], [int(v) for v in open_["valued"]],
+                [str(v) for v in open_["total"]],
+                [None if pd.isna(v) else float(v) for v in open_["max_kwh"]],
+                [int(v) for v in open_["alert_count"]],
+            ))
         else:
-            n, valued, total, top, alerts = 0, 0, Decimal(0), None, 0
-        x = rows["consumption"].dropna()
-        x = x[~x.isna()]
-        n += len(rows)
-        valued += len(x)
-        total += sum((Decimal(repr(float(v))) for v in x), Decimal(0))
-        if len(x):
-            top = float(x.max()) if top is None else max(top, float(x.max()))
-        alerts += int((x > threshold).sum())
-        if n >= size:
             state.remove()
-            yield pd.DataFrame(
-                {"w": [key[0]], "n": [n], "valued": [valued], "total": [str(total)], "max_kwh": [top],
-                 "alert_count": [alerts]}
-            )
-        else:
-            state.update((n, valued, str(total), top, alerts))
+        if len(done):
+            yield pd.DataFrame({
+                "w": done.index.astype("int64"), "n": done["n"].astype("int64"),
+                "valued": done["valued"].astype("int64"), "total": [str(v) for v in done["total"]],
+                "max_kwh": done["max_kwh"].astype("float64"), "alert_count": done["alert_count"].astype("int64"),
+            })
     return step
 
 
 def count_windows(stream: DataFrame, size: int = 5, threshold: float = 400.0) -> DataFrame:
     """Tumbling windows of ``size`` consecutive offsets, emitted once all their offsets arrived.
 
-    State is kept per window number (offset div size) and removed when the window is emitted, so
-    only windows still waiting for offsets occupy the state store. The mean is taken exactly from
-    the decimal sum carried in the state.
+    Open windows are kept in the state store, grouped under one key per ``WINDOWS_PER_KEY``
+    consecutive windows, and a window leaves the state when it is emitted, so only windows still
+    waiting for offsets occupy state. The mean is taken exactly from the decimal sum in the state.
     """
-    keyed = stream.select(F.floor(F.col("msg_offset") / size).cast("long").alias("w"),
-                          F.nanvl("consumption", F.lit(None).cast("double")).alias("consumption"))
-    parts = keyed.groupBy("w").applyInPandasWithState(
+    keyed = stream.select(
+        F.floor(F.col("msg_offset") / size).cast("long").alias("w"),
+        F.nanvl("consumption", F.lit(None).cast("double")).alias("consumption"),
+    ).withColumn("bucket", F.floor(F.col("w") / WINDOWS_PER_KEY).cast("long"))
+    parts = keyed.groupBy("bucket").applyInPandasWithState(
         _count_window(size, threshold), WINDOW_PARTS, WINDOW_STATE, "append", GroupStateTimeout.NoTimeout
     )
     mean = F.round(F.try_divide(F.col("total").cast("decimal(38,18)"), F.col("valued")), 2).cast("double")
