@@ -42,8 +42,14 @@ def etl_load(spark: SparkSession, source: DataFrame, target: str, keep_zero: boo
 
 
 def etl_readings_load(spark: SparkSession, tables_dir: str, keep_zero: bool = False) -> DataFrame:
-    """Read raw readings with their schema, clean, enrich and overwrite the operational table."""
-    table, _ = etl_load(spark, readings(spark, tables_dir), run_folder(spark, "readings"), keep_zero)
+    """Read raw readings with their schema, clean, enrich and overwrite the operational table.
+
+    The written row count (observed during the write, no extra pass) is stored beside the table.
+    """
+    base = run_folder(spark, "etl")
+    table, written = etl_load(spark, readings(spark, tables_dir), f"{base}/readings", keep_zero)
+    spark.range(1).select(F.lit(written).cast("bigint").alias("rows_written"),
+                          F.localtimestamp().alias("loaded_at")).write.mode("overwrite").parquet(f"{base}/load_report")
     return table
 
 

@@ -11,6 +11,7 @@ from meterlake.operators import quality as Q
 from meterlake.operators.cleaning import clean_readings, zscore_column
 from meterlake.plans.sqltext import clean_where, complete_where, nn
 from meterlake.schemas import READING_COLUMNS
+from meterlake.session import run_folder
 from meterlake.sources.tables import readings
 
 # Columns two readings are compared on to call them duplicates (the id is ignored).
@@ -119,9 +120,11 @@ FROM meter_readings
 
 
 def flag_invalid_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every reading failing a standard check, with the reasons."""
-    df = readings(spark, tables_dir)
-    return Q.flag_invalid(df).select("reading_id", "ts", "region", "consumption", "reasons")
+    """Every reading failing a standard check, with the reasons, written to a quarantine table."""
+    path = run_folder(spark, "quarantine")
+    flagged = Q.flag_invalid(readings(spark, tables_dir)).select("reading_id", "ts", "region", "consumption", "reasons")
+    flagged.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 FLAG_INVALID_READINGS_SQL = f"""
