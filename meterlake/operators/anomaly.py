@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.numeric import safe_ratio
 from meterlake.operators.cleaning import statistics
+from meterlake.operators.quantiles import exact_quantiles
 from meterlake.operators.ordering import id_block, lookback_window, with_lookback
 from meterlake.operators.quality import ORDER_BLOCK
 
@@ -26,8 +27,8 @@ def zscore_anomalies(df: DataFrame, threshold: float = 3.0, measure: str = "cons
 
 def iqr_bounds(df: DataFrame, measure: str = "consumption", factor: float = 1.5) -> DataFrame:
     """One row: interpolated quartiles, the fences and the row count."""
-    q = F.percentile(F.col(measure), F.array(F.lit(0.25), F.lit(0.75)))
-    return df.agg(q.alias("_q"), F.count(F.lit(1)).alias("rows")).select(
+    q = exact_quantiles(df, measure, [0.25, 0.75], name="_q").select("_q").scalar()
+    return df.agg(F.count(F.lit(1)).alias("rows")).withColumn("_q", q).select(
         F.col("_q")[0].alias("p25"),
         F.col("_q")[1].alias("p75"),
         (F.col("_q")[0] - factor * (F.col("_q")[1] - F.col("_q")[0])).alias("lower_bound"),

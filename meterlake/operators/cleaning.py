@@ -14,6 +14,7 @@ from meterlake.functions.cleaning import is_clean, is_complete, is_missing
 from meterlake.functions.levels import is_peak, load_level
 from meterlake.functions.numeric import nan_to_null, safe_ratio
 from meterlake.functions.time import weekday_name
+from meterlake.operators.quantiles import exact_quantiles
 from meterlake.schemas import MEASURED
 
 
@@ -80,15 +81,12 @@ def normalize_zscore(df: DataFrame, measure: str = "consumption") -> DataFrame:
 def impute_group_median(df: DataFrame, measure: str, key: str) -> DataFrame:
     """Fill missing ``measure`` with the exact median of its ``key`` group; adds ``filled``.
 
-    The per-group medians form a small table (one row per key value) that is joined back by key;
-    Spark broadcasts it when it is small and shuffles otherwise.
+    The medians come from the two-pass exact quantiles of ``meterlake.operators.quantiles`` and
+    form a small table (one row per key value) that is joined back by key; Spark broadcasts it when
+    it is small and shuffles otherwise.
     """
-    value = nan_to_null(measure)
-    medians = (
-        df.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.median(value).alias("_group_median"))
-    )
+    medians = exact_quantiles(df.where(F.col(key).isNotNull()), measure, [0.5], [key]).select(
+        key, F.col("quantiles")[0].alias("_group_median"))
     joined = df.join(medians, on=key, how="left")
     missing = F.col(measure).isNull() | F.isnan(measure)
     fill = missing & F.col("_group_median").isNotNull()
@@ -105,7 +103,7 @@ def impute_group_median(df: DataFrame, measure: str, key: str) -> DataFrame:
 
 def impute_global_median(df: DataFrame, measure: str) -> DataFrame:
     """Fill null ``measure`` with the exact median of all its non-null values."""
-    med = df.select(F.median(nan_to_null(measure))).scalar()
+    med = exact_quantiles(df, measure, [0.5]).select(F.col("quantiles")[0]).scalar()
     return df.withColumn(measure, F.coalesce(F.col(measure), med))
 
 

@@ -15,6 +15,7 @@ from meterlake.functions.cleaning import is_missing
 from meterlake.functions.levels import LEVEL_LABELS, is_peak, load_level
 from meterlake.functions.numeric import above, exact, exact_avg, exact_sum, nan_to_null, rounded_max, rounded_min
 from meterlake.functions.time import month_key
+from meterlake.operators.quantiles import exact_quantiles
 
 
 def _x(measure: str = "consumption"):
@@ -164,10 +165,16 @@ def describe_measures(df: DataFrame, measures: list[str]) -> DataFrame:
             F.avg(exact(x)).alias(f"{m}__mean"),
             F.stddev_samp(x).alias(f"{m}__std"),
             F.min(x).alias(f"{m}__min"),
-            F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"{m}__q"),
             F.max(x).alias(f"{m}__max"),
         ]
     wide = df.agg(*aggs)
+    # Quartiles of all measures in one two-pass run, keyed by measure name.
+    long = df.select(F.explode(F.array(*[
+        F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in measures
+    ])).alias("_m")).select("_m.*")
+    quartiles = exact_quantiles(long, "value", [0.25, 0.5, 0.75], ["measure"], name="_q")
+    by_measure = quartiles.select(F.map_from_entries(F.collect_list(F.struct("measure", "_q")))).scalar()
+    wide = wide.withColumns({f"{m}__q": by_measure[m] for m in measures})
     structs = [
         F.struct(
             F.lit(m).alias("measure"),
@@ -187,14 +194,13 @@ def describe_measures(df: DataFrame, measures: list[str]) -> DataFrame:
 
 def distribution_stats(df: DataFrame, measure: str = "consumption") -> DataFrame:
     x = _x(measure)
-    q = F.percentile(x, F.array(F.lit(0.5), F.lit(0.95), F.lit(0.99)))
+    q = exact_quantiles(df, measure, [0.5, 0.95, 0.99], name="_q").select("_q").scalar()
     return df.agg(
         F.avg(x).alias("mean"),
         F.stddev_pop(x).alias("std_pop"),
         F.min(x).alias("min"),
         F.max(x).alias("max"),
-        q.alias("_q"),
-    ).select("mean", "std_pop", "min", "max", F.col("_q")[0].alias("median"),
+    ).withColumn("_q", q).select("mean", "std_pop", "min", "max", F.col("_q")[0].alias("median"),
              F.col("_q")[1].alias("p95"), F.col("_q")[2].alias("p99"))
 
 

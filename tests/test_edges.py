@@ -164,3 +164,23 @@ def test_describe_uses_interpolated_quartiles(spark):
     row = R.describe_measures(df, ["consumption"]).first()
     assert (row["p25"], row["p50"], row["p75"], row["count"]) == (1.75, 2.5, 4.75, 4)
     assert math.isclose(row["std"], 4.08, abs_tol=0.005)
+
+
+def test_two_pass_quantiles_equal_percentile(spark):
+    import random
+
+    from meterlake.operators.quantiles import exact_quantiles
+
+    rnd = random.Random(5)
+    rows = [(rnd.choice(["a", "b", None]),
+             rnd.choice([None, NAN, round(rnd.uniform(-5, 30), rnd.choice([0, 1, 2, 7]))])) for _ in range(2000)]
+    rows += [("single", 7.0), ("pair", 1.0), ("pair", 1.0), ("pair", 2.5)]
+    df = spark.createDataFrame(rows, "k string, x double")
+    probs = [0.0, 0.25, 0.5, 0.95, 0.99, 1.0]
+    for width in (1.0, 0.25, 100.0):
+        got = {r["k"]: r["quantiles"] for r in exact_quantiles(df, "x", probs, ["k"], width=width).collect()}
+        ref = {r["k"]: r["q"] for r in df.where("x IS NOT NULL AND NOT isnan(x)").groupBy("k").agg(
+            F.percentile("x", F.array(*[F.lit(p) for p in probs])).alias("q")).collect()}
+        assert set(got) == set(ref)
+        for k in ref:
+            assert all(math.isclose(a, b, abs_tol=1e-9) for a, b in zip(got[k], ref[k])), (width, k)
