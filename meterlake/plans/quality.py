@@ -247,3 +247,25 @@ def approx_distribution_stats(spark: SparkSession, tables_dir: str, accuracy: in
         q.alias("_q"),
     ).select("n", "mean", "min", "max", F.col("_q")[0].alias("median"), F.col("_q")[1].alias("p95"),
              F.col("_q")[2].alias("p99"))
+
+
+def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day of reading time: readings, those earlier than the previous reading in export order,
+    and the largest such lag in seconds."""
+    df = readings(spark, tables_dir).select("reading_id", "ts")
+    prev = Q.with_previous(df, "ts", "reading_id", "_prev")
+    lag = F.when(F.col("ts") < F.col("_prev"),
+                 F.timestamp_diff("MICROSECOND", F.col("ts"), F.col("_prev")) / 1_000_000)
+    return prev.groupBy(F.to_date("ts").alias("date")).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count(lag).alias("late_readings"),
+        F.max(lag).alias("max_lag_seconds"),
+    )
+
+
+LATE_ARRIVAL_REPORT_SQL = """
+SELECT CAST(ts AS DATE) AS date, CAST(count(*) AS BIGINT) AS readings,
+  CAST(count(*) FILTER (WHERE ts < prev) AS BIGINT) AS late_readings,
+  max(CASE WHEN ts < prev THEN epoch_us(prev) - epoch_us(ts) END) / 1000000.0 AS max_lag_seconds
+FROM (SELECT ts, lag(ts) OVER (ORDER BY reading_id) AS prev FROM meter_readings) GROUP BY 1
+"""

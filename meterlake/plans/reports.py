@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterlake.functions.numeric import exact_avg, exact_sum, nan_to_null
 from meterlake.operators import reports as R
 from meterlake.operators import topk, windows
 from meterlake.operators.cleaning import clean_readings
@@ -383,3 +384,52 @@ SELECT reading_id, ts, region, consumption, zone, capacity_mw,
 FROM meter_readings m JOIN g ON m.region = g.region_name WHERE {_X} IS NOT NULL
 ORDER BY utilization_pct DESC, consumption DESC, reading_id LIMIT 20
 """
+
+
+def region_hour_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load profile per region and hour of day: readings, rounded mean and peak consumption."""
+    df = readings(spark, tables_dir)
+    return df.groupBy("region", F.hour("ts").alias("hour")).agg(
+        F.count(F.lit(1)).alias("readings"),
+        exact_avg(nan_to_null("consumption")).alias("avg_kwh"),
+        F.round(F.max(nan_to_null("consumption")), 2).alias("peak_kwh"),
+    )
+
+
+REGION_HOUR_PROFILE_SQL = f"""
+SELECT region, CAST(hour(ts) AS INTEGER) AS hour, CAST(count(*) AS BIGINT) AS readings,
+  {exact_mean('consumption')} AS avg_kwh, {round_value(f'max({_X})')} AS peak_kwh
+FROM meter_readings GROUP BY region, hour(ts)
+"""
+
+
+def grid_load_ranking(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """Top ``k`` grid units per region by total consumption, with their reading counts.
+
+    Readings are aggregated per grid code first (map-side partial aggregation, so a grid carrying a
+    large share of all rows adds nothing to the shuffle); only then is the grid dimension joined
+    and the small per-grid table ranked.
+    """
+    from pyspark.sql import Window
+
+    from meterlake.operators.joins import broadcast_if_small
+
+    per_grid = readings(spark, tables_dir).where(F.col("grid_code").isNotNull()).groupBy("grid_code").agg(
+        F.count(F.lit(1)).alias("readings"), exact_sum(nan_to_null("consumption")).alias("total_kwh"))
+    grids = read_table(spark, tables_dir, "grid_units").select("grid_code", "grid_type", "region_name")
+    joined = per_grid.join(broadcast_if_small(grids), "grid_code")
+    w = Window.partitionBy("region_name").orderBy(F.col("total_kwh").desc_nulls_last(), F.col("grid_code"))
+    return joined.withColumn("grid_rank", F.row_number().over(w).cast("int")).where(F.col("grid_rank") <= k).select(
+        "region_name", "grid_code", "grid_type", "readings", "total_kwh", "grid_rank")
+
+
+GRID_LOAD_RANKING_SQL = f"""
+SELECT * FROM (
+  SELECT g.region_name, p.grid_code, g.grid_type, p.readings, p.total_kwh,
+    CAST(row_number() OVER (PARTITION BY g.region_name ORDER BY p.total_kwh DESC NULLS LAST, p.grid_code) AS INTEGER)
+      AS grid_rank
+  FROM (SELECT grid_code, CAST(count(*) AS BIGINT) AS readings, {exact_total('consumption')} AS total_kwh
+        FROM meter_readings WHERE grid_code IS NOT NULL GROUP BY grid_code) p
+  JOIN grid_units g ON p.grid_code = g.grid_code)
+WHERE grid_rank <= 5
+"""
