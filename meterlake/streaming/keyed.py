@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from meterlake.operators.joins import broadcast_if_small
 from meterlake.session import run_folder
 from meterlake.sources.tables import read_table
-from meterlake.streaming.messages import _batch_writer, latest_versions
-from meterlake.streaming.sources import file_stream, run_available
+from meterlake.streaming.sources import batch_folder_writer, file_stream, latest_versions, read_updates, run_available
 
 TOPIC = "keyed_messages"
 
@@ -31,9 +30,9 @@ def stream_keyed_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per partition of the keyed topic, message count and latest offset, kept up to date by a stream."""
     base = run_folder(spark, "stream_keyed")
     out = partition_offsets(file_stream(spark, tables_dir, TOPIC))
-    writer = out.writeStream.outputMode("update").foreachBatch(_batch_writer(f"{base}/updates"))
+    writer = out.writeStream.outputMode("update").foreachBatch(batch_folder_writer(f"{base}/updates"))
     run_available(writer, f"{base}/_checkpoint")
-    return latest_versions(spark.read.parquet(f"{base}/updates"), ["partition"])
+    return latest_versions(read_updates(spark, f"{base}/updates", out.schema), ["partition"])
 
 
 STREAM_KEYED_OFFSETS_SQL = """

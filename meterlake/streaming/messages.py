@@ -13,13 +13,21 @@ from collections.abc import Iterator
 from decimal import Decimal
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from meterlake.functions.time import parse_message_time
 from meterlake.session import run_folder
-from meterlake.streaming.sources import file_stream, input_rows, run_available
+from meterlake.streaming.sources import (
+    batch_folder_writer,
+    file_stream,
+    input_rows,
+    latest_versions,
+    read_sink,
+    read_updates,
+    run_available,
+)
 
 TOPIC = "stream_messages"
 
@@ -56,7 +64,7 @@ def stream_ingest_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Consume the reading topic as a stream and return the parsed messages appended to the table."""
     base = run_folder(spark, "stream_ingest")
     info = ingest_messages(spark, tables_dir, f"{base}/messages", f"{base}/_checkpoint")
-    table = spark.read.parquet(f"{base}/messages")
+    table = read_sink(spark, f"{base}/messages", parsed_messages(file_stream(spark, tables_dir, TOPIC)).schema)
     ingest_report(table, info["produced"]).write.mode("overwrite").parquet(f"{base}/report")
     return table
 
@@ -105,7 +113,7 @@ def stream_region_sequence(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = run_folder(spark, "stream_sequence")
     out = region_sequence(file_stream(spark, tables_dir, TOPIC))
     run_available(out.writeStream.format("parquet").option("path", f"{base}/sequence"), f"{base}/_checkpoint")
-    return spark.read.parquet(f"{base}/sequence")
+    return read_sink(spark, f"{base}/sequence", out.schema)
 
 
 STREAM_REGION_SEQUENCE_SQL = """
@@ -193,7 +201,7 @@ def stream_count_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = run_folder(spark, "stream_windows")
     out = count_windows(file_stream(spark, tables_dir, TOPIC))
     run_available(out.writeStream.format("parquet").option("path", f"{base}/windows"), f"{base}/_checkpoint")
-    return spark.read.parquet(f"{base}/windows")
+    return read_sink(spark, f"{base}/windows", out.schema)
 
 
 def _exact_window_mean() -> str:
@@ -274,25 +282,13 @@ def tumbling_average(stream: DataFrame, width: str = "5 minutes", lateness: str
     )
 
 
-def _batch_writer(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-    return write
-
-
-def latest_versions(updates: DataFrame, keys: list[str]) -> DataFrame:
-    """The newest row per key across the per-batch update folders."""
-    newest = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return updates.withColumn("_r", F.row_number().over(newest)).where("_r = 1").drop("_r", "batch_id")
-
-
 def stream_tumbling_average(spark: SparkSession, tables_dir: str, lateness: str = "1 day") -> DataFrame:
     """Five-minute tumbling mean per region by event time, tolerating messages up to ``lateness`` late."""
     base = run_folder(spark, "stream_tumbling")
     out = tumbling_average(file_stream(spark, tables_dir, TOPIC), lateness=lateness)
-    writer = out.writeStream.outputMode("update").foreachBatch(_batch_writer(f"{base}/updates"))
+    writer = out.writeStream.outputMode("update").foreachBatch(batch_folder_writer(f"{base}/updates"))
     run_available(writer, f"{base}/_checkpoint")
-    return latest_versions(spark.read.parquet(f"{base}/updates"), ["window_start", "region"])
+    return latest_versions(read_updates(spark, f"{base}/updates", out.schema), ["window_start", "region"])
 
 
 STREAM_TUMBLING_AVERAGE_SQL = r"""
@@ -341,7 +337,7 @@ def stream_high_load_alerts(spark: SparkSession, tables_dir: str, threshold: flo
     base = run_folder(spark, "stream_alerts")
     out = high_load_alerts(file_stream(spark, tables_dir, TOPIC), threshold)
     run_available(out.writeStream.format("parquet").option("path", f"{base}/alerts"), f"{base}/_checkpoint")
-    return spark.read.parquet(f"{base}/alerts")
+    return read_sink(spark, f"{base}/alerts", out.schema)
 
 
 STREAM_HIGH_LOAD_ALERTS_SQL = """

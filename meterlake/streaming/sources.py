@@ -7,7 +7,8 @@ on a ``readStream.format("kafka")`` source whose value is parsed into the same c
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from meterlake.schemas import TABLES
@@ -42,3 +43,32 @@ def run_available(writer: DataStreamWriter, checkpoint: str, timeout_s: int = 36
 def input_rows(query: StreamingQuery) -> int:
     """Rows the query read from its source over all its micro-batches of this run."""
     return sum(int(p.get("numInputRows", 0)) for p in query.recentProgress)
+
+
+def batch_folder_writer(path: str):
+    """A ``foreachBatch`` function writing each micro-batch to its own folder; a replay overwrites it."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+    return write
+
+
+def read_sink(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read what a stream wrote to ``path`` with the stream's own schema (empty when nothing was written)."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except Exception:
+        return spark.createDataFrame([], schema)
+
+
+def read_updates(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read the per-batch update folders written by :func:`batch_folder_writer`."""
+    from pyspark.sql import types as T
+
+    full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
+    return read_sink(spark, path, full)
+
+
+def latest_versions(updates: DataFrame, keys: list[str]) -> DataFrame:
+    """The newest row per key across the per-batch update folders."""
+    newest = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
+    return updates.withColumn("_r", F.row_number().over(newest)).where("_r = 1").drop("_r", "batch_id")
