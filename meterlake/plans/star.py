@@ -90,6 +90,22 @@ def star_tables(spark: SparkSession, tables_dir: str, base: str) -> tuple[DataFr
     return spark.read.parquet(f"{base}/fact"), dim_time, dim_region
 
 
+def star_frames(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The fact, time dimension and region dimension as plans, without writing them.
+
+    Reports over the star read the fact straight from this plan: one scan of the readings with
+    broadcast key lookups, then their own aggregate.
+    """
+    raw = readings(spark, tables_dir)
+    start, hours = W.default_hour_span(raw)
+    dim_time = W.build_dim_time(spark, start, hours)
+    dim_region = W.seed_region_dimension(read_table(spark, tables_dir, "grid_regions"))
+    dim_grid = W.seed_grid_dimension(read_table(spark, tables_dir, "grid_units"))
+    keyed = W.resolve_keys(clean_readings(raw), dim_time, dim_region, dim_grid, time_rows=hours)
+    matched, _ = W.split_matched(keyed)
+    return W.fact_rows(matched), dim_time, dim_region
+
+
 def build_consumption_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The consumption fact with time, region and grid keys and load factor; unmatched rows rejected."""
     fact, _, _ = star_tables(spark, tables_dir, run_folder(spark, "star"))
@@ -118,7 +134,7 @@ FROM f, k, grid_units g, r r0 WHERE g.grid_code = f.grid_code AND r0.region_name
 
 def star_monthly_consumption(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean, total and mean load percentage of consumption per region and calendar month."""
-    fact, dim_time, dim_region = star_tables(spark, tables_dir, run_folder(spark, "star"))
+    fact, dim_time, dim_region = star_frames(spark, tables_dir)
     return W.star_monthly_consumption(fact, dim_region, dim_time)
 
 
@@ -132,7 +148,7 @@ FROM f GROUP BY region_name, year(ts), month(ts)
 
 def star_peak_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean consumption and row count of peak versus off-peak hours over the fact."""
-    fact, dim_time, _ = star_tables(spark, tables_dir, run_folder(spark, "star"))
+    fact, dim_time, _ = star_frames(spark, tables_dir)
     return W.star_peak_analysis(fact, dim_time)
 
 
