@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.cleaning import is_clean, is_missing
 from meterlake.functions.numeric import above
-from meterlake.operators.ordering import with_position
+from meterlake.operators.ordering import with_id_position, with_position
 
 # Values an omitted column takes when rows are appended to the readings table.
 COLUMN_DEFAULTS = {"voltage": 230.0, "frequency": 50.0}
@@ -85,7 +85,7 @@ def apply_corrections(readings: DataFrame, corrections: DataFrame, key: str = "r
 
 def number_batches(df: DataFrame, size: int = 20, order: str = "reading_id") -> DataFrame:
     """Number rows 1.. in ``order`` and cut them into batches of ``size``."""
-    positioned = with_position(df, [F.col(order).asc()], "_n")
+    positioned = with_id_position(df, order, "_n")
     return positioned.withColumn("batch_num", F.floor((F.col("_n") - 1) / size).cast("bigint") + 1)
 
 

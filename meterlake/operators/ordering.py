@@ -59,6 +59,28 @@ def with_position(
     return out.withColumn(name, (F.col("_start") + local + 1).cast("bigint")).drop("_mid", "_pid", "_start")
 
 
+def with_id_position(df: DataFrame, order: str, name: str = "position", block_size: int = 1 << 20) -> DataFrame:
+    """Add ``name`` = 1, 2, ... in the order of the integer column ``order``, without sampling.
+
+    Rows are cut into blocks of ``block_size`` consecutive key values; a block holds at most that
+    many distinct keys, so no block can grow with a hot key beyond its copies. Each block counts
+    its rows, a prefix sum over the small per-block table gives every block its first number, and
+    ``row_number`` inside the block adds the rest. Every step is a deterministic hash exchange, so
+    a recomputed task gives the same numbers and nothing has to be materialised first.
+    """
+    blk = F.floor(F.col(order) / F.lit(block_size))
+    base = df.withColumn("_blk", blk)
+    counts = base.groupBy("_blk").agg(F.count(F.lit(1)).alias("_n"))
+    starts = counts.select(
+        "_blk",
+        F.coalesce(F.sum("_n").over(Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_start"),
+    )
+    inside = Window.partitionBy("_blk").orderBy(order)
+    numbered = base.join(starts, "_blk").withColumn(name, (F.col("_start") + F.row_number().over(inside)).cast("bigint"))
+    return numbered.drop("_blk", "_start")
+
+
 def with_lookback(
     df: DataFrame,
     order: list[str],

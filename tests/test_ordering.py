@@ -64,3 +64,13 @@ def test_late_flag_uses_previous_row_in_id_order(spark):
     df = spark.createDataFrame(rows, "reading_id long, ts long")
     got = sorted((r["reading_id"], r["_late"]) for r in late_flag(df, block_size=3).collect())
     assert got == [(1, False), (2, False), (2, True), (4, False), (9, True), (20, False)]
+
+
+def test_id_positions_are_dense_and_follow_the_id(spark):
+    from meterlake.operators.ordering import with_id_position
+
+    df = spark.createDataFrame(_rows(seed=13), "id long, t long, region string, x double")
+    for size in (1, 5, 1 << 20):
+        got = with_id_position(df, "id", "pos", block_size=size).toPandas().sort_values("pos")
+        assert list(got["pos"]) == list(range(1, len(got) + 1))
+        assert list(got["id"]) == sorted(got["id"])
