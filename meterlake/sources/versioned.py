@@ -13,10 +13,12 @@ commit. This assumes a single writer; it is not a transaction log.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from meterlake.operators.joins import broadcast_if_small
 from meterlake.operators.loads import dense_version
 
 OPTIONAL_COLUMNS = ["voltage", "frequency"]
@@ -47,18 +49,12 @@ DATA = T.StructType(
 )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def read_history(spark: SparkSession, store: str) -> DataFrame:
-    path = f"{store}/history"
-    if not _exists(spark, path):
+    """The recorded versions; a store without history (nothing committed yet) has none."""
+    try:
+        return spark.read.schema(HISTORY).parquet(f"{store}/history")
+    except AnalysisException:
         return spark.createDataFrame([], HISTORY)
-    return spark.read.schema(HISTORY).parquet(path)
 
 
 def commit_loads(spark: SparkSession, loads: DataFrame, store: str) -> int:
@@ -68,7 +64,7 @@ def commit_loads(spark: SparkSession, loads: DataFrame, store: str) -> int:
     fresh = loads.join(recorded, "load_seq", "left_anti")
     start = F.coalesce(history.select(F.max("version")).scalar() + 1, F.lit(0))
     versions = dense_version(fresh, "load_seq", start)
-    rows = fresh.join(F.broadcast(versions), "load_seq")
+    rows = fresh.join(broadcast_if_small(versions), "load_seq")
     data = rows.select(
         "load_seq",
         *BASE_COLUMNS,
@@ -106,14 +102,14 @@ def read_as_of(spark: SparkSession, store: str, version: int | None = None) -> D
     data = spark.read.schema(DATA).parquet(f"{store}/data")
     if version is not None:
         data = data.where(F.col("version") <= version)
-    data = data.join(F.broadcast(upto.select("version")), "version", "left_semi")
+    data = data.join(broadcast_if_small(upto.select("version")), "version", "left_semi")
     return data.select(*cols)
 
 
 def stored_rows(spark: SparkSession, store: str) -> DataFrame:
     history = read_history(spark, store).select("version")
     data = spark.read.schema(DATA).parquet(f"{store}/data")
-    return data.join(F.broadcast(history), "version", "left_semi").select(
+    return data.join(broadcast_if_small(history), "version", "left_semi").select(
         "version", "load_seq", *BASE_COLUMNS, *OPTIONAL_COLUMNS
     )
 
