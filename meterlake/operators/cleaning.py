@@ -53,21 +53,33 @@ def statistics(df: DataFrame, **aggs: Column) -> Column:
     return df.select(F.struct(*[c.alias(n) for n, c in aggs.items()])).scalar()
 
 
-def minmax_column(df: DataFrame, measure: str = "consumption") -> Column:
-    """(x - min) / (max - min) over all rows of ``df``; 0.0 everywhere when the column is constant."""
-    stats = statistics(df, lo=F.min(measure), hi=F.max(measure))
+def _minmax(stats: Column, measure: str) -> Column:
     lo, hi = stats["lo"], stats["hi"]
     return F.when(hi == lo, F.lit(0.0)).otherwise((F.col(measure) - lo) / (hi - lo))
 
 
+def _zscore(stats: Column, measure: str) -> Column:
+    mean, std = stats["m"], stats["s"]
+    return F.when(std == 0, F.lit(0.0)).otherwise(safe_ratio(F.col(measure) - mean, std))
+
+
+def minmax_column(df: DataFrame, measure: str = "consumption") -> Column:
+    """(x - min) / (max - min) over all rows of ``df``; 0.0 everywhere when the column is constant."""
+    return _minmax(statistics(df, lo=F.min(measure), hi=F.max(measure)), measure)
+
+
 def zscore_column(df: DataFrame, measure: str = "consumption") -> Column:
     """Signed (x - mean) / sample deviation over all rows of ``df``.
 
     0.0 when the deviation is 0; null when it is undefined (a single row).
     """
-    stats = statistics(df, m=F.avg(measure), s=F.stddev_samp(measure))
-    mean, std = stats["m"], stats["s"]
-    return F.when(std == 0, F.lit(0.0)).otherwise(safe_ratio(F.col(measure) - mean, std))
+    return _zscore(statistics(df, m=F.avg(measure), s=F.stddev_samp(measure)), measure)
+
+
+def minmax_and_zscore(df: DataFrame, measure: str = "consumption") -> tuple[Column, Column]:
+    """Both normalisations from a single statistics pass over ``df``."""
+    stats = statistics(df, lo=F.min(measure), hi=F.max(measure), m=F.avg(measure), s=F.stddev_samp(measure))
+    return _minmax(stats, measure), _zscore(stats, measure)
 
 
 def normalize_minmax(df: DataFrame, measure: str = "consumption") -> DataFrame:

@@ -160,12 +160,12 @@ FROM c, s
 def processed_readings(df: DataFrame) -> DataFrame:
     """Cleaned readings with calendar parts, load level, normalised value, z-score and anomaly flag."""
     clean = C.clean_readings(df)
-    z = C.zscore_column(clean)
+    norm, z = C.minmax_and_zscore(clean)
     out = clean.select(
         "reading_id", "ts", "region", "consumption", "voltage", "frequency",
         F.hour("ts").alias("hour"), weekday_name("ts").alias("day"), F.month("ts").alias("month"),
         is_peak("ts").alias("is_peak"), load_level("consumption").alias("load_level"),
-        C.minmax_column(clean).alias("consumption_norm"), z.alias("zscore"),
+        norm.alias("consumption_norm"), z.alias("zscore"),
     )
     return out.withColumn("is_anomaly", F.coalesce((F.abs("zscore") > 3).cast("int"), F.lit(0)))
 
