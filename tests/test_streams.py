@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from meterlake.sources.tables import read_table
 from meterlake.streaming import keyed, messages
-from meterlake.streaming.sources import file_stream, run_available
+from meterlake.streaming.sources import batch_folder_writer, file_stream, latest_versions, read_updates, run_available
 
 
 def _split_topic(spark, tables_dir, parts):
@@ -93,3 +93,24 @@ def test_incremental_read_then_nothing_left(spark, small_dir):
     assert sorted(map(tuple, first.select("region", "committed_offset").collect())) == sorted(
         map(tuple, second.select("region", "committed_offset").collect()))
 
+
+
+def test_tumbling_average_over_batches_equals_batch(spark, small_dir):
+    from compare import duck
+
+    folder, chunks = _split_topic(spark, small_dir, 3)
+    out = tempfile.mkdtemp(prefix="meterlake-out-")
+    for i, chunk in enumerate(chunks):
+        _drop(spark, folder, chunk, i)
+        stream = messages.tumbling_average(file_stream(spark, folder, "stream_messages", max_files=1))
+        writer = stream.writeStream.outputMode("update").foreachBatch(
+            batch_folder_writer(f"{out}/updates"))
+        run_available(writer, f"{out}/ckpt")
+    got = latest_versions(read_updates(spark, f"{out}/updates", stream.schema),
+                                   ["window_start", "region"]).toPandas()
+    want = duck(small_dir, messages.STREAM_TUMBLING_AVERAGE_SQL)
+    assert len(got) == len(want)
+    merged = got.merge(want, on=["window_start", "region"], suffixes=("", "_w"))
+    assert len(merged) == len(want)
+    assert (merged["readings"] == merged["readings_w"]).all()
+    assert ((merged["avg_consumption"] - merged["avg_consumption_w"]).abs() < 1e-9).all()
