@@ -25,6 +25,24 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).options(**_CSV_TEXT_OPTIONS).csv(path)
 
 
+def _typed_columns(schema: T.StructType) -> list:
+    """Text columns to their declared types: missing-value tokens become null, other text is cast
+    under ANSI rules so a value that does not fit raises."""
+    cols = []
+    for field in schema.fields:
+        text = F.col(field.name)
+        if isinstance(field.dataType, T.StringType):
+            cols.append(F.when(text == "", F.lit(None)).otherwise(text).alias(field.name))
+            continue
+        missing = text.isNull() | text.isin(*MISSING_TOKENS)
+        if isinstance(field.dataType, T.TimestampNTZType):
+            typed = F.to_timestamp_ntz(text, F.lit(CSV_TIMESTAMP_FORMAT))
+        else:
+            typed = text.cast(field.dataType)
+        cols.append(F.when(missing, F.lit(None).cast(field.dataType)).otherwise(typed).alias(field.name))
+    return cols
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read headed CSV with ``schema``, trimming header names and failing on values that do not fit.
 
@@ -40,19 +58,24 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         .csv(path)
     )
     trimmed = raw.toDF(*[c.strip() for c in raw.columns])
-    cols = []
-    for field in schema.fields:
-        text = F.col(field.name)
-        if isinstance(field.dataType, T.StringType):
-            cols.append(F.when(text == "", F.lit(None)).otherwise(text).alias(field.name))
-            continue
-        missing = text.isNull() | text.isin(*MISSING_TOKENS)
-        if isinstance(field.dataType, T.TimestampNTZType):
-            typed = F.to_timestamp_ntz(text, F.lit(CSV_TIMESTAMP_FORMAT))
-        else:
-            typed = text.cast(field.dataType)
-        cols.append(F.when(missing, F.lit(None).cast(field.dataType)).otherwise(typed).alias(field.name))
-    return trimmed.select(*cols)
+    return trimmed.select(*_typed_columns(schema))
+
+
+def read_csv_files(spark: SparkSession, path: str, schema: T.StructType, source: str = "source_file") -> DataFrame:
+    """Read every headed CSV file under ``path`` and tag each row with the file it came from.
+
+    The file name comes from the hidden ``_metadata`` column of the file source, so one scan reads
+    all files in parallel and no per-file loop runs on the driver.
+    """
+    raw = (
+        spark.read.options(**_CSV_TEXT_OPTIONS)
+        .option("mode", "FAILFAST")
+        .option("nullValue", "\u0000__never__")
+        .schema(T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields]))
+        .csv(path)
+        .select("*", F.col("_metadata.file_path").alias(source))
+    )
+    return raw.select(F.col(source), *_typed_columns(schema))
 
 
 def write_partitioned(df: DataFrame, path: str, key: str = "region", mode: str = "overwrite") -> None:

@@ -131,3 +131,20 @@ def test_refused_batch_loads_nothing(spark):
     got = sorted(tuple(r) for r in log.collect())
     assert got == [(1, 19, "SUCCESS"), (2, 0, "FAILED"), (3, 5, "SUCCESS")]
     assert loaded.count() == 24
+
+
+def test_multi_file_csv_scan_tags_rows_with_their_file(spark, small_dir):
+    from meterlake.operators.reports import file_profile
+    from meterlake.schemas import REGIONAL_DROPS
+    from meterlake.sources.tables import read_table
+
+    drops = read_table(spark, small_dir, "regional_drops").drop("source_file")
+    folder = _dir() + "/drops"
+    files.write_csv(drops.repartition(3), folder)
+    schema = type(REGIONAL_DROPS)([f for f in REGIONAL_DROPS.fields if f.name != "source_file"])
+    back = files.read_csv_files(spark, folder, schema)
+    assert back.count() == drops.count()
+    assert back.select("source_file").distinct().count() == 3
+    profile = file_profile(back).collect()
+    assert sum(r["rows"] for r in profile) == drops.count()
+    assert sum(r["missing_region"] for r in profile) == drops.where("region IS NULL").count()
