@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Message time text: date, a space or 'T', time, and an optional fraction of 1 to 6 digits.
-MESSAGE_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+MESSAGE_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):(\d{2})(?:\.(\d{1,6}))?$"
 
 
 def _col(c: Column | str) -> Column:
@@ -67,17 +67,19 @@ def micros_text(ts: Column | str) -> Column:
 def parse_message_time(text: Column | str) -> Column:
     """Message time text to ``timestamp_ntz``; null when the text is not an accepted time.
 
-    The shape is checked first, then ``try_to_timestamp`` rejects impossible calendar values.
-    A 'T' separator is turned into a space and the fraction padded to six digits so one format
-    covers every accepted spelling.
+    The shape is checked first, then the parts go to ``try_make_timestamp_ntz``, which rejects
+    impossible calendar values (30 February, hour 25) with null. No time zone is involved at any
+    step, so the result does not depend on the session's zone or its daylight-saving gaps.
     """
     t = _col(text)
-    normalised = F.regexp_replace(t, "T", " ")
-    base = F.substring(normalised, 1, 19)
-    fraction = F.regexp_extract(normalised, r"\.(\d{1,6})$", 1)
-    padded = F.concat(base, F.lit("."), F.rpad(fraction, 6, "0"))
-    parsed = F.try_to_timestamp(padded, F.lit("yyyy-MM-dd HH:mm:ss.SSSSSS")).cast("timestamp_ntz")
-    return F.when(t.rlike(MESSAGE_TIME_PATTERN), parsed)
+
+    def part(i: int) -> Column:
+        return F.regexp_extract(t, MESSAGE_TIME_PATTERN, i).cast("int")
+
+    fraction = F.rpad(F.regexp_extract(t, MESSAGE_TIME_PATTERN, 7), 6, "0")
+    seconds = F.concat(F.regexp_extract(t, MESSAGE_TIME_PATTERN, 6), F.lit("."), fraction).cast("decimal(8,6)")
+    built = F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), seconds)
+    return F.when(t.rlike(MESSAGE_TIME_PATTERN), built)
 
 
 def strict_message_time(text: Column | str) -> Column:

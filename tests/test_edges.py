@@ -184,3 +184,15 @@ def test_two_pass_quantiles_equal_percentile(spark):
         assert set(got) == set(ref)
         for k in ref:
             assert all(math.isclose(a, b, abs_tol=1e-9) for a, b in zip(got[k], ref[k])), (width, k)
+
+
+def test_message_time_parsing_ignores_the_session_zone(spark):
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # 02:30 on 9 March 2025 does not exist in New York; the zone-less time must stay as written.
+        df = spark.createDataFrame([("2025-03-09 02:30:00.25",), ("2025-11-02T01:30:00",)], "m string")
+        got = [r[0] for r in df.select(TM.parse_message_time("m")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert got == [dt.datetime(2025, 3, 9, 2, 30, 0, 250000), dt.datetime(2025, 11, 2, 1, 30)]
