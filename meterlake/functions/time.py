@@ -20,6 +20,16 @@ def hour_of(ts: Column | str) -> Column:
     return F.hour(_col(ts))
 
 
+def hour_start(ts: Column | str) -> Column:
+    """The start of the hour of a zone-less timestamp, built from its own parts (no zone involved).
+
+    ``date_trunc`` would return a zoned timestamp and move hours that fall into a daylight-saving
+    gap of the session's zone.
+    """
+    t = _col(ts)
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
+
+
 def weekday_name(ts: Column | str) -> Column:
     """Full English weekday name, 'Monday' ... 'Sunday'."""
     return F.date_format(_col(ts), "EEEE")

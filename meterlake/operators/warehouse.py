@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.levels import is_peak
 from meterlake.functions.numeric import exact, exact_avg, exact_sum
-from meterlake.functions.time import is_weekend, weekday_name
+from meterlake.functions.time import hour_start, is_weekend, weekday_name
 from meterlake.operators.joins import broadcast_if_small
 
 PEAK_LABEL = "Peak (8am–8pm)"
@@ -21,8 +21,8 @@ OFF_PEAK_LABEL = "Off-Peak"
 def hour_span(readings: DataFrame, ts: str = "ts") -> DataFrame:
     """One row: the first hour of the readings and the number of hours up to the last one."""
     return readings.agg(
-        F.date_trunc("hour", F.min(ts)).cast("timestamp_ntz").alias("start"),
-        F.date_trunc("hour", F.max(ts)).cast("timestamp_ntz").alias("end"),
+        hour_start(F.min(ts)).alias("start"),
+        hour_start(F.max(ts)).alias("end"),
     ).select(
         "start",
         (F.timestamp_diff("HOUR", F.col("start"), F.col("end")) + 1).alias("hours"),
@@ -119,7 +119,7 @@ def resolve_keys(readings: DataFrame, dim_time: DataFrame, dim_region: DataFrame
     r = broadcast_if_small(dim_region.select("region_key", F.col("region_name").alias("region"), "capacity_mw"))
     g = broadcast_if_small(dim_grid.select(F.col("grid_key"), "grid_code"))
     keyed = (
-        readings.withColumn("_hour", F.date_trunc("hour", "ts").cast("timestamp_ntz"))
+        readings.withColumn("_hour", hour_start("ts"))
         .join(t, "_hour", "left")
         .join(r, "region", "left")
         .join(g, "grid_code", "left")

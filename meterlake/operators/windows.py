@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterlake.functions.time import hour_start
 from meterlake.functions.numeric import exact, nan_to_null
 from meterlake.operators.ordering import lookback_window, with_lookback
 
@@ -24,7 +25,7 @@ from meterlake.operators.ordering import lookback_window, with_lookback
 def running_total(df: DataFrame, key: str = "region", ts: str = "ts", measure: str = "consumption") -> DataFrame:
     """Cumulative exact sum per key in time order; rows with equal timestamps share one total."""
     x = exact(nan_to_null(measure))
-    hour = F.date_trunc("hour", F.col(ts))
+    hour = hour_start(ts)
     base = df.withColumn("_hour", hour).withColumn("_x", x)
     per_hour = base.groupBy(key, "_hour").agg(F.sum("_x").alias("_hsum"), F.count("_x").alias("_hn"))
     earlier = Window.partitionBy(key).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
@@ -57,7 +58,7 @@ def moving_average(
     w = lookback_window(order, [key]).rowsBetween(-k, 0)
     x = exact(nan_to_null(measure))
     col = F.round(F.avg(x).over(w), 2).cast("double")
-    return with_lookback(df, order, F.date_trunc("hour", F.col(ts)), k, {name: col}, partition=[key])
+    return with_lookback(df, order, hour_start(ts), k, {name: col}, partition=[key])
 
 
 def consumption_rank(

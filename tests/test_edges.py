@@ -196,3 +196,15 @@ def test_message_time_parsing_ignores_the_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert got == [dt.datetime(2025, 3, 9, 2, 30, 0, 250000), dt.datetime(2025, 11, 2, 1, 30)]
+
+
+def test_hour_keys_ignore_the_session_zone(spark):
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([(dt.datetime(2025, 3, 9, 2, 30),), (dt.datetime(2025, 11, 2, 1, 59),)],
+                                   "t timestamp_ntz")
+        got = [r[0] for r in df.select(TM.hour_start("t")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert got == [dt.datetime(2025, 3, 9, 2), dt.datetime(2025, 11, 2, 1)]
