@@ -31,8 +31,8 @@ def hour_start(ts: Column | str) -> Column:
 
 
 def weekday_name(ts: Column | str) -> Column:
-    """Full English weekday name, 'Monday' ... 'Sunday'."""
-    return F.date_format(_col(ts), "EEEE")
+    """Full English weekday name, 'Monday' ... 'Sunday' (formatted from the date, so zone-free)."""
+    return F.date_format(F.to_date(_col(ts)), "EEEE")
 
 
 def is_weekend(ts: Column | str) -> Column:
@@ -53,12 +53,21 @@ def calendar_columns(ts: Column | str) -> dict[str, Column]:
     }
 
 
+# Text labels are assembled from the timestamp's own parts: formatting a zone-less timestamp
+# directly would pass through the session zone and shift times inside daylight-saving gaps.
+
+
+def _two(c: Column) -> Column:
+    return F.lpad(c.cast("string"), 2, "0")
+
+
 def month_key(ts: Column | str) -> Column:
-    return F.date_format(_col(ts), "yyyy-MM")
+    return F.date_format(F.to_date(_col(ts)), "yyyy-MM")
 
 
 def clock_label(ts: Column | str) -> Column:
-    return F.date_format(_col(ts), "HH:mm")
+    t = _col(ts)
+    return F.concat(_two(F.hour(t)), F.lit(":"), _two(F.minute(t)))
 
 
 def hour_label(ts: Column | str) -> Column:
@@ -67,11 +76,16 @@ def hour_label(ts: Column | str) -> Column:
 
 def second_text(ts: Column | str) -> Column:
     """'yyyy-MM-dd HH:mm:ss' with any fraction cut off."""
-    return F.date_format(_col(ts), "yyyy-MM-dd HH:mm:ss")
+    t = _col(ts)
+    return F.concat(F.date_format(F.to_date(t), "yyyy-MM-dd"), F.lit(" "), _two(F.hour(t)), F.lit(":"),
+                    _two(F.minute(t)), F.lit(":"), _two(F.second(t)))
 
 
 def micros_text(ts: Column | str) -> Column:
-    return F.date_format(_col(ts), "yyyy-MM-dd HH:mm:ss.SSSSSS")
+    """'yyyy-MM-dd HH:mm:ss.SSSSSS'."""
+    t = _col(ts)
+    micros = (F.date_part(F.lit("SECOND"), t) * 1_000_000).cast("long") % 1_000_000
+    return F.concat(second_text(t), F.lit("."), F.lpad(micros.cast("string"), 6, "0"))
 
 
 def parse_message_time(text: Column | str) -> Column:

@@ -208,3 +208,15 @@ def test_hour_keys_ignore_the_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert got == [dt.datetime(2025, 3, 9, 2), dt.datetime(2025, 11, 2, 1)]
+
+
+def test_labels_ignore_the_session_zone(spark):
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([(dt.datetime(2025, 3, 9, 2, 30, 5, 1234),)], "t timestamp_ntz")
+        got = df.select(TM.month_key("t"), TM.clock_label("t"), TM.second_text("t"), TM.micros_text("t"),
+                        TM.weekday_name("t")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert tuple(got) == ("2025-03", "02:30", "2025-03-09 02:30:05", "2025-03-09 02:30:05.001234", "Sunday")
