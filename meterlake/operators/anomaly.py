@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.functions.numeric import safe_ratio
+from meterlake.functions.numeric import nan_to_null, safe_ratio
 from meterlake.operators.cleaning import statistics
 from meterlake.operators.quantiles import exact_quantiles
 from meterlake.operators.ordering import id_block, lookback_window, with_lookback
@@ -19,9 +19,10 @@ from meterlake.operators.quality import ORDER_BLOCK
 
 def zscore_anomalies(df: DataFrame, threshold: float = 3.0, measure: str = "consumption") -> DataFrame:
     """Rows whose absolute z-score (sample deviation) exceeds ``threshold``; adds ``zscore``."""
-    stats = statistics(df, m=F.avg(measure), s=F.stddev_samp(measure))
+    x = nan_to_null(measure)
+    stats = statistics(df, m=F.avg(x), s=F.stddev_samp(x))
     mean, std = stats["m"], stats["s"]
-    z = F.when(std > 0, F.abs(F.col(measure) - mean) / std)
+    z = F.when(std > 0, F.abs(x - mean) / std)
     return df.withColumn("zscore", z).where(F.col("zscore") > threshold)
 
 
@@ -41,7 +42,7 @@ def iqr_anomalies(df: DataFrame, measure: str = "consumption", factor: float = 1
     """Rows strictly outside the interquartile fences, with the fences attached."""
     bounds = iqr_bounds(df, measure, factor).select(F.struct("lower_bound", "upper_bound")).scalar()
     lo, hi = bounds["lower_bound"], bounds["upper_bound"]
-    x = F.col(measure)
+    x = nan_to_null(measure)
     return df.withColumns({"lower_bound": lo, "upper_bound": hi}).where((x < lo) | (x > hi))
 
 
@@ -49,7 +50,7 @@ def iqr_report(df: DataFrame, measure: str = "consumption", factor: float = 1.5)
     """Fences, flagged count and flagged percentage in one row."""
     bounds = iqr_bounds(df, measure, factor).select(F.struct("lower_bound", "upper_bound")).scalar()
     lo, hi = bounds["lower_bound"], bounds["upper_bound"]
-    x = F.col(measure)
+    x = nan_to_null(measure)
     flagged = df.agg(F.count_if((x < lo) | (x > hi)).alias("flagged"), F.count(F.lit(1)).alias("rows"))
     return flagged.select(
         lo.alias("lower_bound"), hi.alias("upper_bound"), "flagged",
@@ -70,10 +71,11 @@ def rolling_spikes(
     The order runs across all regions; the look-back recipe keeps it distributed.
     """
     w = lookback_window([order]).rowsBetween(-(window - 1), 0)
+    x = nan_to_null(measure)
     rolled = with_lookback(
-        df, [order], id_block(order, block_size), window - 1, {"rolling_avg": F.avg(measure).over(w)}
+        df, [order], id_block(order, block_size), window - 1, {"rolling_avg": F.avg(x).over(w)}
     )
-    ratio = F.when(F.col("rolling_avg") != 0, safe_ratio(F.col(measure), F.col("rolling_avg")))
+    ratio = F.when(F.col("rolling_avg") != 0, safe_ratio(x, F.col("rolling_avg")))
     return rolled.withColumn("spike_ratio", ratio).where(F.col("spike_ratio") > factor)
 
 
@@ -81,9 +83,10 @@ def regional_anomalies(
     df: DataFrame, threshold: float = 1.5, key: str = "region", measure: str = "consumption"
 ) -> DataFrame:
     """Each region's mean scored against the global mean and row-level sample deviation."""
-    stats = statistics(df, m=F.avg(measure), s=F.stddev_samp(measure))
+    x = nan_to_null(measure)
+    stats = statistics(df, m=F.avg(x), s=F.stddev_samp(x))
     mean, std = stats["m"], stats["s"]
-    per = df.groupBy(key).agg(F.avg(measure).alias("avg_consumption"))
+    per = df.groupBy(key).agg(F.avg(x).alias("avg_consumption"))
     z = F.when(std != 0, (F.col("avg_consumption") - mean) / std)
     return per.withColumn("z_score", z).withColumn(
         "is_anomaly", F.coalesce((F.abs("z_score") > threshold).cast("int"), F.lit(0))
