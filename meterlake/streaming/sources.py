@@ -28,6 +28,32 @@ def file_stream(
     return reader.parquet(folder)
 
 
+def kafka_stream(
+    spark: SparkSession,
+    servers: str,
+    topic: str,
+    table: str,
+    starting: str = "earliest",
+    max_offsets: int | None = None,
+) -> DataFrame:
+    """Stream a Kafka topic whose values are JSON objects with the columns of ``table``.
+
+    Needs the Spark Kafka connector on the cluster's classpath. Kafka offsets are kept in the
+    query's checkpoint, so a restart resumes after the last committed batch.
+    """
+    reader = (
+        spark.readStream.format("kafka")
+        .option("kafka.bootstrap.servers", servers)
+        .option("subscribe", topic)
+        .option("startingOffsets", starting)
+    )
+    if max_offsets:
+        reader = reader.option("maxOffsetsPerTrigger", str(max_offsets))
+    raw = reader.load()
+    parsed = F.from_json(F.col("value").cast("string"), TABLES[table])
+    return raw.select(parsed.alias("_m")).select("_m.*")
+
+
 def run_available(writer: DataStreamWriter, checkpoint: str, timeout_s: int = 3600) -> StreamingQuery:
     """Process everything available now, then stop; progress and state stay in ``checkpoint``."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
