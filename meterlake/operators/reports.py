@@ -154,42 +154,26 @@ def critical_by_region(
 def describe_measures(df: DataFrame, measures: list[str]) -> DataFrame:
     """Count, mean, sample deviation, min, interpolated quartiles and max of each measure.
 
-    All measures are aggregated in one pass; ``inline`` then turns the wide row into one row per
-    measure.
+    The measures are stacked into (measure, value) rows, so one grouped aggregation and one
+    two-pass quantile run serve all of them; the two small per-measure results join on the name.
     """
-    aggs = []
-    for m in measures:
-        x = _x(m)
-        aggs += [
-            F.count(x).alias(f"{m}__count"),
-            F.avg(exact(x)).alias(f"{m}__mean"),
-            F.stddev_samp(x).alias(f"{m}__std"),
-            F.min(x).alias(f"{m}__min"),
-            F.max(x).alias(f"{m}__max"),
-        ]
-    wide = df.agg(*aggs)
-    # Quartiles of all measures in one two-pass run, keyed by measure name.
     long = df.select(F.explode(F.array(*[
         F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in measures
-    ])).alias("_m")).select("_m.*")
+    ])).alias("_m")).select("_m.measure", nan_to_null("_m.value").alias("value"))
+    stats = long.groupBy("measure").agg(
+        F.count("value").alias("count"),
+        F.round(F.avg(exact("value")), 2).cast("double").alias("mean"),
+        F.round(F.stddev_samp("value"), 2).alias("std"),
+        F.round(F.min("value"), 2).alias("min"),
+        F.round(F.max("value"), 2).alias("max"),
+    )
     quartiles = exact_quantiles(long, "value", [0.25, 0.5, 0.75], ["measure"], name="_q")
-    by_measure = quartiles.select(F.map_from_entries(F.collect_list(F.struct("measure", "_q")))).scalar()
-    wide = wide.withColumns({f"{m}__q": by_measure[m] for m in measures})
-    structs = [
-        F.struct(
-            F.lit(m).alias("measure"),
-            F.col(f"{m}__count").alias("count"),
-            F.round(F.col(f"{m}__mean"), 2).cast("double").alias("mean"),
-            F.round(F.col(f"{m}__std"), 2).alias("std"),
-            F.round(F.col(f"{m}__min"), 2).alias("min"),
-            F.round(F.col(f"{m}__q")[0], 2).alias("p25"),
-            F.round(F.col(f"{m}__q")[1], 2).alias("p50"),
-            F.round(F.col(f"{m}__q")[2], 2).alias("p75"),
-            F.round(F.col(f"{m}__max"), 2).alias("max"),
-        )
-        for m in measures
-    ]
-    return wide.select(F.inline(F.array(*structs)))
+    order = F.array_position(F.array(*[F.lit(m) for m in measures]), F.col("measure"))
+    return stats.join(quartiles, "measure", "left").orderBy(order).select(
+        "measure", "count", "mean", "std", "min",
+        F.round(F.col("_q")[0], 2).alias("p25"), F.round(F.col("_q")[1], 2).alias("p50"),
+        F.round(F.col("_q")[2], 2).alias("p75"), "max",
+    )
 
 
 def distribution_stats(df: DataFrame, measure: str = "consumption") -> DataFrame:
