@@ -1,12 +1,14 @@
 """Order-dependent operators that stay distributed.
 
 Spark has no file order, and a window with an ``orderBy`` but no partition key runs in a single
-task. Two recipes avoid that:
+task. These recipes avoid that:
 
 * :func:`with_position` numbers rows 1..N in a global order. The rows are range-partitioned on
   the order key (balanced by sampling, and equal keys split only when they are exact copies),
   each partition counts its rows, a prefix sum over those few counts gives every partition its
   starting number, and rows add their index within the sorted partition.
+* :func:`with_id_position` does the same for an integer order key without sampling: fixed blocks
+  of key values, counted and offset by a prefix sum, then numbered inside each block.
 * :func:`with_lookback` evaluates a window that looks back at most ``k`` rows. Rows are cut into
   blocks of the order key; each block also receives the last ``k`` rows that precede it (taken
   from the small table of block tails), the window runs per block, and the copied rows are
