@@ -348,6 +348,10 @@ def parquet_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+# The round trip returns exactly the operational rows.
+PARQUET_ROUNDTRIP_SQL = ETL_READINGS_LOAD_SQL
+
+
 def table_overwrite_count(spark: SparkSession, tables_dir: str, table: str = "readings_clean") -> DataFrame:
     """Replace a catalog table with the cleaned readings; one row with the re-read count."""
     clean = C.clean_readings(readings(spark, tables_dir)).select(

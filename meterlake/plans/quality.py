@@ -90,6 +90,20 @@ def totals_of(suite: DataFrame) -> DataFrame:
     )
 
 
+VALIDATION_SUITE_SQL = f"""
+WITH c AS (
+  SELECT 'nulls' AS check_name, 1 AS o, (SELECT sum(null_count) FROM ({CHECK_NULLS_SQL})) AS n,
+         'null cells over all columns' AS detail
+  UNION ALL SELECT 'duplicates', 2, ({CHECK_DUPLICATES_SQL}), 'rows repeating an earlier row apart from its id'
+  UNION ALL SELECT 'range', 3, (SELECT count(*) FILTER (WHERE {nn('consumption')} < 0 OR {nn('consumption')} > 600)
+                                FROM meter_readings), 'consumption outside [0, 600]'
+  UNION ALL SELECT 'categories', 4, ({CHECK_CATEGORIES_SQL}), 'region not one of North, South, East, West'
+  UNION ALL SELECT 'timestamp_order', 5, ({CHECK_TIMESTAMP_ORDER_SQL}), 'ts earlier than the previous row by reading_id')
+SELECT check_name, CAST(n AS BIGINT) AS issue_count, CASE WHEN n > 0 THEN 'FAIL' ELSE 'PASS' END AS status, detail
+FROM c ORDER BY o
+"""
+
+
 def validation_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Checks passed and total issues of the standard validation run."""
     return totals_of(validation_suite(spark, tables_dir))
