@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions.numeric import nan_to_null, safe_ratio
-from meterlake.operators.cleaning import statistics
+from meterlake.operators.cleaning import STATS, with_statistics
 from meterlake.operators.quantiles import exact_quantiles
 from meterlake.operators.ordering import id_block, lookback_window, with_lookback
 from meterlake.operators.quality import ORDER_BLOCK
@@ -20,10 +20,10 @@ from meterlake.operators.quality import ORDER_BLOCK
 def zscore_anomalies(df: DataFrame, threshold: float = 3.0, measure: str = "consumption") -> DataFrame:
     """Rows whose absolute z-score (sample deviation) exceeds ``threshold``; adds ``zscore``."""
     x = nan_to_null(measure)
-    stats = statistics(df, m=F.avg(x), s=F.stddev_samp(x))
-    mean, std = stats["m"], stats["s"]
+    scored = with_statistics(df, m=F.avg(x), s=F.stddev_samp(x))
+    mean, std = F.col(STATS)["m"], F.col(STATS)["s"]
     z = F.when(std > 0, F.abs(x - mean) / std)
-    return df.withColumn("zscore", z).where(F.col("zscore") > threshold)
+    return scored.withColumn("zscore", z).where(F.col("zscore") > threshold).drop(STATS)
 
 
 def iqr_bounds(df: DataFrame, measure: str = "consumption", factor: float = 1.5) -> DataFrame:
@@ -41,19 +41,24 @@ def iqr_bounds(df: DataFrame, measure: str = "consumption", factor: float = 1.5)
 def iqr_anomalies(df: DataFrame, measure: str = "consumption", factor: float = 1.5) -> DataFrame:
     """Rows strictly outside the interquartile fences, with the fences attached."""
     bounds = iqr_bounds(df, measure, factor).select(F.struct("lower_bound", "upper_bound")).scalar()
-    lo, hi = bounds["lower_bound"], bounds["upper_bound"]
     x = nan_to_null(measure)
-    return df.withColumns({"lower_bound": lo, "upper_bound": hi}).where((x < lo) | (x > hi))
+    fenced = df.withColumn("_f", bounds).withColumns(
+        {"lower_bound": F.col("_f.lower_bound"), "upper_bound": F.col("_f.upper_bound")}).drop("_f")
+    return fenced.where((x < F.col("lower_bound")) | (x > F.col("upper_bound")))
 
 
 def iqr_report(df: DataFrame, measure: str = "consumption", factor: float = 1.5) -> DataFrame:
     """Fences, flagged count and flagged percentage in one row."""
     bounds = iqr_bounds(df, measure, factor).select(F.struct("lower_bound", "upper_bound")).scalar()
-    lo, hi = bounds["lower_bound"], bounds["upper_bound"]
     x = nan_to_null(measure)
-    flagged = df.agg(F.count_if((x < lo) | (x > hi)).alias("flagged"), F.count(F.lit(1)).alias("rows"))
+    fenced = df.withColumn("_f", bounds)
+    lo, hi = F.col("_f.lower_bound"), F.col("_f.upper_bound")
+    flagged = fenced.agg(
+        F.first(lo).alias("lower_bound"), F.first(hi).alias("upper_bound"),
+        F.count_if((x < lo) | (x > hi)).alias("flagged"), F.count(F.lit(1)).alias("rows"),
+    )
     return flagged.select(
-        lo.alias("lower_bound"), hi.alias("upper_bound"), "flagged",
+        "lower_bound", "upper_bound", "flagged",
         F.round(F.try_divide(F.col("flagged") * 100.0, F.col("rows")), 2).alias("flagged_pct"),
     )
 
@@ -84,10 +89,10 @@ def regional_anomalies(
 ) -> DataFrame:
     """Each region's mean scored against the global mean and row-level sample deviation."""
     x = nan_to_null(measure)
-    stats = statistics(df, m=F.avg(x), s=F.stddev_samp(x))
-    mean, std = stats["m"], stats["s"]
-    per = df.groupBy(key).agg(F.avg(x).alias("avg_consumption"))
+    stats = df.select(F.struct(F.avg(x).alias("m"), F.stddev_samp(x).alias("s"))).scalar()
+    per = df.groupBy(key).agg(F.avg(x).alias("avg_consumption")).withColumn(STATS, stats)
+    mean, std = F.col(STATS)["m"], F.col(STATS)["s"]
     z = F.when(std != 0, (F.col("avg_consumption") - mean) / std)
     return per.withColumn("z_score", z).withColumn(
         "is_anomaly", F.coalesce((F.abs("z_score") > threshold).cast("int"), F.lit(0))
-    )
+    ).drop(STATS)

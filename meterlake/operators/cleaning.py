@@ -48,9 +48,16 @@ def enrich_basic(df: DataFrame, ts: str = "ts", measure: str = "consumption") ->
     )
 
 
-def statistics(df: DataFrame, **aggs: Column) -> Column:
-    """One scalar subquery computing several aggregates at once; fields are read with ``[name]``."""
-    return df.select(F.struct(*[c.alias(n) for n, c in aggs.items()])).scalar()
+STATS = "_stats"
+
+
+def with_statistics(df: DataFrame, name: str = STATS, **aggs: Column) -> DataFrame:
+    """Attach aggregates of ``df``, computed by one scalar subquery, as the struct column ``name``.
+
+    A scalar subquery runs once for every place the plan refers to it, so it is attached once as a
+    column and its fields are read from that column.
+    """
+    return df.withColumn(name, df.select(F.struct(*[c.alias(n) for n, c in aggs.items()])).scalar())
 
 
 def _minmax(stats: Column, measure: str) -> Column:
@@ -63,31 +70,33 @@ def _zscore(stats: Column, measure: str) -> Column:
     return F.when(std == 0, F.lit(0.0)).otherwise(safe_ratio(F.col(measure) - mean, std))
 
 
-def minmax_column(df: DataFrame, measure: str = "consumption") -> Column:
-    """(x - min) / (max - min) over all rows of ``df``; 0.0 everywhere when the column is constant."""
-    return _minmax(statistics(df, lo=F.min(measure), hi=F.max(measure)), measure)
+def with_minmax(df: DataFrame, name: str, measure: str = "consumption") -> DataFrame:
+    """Add ``name`` = (x - min) / (max - min) over all rows of ``df``; 0.0 when the column is constant."""
+    s = with_statistics(df, lo=F.min(measure), hi=F.max(measure))
+    return s.withColumn(name, _minmax(F.col(STATS), measure)).drop(STATS)
 
 
-def zscore_column(df: DataFrame, measure: str = "consumption") -> Column:
-    """Signed (x - mean) / sample deviation over all rows of ``df``.
+def with_zscore(df: DataFrame, name: str, measure: str = "consumption") -> DataFrame:
+    """Add ``name`` = signed (x - mean) / sample deviation over all rows of ``df``.
 
     0.0 when the deviation is 0; null when it is undefined (a single row).
     """
-    return _zscore(statistics(df, m=F.avg(measure), s=F.stddev_samp(measure)), measure)
+    s = with_statistics(df, m=F.avg(measure), s=F.stddev_samp(measure))
+    return s.withColumn(name, _zscore(F.col(STATS), measure)).drop(STATS)
 
 
-def minmax_and_zscore(df: DataFrame, measure: str = "consumption") -> tuple[Column, Column]:
+def with_minmax_and_zscore(df: DataFrame, norm: str, z: str, measure: str = "consumption") -> DataFrame:
     """Both normalisations from a single statistics pass over ``df``."""
-    stats = statistics(df, lo=F.min(measure), hi=F.max(measure), m=F.avg(measure), s=F.stddev_samp(measure))
-    return _minmax(stats, measure), _zscore(stats, measure)
+    s = with_statistics(df, lo=F.min(measure), hi=F.max(measure), m=F.avg(measure), s=F.stddev_samp(measure))
+    return s.withColumns({norm: _minmax(F.col(STATS), measure), z: _zscore(F.col(STATS), measure)}).drop(STATS)
 
 
 def normalize_minmax(df: DataFrame, measure: str = "consumption") -> DataFrame:
-    return df.withColumn(f"{measure}_normalized", minmax_column(df, measure))
+    return with_minmax(df, f"{measure}_normalized", measure)
 
 
 def normalize_zscore(df: DataFrame, measure: str = "consumption") -> DataFrame:
-    return df.withColumn(f"{measure}_zscore", zscore_column(df, measure))
+    return with_zscore(df, f"{measure}_zscore", measure)
 
 
 def impute_group_median(df: DataFrame, measure: str, key: str) -> DataFrame:

@@ -113,14 +113,16 @@ def validation_suite(
         F.count_if(out_of_range(x, low, high)).alias("range"),
         F.count_if(invalid_category(F.col(key))).alias("categories"),
     )
-    dups = duplicate_count(df, compare).select("duplicates").scalar()
-    late = timestamp_order_check(df, ts, order, block_size).select("out_of_order").scalar()
+    fused = fused.withColumns({
+        "duplicates": duplicate_count(df, compare).select("duplicates").scalar(),
+        "timestamp_order": timestamp_order_check(df, ts, order, block_size).select("out_of_order").scalar(),
+    })
     checks = [
         ("nulls", F.col("nulls"), "null cells over all columns"),
-        ("duplicates", dups, "rows repeating an earlier row apart from its id"),
+        ("duplicates", F.col("duplicates"), "rows repeating an earlier row apart from its id"),
         ("range", F.col("range"), f"{measure} outside [{low:g}, {high:g}]"),
         ("categories", F.col("categories"), f"{key} not one of {', '.join(VALID_REGIONS)}"),
-        ("timestamp_order", late, f"{ts} earlier than the previous row by {order}"),
+        ("timestamp_order", F.col("timestamp_order"), f"{ts} earlier than the previous row by {order}"),
     ]
     rows = [
         F.struct(

@@ -128,12 +128,11 @@ def staged_daily_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = readings(spark, tables_dir)
     checks = C.cleaning_counts(raw, READING_COLUMNS)
     checks.write.mode("overwrite").parquet(f"{base}/validation_counts")
-    valid = C.clean_readings(raw, keep_zero=True)
-    norm = C.minmax_column(valid)
+    valid = C.with_minmax(C.clean_readings(raw, keep_zero=True), "consumption_norm")
     enriched = valid.select(
         "reading_id", "ts", "region", "consumption", F.hour("ts").alias("hour"),
         weekday_name("ts").alias("weekday"), is_peak("ts").alias("is_peak"),
-        load_level("consumption").alias("load_level"), norm.alias("consumption_norm"),
+        load_level("consumption").alias("load_level"), "consumption_norm",
     )
     loaded = Observation("loaded")
     enriched.observe(loaded, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(f"{base}/enriched")
@@ -159,13 +158,12 @@ FROM c, s
 
 def processed_readings(df: DataFrame) -> DataFrame:
     """Cleaned readings with calendar parts, load level, normalised value, z-score and anomaly flag."""
-    clean = C.clean_readings(df)
-    norm, z = C.minmax_and_zscore(clean)
+    clean = C.with_minmax_and_zscore(C.clean_readings(df), "consumption_norm", "zscore")
     out = clean.select(
         "reading_id", "ts", "region", "consumption", "voltage", "frequency",
         F.hour("ts").alias("hour"), weekday_name("ts").alias("day"), F.month("ts").alias("month"),
         is_peak("ts").alias("is_peak"), load_level("consumption").alias("load_level"),
-        norm.alias("consumption_norm"), z.alias("zscore"),
+        "consumption_norm", "zscore",
     )
     return out.withColumn("is_anomaly", F.coalesce((F.abs("zscore") > 3).cast("int"), F.lit(0)))
 

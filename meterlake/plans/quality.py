@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from meterlake.functions.cleaning import is_complete
 from meterlake.operators import anomaly as A
 from meterlake.operators import quality as Q
-from meterlake.operators.cleaning import clean_readings, zscore_column
-from meterlake.plans.sqltext import clean_where, complete_where, nn
+from meterlake.operators.cleaning import clean_readings, with_zscore
+from meterlake.plans.sqltext import clean_where, complete_where, nn, round_value
 from meterlake.schemas import READING_COLUMNS
 from meterlake.session import run_folder
 from meterlake.sources.tables import readings
@@ -191,6 +191,17 @@ WHERE consumption < lo OR consumption > hi
 """
 
 
+ANOMALY_IQR_REPORT_SQL = f"""
+WITH c AS (SELECT * FROM meter_readings WHERE {complete_where()}),
+q AS (SELECT quantile_cont(consumption, 0.25) AS p25, quantile_cont(consumption, 0.75) AS p75 FROM c),
+b AS (SELECT p25 - 1.5 * (p75 - p25) AS lo, p75 + 1.5 * (p75 - p25) AS hi FROM q),
+f AS (SELECT CAST(count(*) FILTER (WHERE consumption < lo OR consumption > hi) AS BIGINT) AS flagged,
+        count(*) AS rows FROM c, b)
+SELECT lo AS lower_bound, hi AS upper_bound, flagged,
+  CASE WHEN rows = 0 THEN NULL ELSE {round_value('flagged * 100.0 / rows')} END AS flagged_pct FROM b, f
+"""
+
+
 def anomaly_rolling_spike(spark: SparkSession, tables_dir: str, window: int = 5, factor: float = 2.0) -> DataFrame:
     """Readings above ``factor`` times the mean of the last ``window`` readings in id order."""
     df = complete_readings(readings(spark, tables_dir)).select("reading_id", "ts", "region", "consumption")
@@ -227,7 +238,7 @@ FROM r, s
 def anomaly_records(df: DataFrame) -> DataFrame:
     """Cleaned readings with |signed z-score| above 3, as anomaly records."""
     clean = clean_readings(df)
-    scored = clean.withColumn("zscore", zscore_column(clean))
+    scored = with_zscore(clean, "zscore")
     return scored.where(F.abs("zscore") > 3).select("ts", "region", "consumption", "zscore")
 
 
