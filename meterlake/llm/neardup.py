@@ -5,8 +5,8 @@
 2. Signatures are cut into bands; representatives that share a band are candidates. First each of them
    is checked against the partner it shares most bands with. That joins large groups of copies by one
    link per member instead of all pairs.
-3. Then candidates that are still in different components are compared by signature inside their band,
-   in blocks, and those that may reach the threshold are checked too.
+3. Candidates that are still in different components form families. A family's texts meet in blocks, and
+   there every pair that may still add a link is decided, without a row for each pair.
 4. Every link is confirmed on the full shingle sets. Components of the links are the groups.
 
 Bands have 4 of 128 values: a pair at similarity 0.75 shares none of the 32 with probability 5e-6.
@@ -29,7 +29,7 @@ from meterlake.session import cut_lineage
 VALUES, ROWS = 128, 4
 BANDS = VALUES // ROWS
 #: Members of a band, or of a centre's group, that one block holds.
-BLOCK = 1024
+BLOCK = 512
 #: How far a signature's estimate may fall short of the threshold: over three standard deviations.
 MARGIN = 0.13
 _SHIFT = np.uint64(48)
@@ -95,6 +95,14 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "marks": pa.array([m.tobytes() for m in marks], pa.binary())})
 
 
+def similar(one: np.ndarray, two: np.ndarray, percent: int) -> bool:
+    """Whether two sorted shingle sets have a Jaccard similarity of ``percent`` or more."""
+    if not len(one) or not len(two) or 100 * min(len(one), len(two)) < percent * max(len(one), len(two)):
+        return False
+    both = int((one[np.minimum(np.searchsorted(one, two), len(one) - 1)] == two).sum())
+    return 100 * both >= percent * (len(one) + len(two) - both)
+
+
 def _confirm(percent: int):
     """Compare each centre's set with the sets of the members that follow it."""
 
@@ -107,11 +115,8 @@ def _confirm(percent: int):
                 for i, own in enumerate(shingle_sets(batch.column(2)[start:end]), start):
                     if b[i] is None:
                         centre = own
-                    elif len(own) and len(centre):
-                        at = np.minimum(np.searchsorted(centre, own), len(centre) - 1)
-                        both = int((centre[at] == own).sum())
-                        if 100 * both >= percent * (len(own) + len(centre) - both):
-                            links.append((a[i], b[i]))
+                    elif similar(centre, own, percent):
+                        links.append((a[i], b[i]))
             yield pa.record_batch({"a": pa.array([x for x, _ in links], pa.int64()),
                                    "b": pa.array([x for _, x in links], pa.int64())})
 
@@ -132,62 +137,87 @@ def confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     return rows.mapInArrow(_confirm(percent), "a long, b long")
 
 
-def _alike(least: int):
-    """Pairs of different components in one band whose signatures agree in ``least`` values or more."""
+def _met(rows: DataFrame, groups: DataFrame, columns: list[str]) -> DataFrame:
+    """``rows`` (``key, id, root`` and more) of the groups in ``groups`` (``key, n``), dealt out in blocks that
+    meet pairwise, so that no task holds more than two blocks of a large group."""
+    met = rows.join(groups.select("key", F.ceil(F.col("n") / BLOCK).alias("blocks")), "key")
+    met = met.withColumn("own", F.expr("pmod(xxhash64(id), blocks)"))
+    met = met.withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
+    met = met.select("key", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "id", "root", *columns)
+    return met.repartition("key", "x", "y").sortWithinPartitions("key", "x", "y")
+
+
+def _joined(least: int, percent: int | None):
+    """Within each block, links that join members of different roots: candidates whose signatures agree in
+    ``least`` values or more, or with ``percent`` those of them whose texts are as similar as that.
+
+    A pair that earlier links have already joined is not looked at, so a block gives fewer links than members.
+    """
 
-    def pairs(rows: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        ids, roots, sides, marks = rows
+    def links(ids: np.ndarray, roots: np.ndarray, marks: np.ndarray, sets: list[np.ndarray] | None) -> Iterator[tuple[int, int]]:
+        roots = roots.copy()
         for i in range(len(ids) - 1):
-            open_ = np.flatnonzero(roots[i + 1 :] != roots[i]) + i + 1
-            if sides.any():
-                open_ = open_[sides[open_] != sides[i]]
-            near = open_[(marks[open_] == marks[i]).sum(axis=1) >= least]
-            if len(near):
-                yield np.minimum(ids[near], ids[i]), np.maximum(ids[near], ids[i])
+            near = np.flatnonzero(roots[i + 1 :] != roots[i]) + i + 1
+            same = (marks[near] == marks[i]).sum(axis=1)
+            for j in near[same >= least][np.argsort(-same[same >= least], kind="stable")].tolist():
+                if roots[j] != roots[i] and (sets is None or similar(sets[i], sets[j], percent)):
+                    roots[roots == roots[j]] = roots[i]
+                    yield ids[i], ids[j]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[list[np.ndarray]] = []
+        held: list[pa.RecordBatch] = []
         last = None
 
         def closed() -> Iterator[pa.RecordBatch]:
-            if held and (found := list(pairs([np.concatenate(x) for x in zip(*held)]))):
-                yield pa.record_batch({"a": pa.array(np.concatenate([x for x, _ in found])),
-                                       "b": pa.array(np.concatenate([x for _, x in found]))})
+            if not held:
+                return
+            table = pa.Table.from_batches(held).combine_chunks()
+            marks = np.frombuffer(b"".join(table["marks"].to_pylist()), dtype=np.uint8).reshape(table.num_rows, -1)
+            sets = None
+            if percent is not None:
+                texts = table["text"].combine_chunks()
+                sets = [own for a, b in slices(texts) for own in shingle_sets(texts[a:b])]
+            found = list(links(table["id"].to_numpy(), table["root"].to_numpy(), marks, sets))
+            if found:
+                yield pa.record_batch({"a": pa.array([x for x, _ in found], pa.int64()), "b": pa.array([x for _, x in found], pa.int64())})
 
         for batch in batches:
             if not batch.num_rows:
                 continue
             groups = np.stack([batch.column(i).to_numpy(zero_copy_only=False) for i in range(3)], axis=1)
-            ids, roots, sides = (batch.column(i).to_numpy(zero_copy_only=False) for i in (3, 4, 5))
-            marks = np.frombuffer(b"".join(batch.column(6).to_pylist()), dtype=np.uint8).reshape(len(ids), -1)
-            cuts = [0, *(np.flatnonzero((groups[1:] != groups[:-1]).any(axis=1)) + 1).tolist(), len(ids)]
+            cuts = [0, *(np.flatnonzero((groups[1:] != groups[:-1]).any(axis=1)) + 1).tolist(), len(groups)]
             for a, b in zip(cuts, cuts[1:]):
                 if last is not None and (groups[a] != last).any():
                     yield from closed()
                     held = []
                 last = groups[a]
-                held.append([ids[a:b], roots[a:b], sides[a:b], marks[a:b]])
+                held.append(batch.slice(a, b - a))
         yield from closed()
 
     return run
 
 
-def _remaining(members: DataFrame, roots: DataFrame, marks: DataFrame, percent: int) -> DataFrame:
-    """Candidate pairs between components: ``members`` (``key, id``) of bands that still hold several."""
-    known = members.join(roots.withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
-    mixed = known.groupBy("key").agg(F.count("*").alias("n"), F.min("root").alias("lo"), F.max("root").alias("hi"))
-    mixed = mixed.where("lo <> hi").select("key", F.ceil(F.col("n") / BLOCK).alias("blocks"))
-    # Blocks of a large band meet pairwise, so that no task holds more than two of them.
-    met = known.join(mixed, "key").withColumn("own", F.expr("pmod(xxhash64(id), blocks)"))
-    met = met.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    met = met.join(marks, "id").select(
-        "key", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "id", "root",
-        F.when(F.col("own") == F.col("other"), 0).otherwise(F.when(F.col("own") < F.col("other"), 1).otherwise(2)).alias("side"),
-        "marks")
-    # A block that meets itself is whole; one that meets another needs both its sides.
-    met = met.repartition("key", "x", "y").sortWithinPartitions("key", "x", "y")
+def _rest(members: DataFrame, roots: DataFrame, marks: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Links between the components in ``roots``. ``members`` are the bands' ``key, id``.
+
+    Candidates of different components make families; every pair of a family is then decided on full sets
+    inside blocks that hold the texts, without a row per pair.
+    """
     least = int((percent / 100 - MARGIN) * VALUES)
-    return met.mapInArrow(_alike(least), "a long, b long").distinct()
+    root = F.coalesce("root", "id").alias("root")
+
+    def mixed(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("key").agg(F.count("*").alias("n"), F.min("root").alias("lo"), F.max("root").alias("hi")).where("lo <> hi")
+
+    rows = members.join(roots.withColumnRenamed("node", "id"), "id", "left").select("key", "id", root)
+    open_ = rows.join(mixed(rows).select("key"), "key", "left_semi")
+    near = _met(open_.join(marks, "id"), mixed(rows), ["marks"]).mapInArrow(_joined(least, None), "a long, b long")
+    # The members of one component belong together in a family, as their candidates were left out above.
+    family = components(near.unionByName(roots.select(F.col("node").alias("a"), F.col("root").alias("b"))))
+    rows = family.select(F.col("root").alias("key"), F.col("node").alias("id")).join(
+        roots.withColumnRenamed("node", "id"), "id", "left").select("key", "id", root)
+    whole = _met(rows.join(marks, "id").join(texts, "id"), mixed(rows), ["marks", "text"])
+    return whole.mapInArrow(_joined(least, percent), "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 75) -> DataFrame:
@@ -214,9 +244,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     partners = members.where("id <> least").groupBy("id", "least").agg(F.count("*").alias("n"))
     closest = partners.groupBy(F.col("id").alias("b")).agg(F.max_by("least", F.struct("n", -F.col("least"))).alias("a"))
     links = cut_lineage(confirmed(closest, known, percent))
-    marks = first.select("id", "marks")
-    rest = cut_lineage(_remaining(members.select("key", "id"), components(links), marks, percent))
-    links = links.unionByName(confirmed(rest, known, percent))
+    rest = _rest(members.select("key", "id"), components(links), first.select("id", "marks"), known, percent)
+    links = links.unionByName(rest)
     copies = full.join(classes.where("copies > 1"), one_set).where("id <> first").select(F.col("first").alias("a"), F.col("id").alias("b"))
     roots = components(links.unionByName(copies))
     out = signed.select("id", "n_shingles").join(roots.withColumnRenamed("node", "id"), "id", "left")
