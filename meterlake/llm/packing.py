@@ -13,15 +13,17 @@ from __future__ import annotations
 
 import functools
 import os
+import struct
 from collections import defaultdict, deque
 from collections.abc import Callable, Iterator
+from string import punctuation
 
-import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from meterlake.llm.tables import text_table
 
@@ -35,40 +37,59 @@ SCHEMA = ("doc_id long, start long, length long, doc_tokens long, sequence_id lo
           "context int, step_id long, ids binary")
 
 
+def _packed_ids(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class _WordIds(dict):
-    """Little-endian 32-bit token ids by word, filled when a word is first met."""
+    """Little-endian 32-bit token ids by word, filled when a word is first met.
+
+    When it is full, its words make way but are still found until the next time, so frequent ones stay.
+    """
 
     def __init__(self, tokenizer: Tokenizer) -> None:
-        self.tokenizer = tokenizer
+        self.tokenizer, self.model, self.older = tokenizer, tokenizer.model, {}
+        units = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.letters = {k: units.pre_tokenize_str(chr(k))[0][0] for k in range(128, ord("ɐ")) if chr(k).isalpha()}
+
+    def make_room(self) -> None:
+        if len(self) > CACHED_WORDS:
+            self.older = dict(self)
+            self.clear()
 
     def __missing__(self, word: str) -> bytes:
-        core = word.rstrip(".,")
-        if core.isalpha() and core < "ɐ" and max(core) < "ɐ":
-            # Case and trailing stops do not change how letters are split, so the forms of a word share the work.
+        ids = self.older.get(word)
+        if ids is None:
+            core = word.rstrip(punctuation)
+            # Case and closing punctuation do not change how letters are split, so the forms of a word share the
+            # work; and Latin letters alone are one unit of the model, which it can take without the steps before.
             low = core.lower()
+            latin = core.isalpha() and max(core) < "ɐ" and len(low) == len(core)
+            low = low if latin else word
             if low != word:
                 ids = self[low] + (self[word[len(core) :]] if len(core) < len(word) else b"")
-                self[word] = ids
-                return ids
-        ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
+            elif latin:
+                ids = _packed_ids([t.id for t in self.model.tokenize(word.translate(self.letters))])
+            else:
+                ids = _packed_ids(self.tokenizer.encode(word, add_special_tokens=False).ids)
         self[word] = ids
         return ids
 
 
 @functools.lru_cache(maxsize=2)
 def encoder(tokenizer_json: str, by_word: bool) -> Callable[[str], bytes]:
-    """A function from a text to its ids. ``by_word``: the tokenizer drops white space and never joins words."""
+    """A function from a text to its ids. ``by_word`` is for byte-level BPE that lower-cases, drops white space
+    and splits letters from other characters: the ids of a text are then those of its words."""
     tokenizer = Tokenizer.from_str(tokenizer_json)
     words = _WordIds(tokenizer)
 
     def whole(text: str) -> bytes:
-        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        return _packed_ids(tokenizer.encode(text, add_special_tokens=False).ids)
 
     def known(text: str) -> bytes:
         if any(c in text for c in "\x1c\x1d\x1e\x1f"):  # str.split() parts words at these, tokenizers do not
             return whole(text)
-        if len(words) > CACHED_WORDS:
-            words.clear()
+        words.make_room()
         return b"".join(map(words.__getitem__, text.split()))
 
     return known if by_word else whole
@@ -124,7 +145,7 @@ class _Packer:
 
 
 def _packed(tokenizer, by_word: bool, contexts: tuple[int, ...], end_id: int):
-    end = np.array([end_id], dtype="<u4").tobytes()
+    end = _packed_ids([end_id])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer.value, by_word)
