@@ -49,6 +49,7 @@ class _WordIds(dict):
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         self.tokenizer, self.model, self.older = tokenizer, tokenizer.model, {}
+        self.model._resize_cache(0)  # this dictionary takes its place; keeping both costs more than it saves
         units = ByteLevel(add_prefix_space=False, use_regex=False)
         self.letters = {k: units.pre_tokenize_str(chr(k))[0][0] for k in range(128, ord("ɐ")) if chr(k).isalpha()}
 
