@@ -19,12 +19,12 @@ from xxhash import xxh3_128_intdigest
 
 from meterlake.llm.tables import text_table
 
-SIZES = (2, 3, 4)
+SIZES = (3, 4)
 #: Least share of a language's n-grams (of one size) that a typical one has; bounds a filter's entries.
 MIN_SHARE = 2e-5
 #: Least share of an n-gram in a language, relative to the language where it is most common.
 TYPICAL = 0.2
-SLOTS = 1 << 20
+SLOTS = 1 << 19
 HASHES = 3
 #: Words whose popcounts (or counts, when learning) a task holds at once.
 HELD_WORDS = 400_000
@@ -97,20 +97,28 @@ class LanguageFilter:
         return self.languages[best], min(1.0, fits[best])
 
 
+class _Masks(dict):
+    """Per n-gram: 1 in the lowest field and in the field of each language that contains it."""
+
+    def __init__(self, languages: LanguageFilter) -> None:
+        self.languages = languages
+
+    def __missing__(self, gram: str) -> int:
+        mask = self.languages.containing(gram)
+        fields = 1 + sum(1 << _FIELD * (k + 1) for k in range(len(self.languages.languages)) if mask >> k & 1)
+        if len(self) < HELD_WORDS:
+            self[gram] = fields
+        return fields
+
+
 class _Popcounts(dict):
     """Per word: its n-grams in the lowest field, then per language those that it contains."""
 
     def __init__(self, languages: LanguageFilter) -> None:
-        self.languages, self.spread = languages, {}
+        self.masks = _Masks(languages)
 
     def __missing__(self, word: str) -> int:
-        total = 0
-        for gram in ngrams(word):
-            mask = self.languages.containing(gram)
-            if mask not in self.spread:
-                self.spread[mask] = 1 + sum(1 << _FIELD * (k + 1) for k in range(len(self.languages.languages)) if mask >> k & 1)
-            total += self.spread[mask]
-        self[word] = total
+        self[word] = total = sum(map(self.masks.__getitem__, ngrams(word)))
         return total
 
 
