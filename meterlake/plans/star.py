@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -13,11 +15,13 @@ from meterlake.sources.tables import read_table, readings
 
 
 def build_dim_time(spark: SparkSession, tables_dir: str, start=None, hours: int | None = None) -> DataFrame:
-    """The hourly time dimension; by default it spans the hours of the readings."""
+    """The hourly time dimension; by default it spans the hours of the readings, and from an explicit
+    ``start`` it reaches the last reading's hour (no rows where that lies before ``start``)."""
     if start is None or hours is None:
         first, span = W.default_hour_span(readings(spark, tables_dir))
-        start = first if start is None else start
-        hours = span if hours is None else hours
+        start = datetime.fromisoformat(start) if isinstance(start, str) else start or first
+        if hours is None:
+            hours = max(0, span - int((start - first).total_seconds() // 3600)) if first else 0
     return W.build_dim_time(spark, start, hours)
 
 

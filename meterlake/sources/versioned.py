@@ -13,13 +13,15 @@ commit. This assumes a single writer; it is not a transaction log.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterlake.operators.joins import broadcast_if_small
 from meterlake.operators.loads import dense_version
+from meterlake.session import path_exists
 
 OPTIONAL_COLUMNS = ["voltage", "frequency"]
 BASE_COLUMNS = ["ts", "region", "consumption"]
@@ -33,6 +35,7 @@ HISTORY = T.StructType(
         T.StructField("description", T.StringType()),
         T.StructField("columns", T.ArrayType(T.StringType())),
         T.StructField("committed_at", T.TimestampNTZType()),
+        T.StructField("commit", T.StringType()),
     ]
 )
 
@@ -45,16 +48,16 @@ DATA = T.StructType(
         T.StructField("voltage", T.DoubleType()),
         T.StructField("frequency", T.DoubleType()),
         T.StructField("version", T.LongType()),
+        T.StructField("commit", T.StringType()),
     ]
 )
 
 
 def read_history(spark: SparkSession, store: str) -> DataFrame:
     """The recorded versions; a store without history (nothing committed yet) has none."""
-    try:
-        return spark.read.schema(HISTORY).parquet(f"{store}/history")
-    except AnalysisException:
+    if not path_exists(spark, f"{store}/history"):
         return spark.createDataFrame([], HISTORY)
+    return spark.read.schema(HISTORY).parquet(f"{store}/history")
 
 
 def commit_loads(spark: SparkSession, loads: DataFrame, store: str) -> int:
@@ -71,13 +74,15 @@ def commit_loads(spark: SparkSession, loads: DataFrame, store: str) -> int:
         *[F.when(F.array_contains("load_columns", c), F.col(c)).alias(c) for c in OPTIONAL_COLUMNS],
         "version",
     )
-    data.write.mode("append").partitionBy("version").parquet(f"{store}/data")
+    # Data that an interrupted commit left behind carries an id that no history row names, so nobody reads it.
+    commit = uuid.uuid4().hex
+    data.withColumn("commit", F.lit(commit)).write.mode("append").partitionBy("commit", "version").parquet(f"{store}/data")
     entries = rows.groupBy("version", "load_seq").agg(
         F.first("operation").alias("operation"),
         F.count(F.lit(1)).alias("num_records"),
         F.first("description", ignorenulls=True).alias("description"),
         F.first("load_columns").alias("columns"),
-    ).withColumn("committed_at", F.localtimestamp())
+    ).withColumns({"committed_at": F.localtimestamp(), "commit": F.lit(commit)})
     entries = entries.select(*[f.name for f in HISTORY.fields]).cache()
     added = entries.count()
     if added:
@@ -102,14 +107,14 @@ def read_as_of(spark: SparkSession, store: str, version: int | None = None) -> D
     data = spark.read.schema(DATA).parquet(f"{store}/data")
     if version is not None:
         data = data.where(F.col("version") <= version)
-    data = data.join(broadcast_if_small(upto.select("version")), "version", "left_semi")
+    data = data.join(broadcast_if_small(upto.select("version", "commit")), ["version", "commit"], "left_semi")
     return data.select(*cols)
 
 
 def stored_rows(spark: SparkSession, store: str) -> DataFrame:
-    history = read_history(spark, store).select("version")
+    history = read_history(spark, store).select("version", "commit")
     data = spark.read.schema(DATA).parquet(f"{store}/data")
-    return data.join(broadcast_if_small(history), "version", "left_semi").select(
+    return data.join(broadcast_if_small(history), ["version", "commit"], "left_semi").select(
         "version", "load_seq", *BASE_COLUMNS, *OPTIONAL_COLUMNS
     )
 

@@ -6,13 +6,13 @@ messages is a broadcast hash join on the partition, so the messages are never sh
 
 from __future__ import annotations
 
-import uuid
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.operators.joins import broadcast_if_small
-from meterlake.session import run_folder
+from meterlake.session import path_exists, run_folder
 from meterlake.sources.tables import read_table
 from meterlake.streaming.sources import batch_folder_writer, file_stream, latest_versions, read_updates, run_available
 
@@ -83,6 +83,19 @@ def advance_offsets(offsets: DataFrame, summary: DataFrame, group: str) -> DataF
     return others.unionByName(kept).unionByName(mine)
 
 
+def newest_offsets(spark: SparkSession, path: str) -> DataFrame | None:
+    """The offsets that the last completed run stored under ``path``; ``None`` before the first.
+
+    Every run writes a folder of its own, so an interrupted one leaves the earlier offsets as they are.
+    """
+    if not path_exists(spark, path):
+        return None
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    found = folder.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(folder)
+    runs = sorted(str(f.getPath()) for f in found if path_exists(spark, f"{f.getPath()}/_SUCCESS"))
+    return spark.read.parquet(runs[-1]) if runs else None
+
+
 def stream_incremental_read(spark: SparkSession, tables_dir: str, group: str = "dash-feed",
                             offsets_path: str | None = None) -> DataFrame:
     """Read the group's unread messages per partition, then store its advanced committed offsets.
@@ -91,18 +104,15 @@ def stream_incremental_read(spark: SparkSession, tables_dir: str, group: str = "
     over the same messages read nothing.
     """
     path = offsets_path or run_folder(spark, "consumer_offsets")
-    try:
-        offsets = spark.read.parquet(path)
-    except Exception:
+    offsets = newest_offsets(spark, path)
+    if offsets is None:
         offsets = read_table(spark, tables_dir, "consumer_offsets")
     messages = read_table(spark, tables_dir, TOPIC)
     _, summary = incremental_read(messages, offsets, group)
-    staged = f"{path}.run-{uuid.uuid4().hex}"
-    summary.write.mode("overwrite").parquet(f"{staged}/summary")
-    summary = spark.read.parquet(f"{staged}/summary")
-    advance_offsets(offsets, summary, group).write.mode("overwrite").parquet(f"{staged}/offsets")
-    advanced = spark.read.parquet(f"{staged}/offsets")
-    advanced.write.mode("overwrite").parquet(path)
+    staged = f"{run_folder(spark, 'incremental_read')}/summary"
+    summary.write.parquet(staged)
+    summary = spark.read.parquet(staged)
+    advance_offsets(offsets, summary, group).write.parquet(f"{path}/run={time.time_ns()}")
     return summary
 
 

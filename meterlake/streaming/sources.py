@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from meterlake.schemas import TABLES
+from meterlake.session import path_exists
 
 
 def file_stream(
@@ -54,15 +55,13 @@ def kafka_stream(
     return raw.select(parsed.alias("_m")).select("_m.*")
 
 
-def run_available(writer: DataStreamWriter, checkpoint: str, timeout_s: int = 3600) -> StreamingQuery:
-    """Process everything available now, then stop; progress and state stay in ``checkpoint``."""
+def run_available(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
+    """Process everything available now, then stop; progress and state stay in ``checkpoint``.
+
+    Takes as long as the source needs; a failed micro-batch raises its error.
+    """
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination(timeout_s)
-    if query.isActive:
-        query.stop()
-        raise TimeoutError(f"stream did not drain within {timeout_s}s")
-    if query.exception() is not None:
-        raise RuntimeError(str(query.exception()))
+    query.awaitTermination()
     return query
 
 
@@ -80,10 +79,9 @@ def batch_folder_writer(path: str):
 
 def read_sink(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read what a stream wrote to ``path`` with the stream's own schema (empty when nothing was written)."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception:
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def read_updates(spark: SparkSession, path: str, schema) -> DataFrame:

@@ -4,13 +4,18 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import shutil
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from meterlake.operators import loads as LD
 from meterlake.schemas import READING_LOADS, READINGS
+from meterlake.plans import star
 from meterlake.sources import files, versioned
+from meterlake.sources.tables import read_table
+from meterlake.streaming.sources import read_sink
 
 NAN = float("nan")
 
@@ -148,3 +153,27 @@ def test_multi_file_csv_scan_tags_rows_with_their_file(spark, small_dir):
     profile = file_profile(back).collect()
     assert sum(r["rows"] for r in profile) == drops.count()
     assert sum(r["missing_region"] for r in profile) == drops.where("region IS NULL").count()
+
+
+def test_interrupted_commit_leaves_each_row_once(spark, small_dir, tmp_path):
+    loads = read_table(spark, small_dir, "reading_loads")
+    whole, broken = str(tmp_path / "whole"), str(tmp_path / "broken")
+    versioned.commit_loads(spark, loads, whole)
+    shutil.copytree(f"{whole}/data", f"{broken}/data")  # data without its history
+    versioned.commit_loads(spark, loads, broken)
+    assert versioned.read_as_of(spark, broken).count() == versioned.read_as_of(spark, whole).count() == loads.count()
+
+
+@pytest.mark.parametrize("days", [-30, 30])
+def test_time_dimension_from_a_given_start_reaches_the_last_reading(spark, small_dir, days):
+    default = [r.full_datetime for r in star.build_dim_time(spark, small_dir).select("full_datetime").collect()]
+    start = min(default) + dt.timedelta(days=days)
+    own = [r.full_datetime for r in star.build_dim_time(spark, small_dir, start=start).select("full_datetime").collect()]
+    assert min(own) == start and max(own) == max(default)
+
+
+def test_unreadable_sink_is_not_taken_for_an_empty_one(spark, tmp_path):
+    (tmp_path / "part-0.parquet").write_text("broken")
+    schema = read_sink(spark, str(tmp_path / "missing"), "a long").schema
+    with pytest.raises(Exception):
+        read_sink(spark, str(tmp_path), schema).collect()
