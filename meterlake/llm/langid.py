@@ -19,7 +19,7 @@ from xxhash import xxh3_128_intdigest
 
 from meterlake.llm.tables import text_table
 
-SIZES = (3, 4)
+SIZES = (3,)
 #: Least share of a language's n-grams (of one size) that a typical one has; bounds a filter's entries.
 MIN_SHARE = 2e-5
 #: Least share of an n-gram in a language, relative to the language where it is most common.
