@@ -128,23 +128,27 @@ FROM keyed_messages m LEFT JOIN c ON m.topic_partition = c.topic_partition GROUP
 def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per consumer group and partition with messages: committed offset, latest offset and unread messages.
 
-    The consumer groups are configuration (a handful of names read from the offsets table); each
-    partition summary is fanned out to them with ``explode``, so no join pairs up arbitrary rows.
+    The committed offsets cut a partition into intervals. Messages are counted once per interval, and a group's
+    lag is the sum of the intervals from its own offset on, so only those counts are fanned out to the groups.
     """
     offsets = read_table(spark, tables_dir, "consumer_offsets")
     messages = read_table(spark, tables_dir, TOPIC)
     groups = sorted(r[0] for r in offsets.select("consumer_group").distinct().collect())
     committed = broadcast_if_small(offsets.select("consumer_group", "topic_partition", "committed_offset"))
-    per_group = messages.select("topic_partition", "partition_offset").withColumn(
-        "consumer_group", F.explode(F.array(*[F.lit(g) for g in groups]))
-    )
+    # A group without a committed offset starts at 0, so 0 always is one of the cuts.
+    cuts = broadcast_if_small(offsets.groupBy("topic_partition").agg(F.collect_set("committed_offset").alias("_cuts")))
+    cut = F.array_max(F.filter(F.array_union(F.coalesce("_cuts", F.array().cast("array<bigint>")), F.array(F.lit(0).cast("bigint"))),
+                               lambda c: c <= F.col("partition_offset")))
+    counts = messages.join(cuts, "topic_partition", "left").groupBy("topic_partition", cut.alias("_from")).agg(
+        F.count(F.lit(1)).alias("_n"), F.max("partition_offset").alias("_top"))
+    per_group = counts.withColumn("consumer_group", F.explode(F.array(*[F.lit(g) for g in groups])))
     joined = per_group.join(committed, ["consumer_group", "topic_partition"], "left").withColumn(
         "committed_offset", F.coalesce("committed_offset", F.lit(0)).cast("bigint")
     )
     return joined.groupBy("consumer_group", F.col("topic_partition").alias("partition")).agg(
         F.max("committed_offset").alias("committed_offset"),
-        F.max("partition_offset").alias("latest_offset"),
-        F.count_if(F.col("partition_offset") >= F.col("committed_offset")).alias("lag"),
+        F.max("_top").alias("latest_offset"),
+        F.coalesce(F.sum(F.when(F.col("_from") >= F.col("committed_offset"), F.col("_n"))), F.lit(0)).alias("lag"),
     )
 
 

@@ -3,8 +3,8 @@
 Exactly-once output comes from Spark's checkpointed sources and sinks: the file sink records each
 committed micro-batch in its log, and ``foreachBatch`` sinks overwrite one folder per batch id, so
 a batch replayed after a failure rewrites the same folder instead of adding rows twice.
-Per-key state (region counters, open count windows, alerted regions) lives in the state store
-inside the checkpoint.
+Open count windows live in the state store inside the checkpoint; region counters and alerted regions
+are read from what the earlier micro-batches wrote.
 """
 
 from __future__ import annotations
@@ -13,8 +13,9 @@ from collections.abc import Iterator
 from decimal import Decimal
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from meterlake.functions.time import parse_message_time
@@ -22,11 +23,11 @@ from meterlake.session import run_folder
 from meterlake.streaming.sources import (
     batch_folder_writer,
     file_stream,
-    input_rows,
     latest_versions,
     read_sink,
     read_updates,
     run_available,
+    topic_rows,
 )
 
 TOPIC = "stream_messages"
@@ -44,10 +45,13 @@ def parsed_messages(stream: DataFrame) -> DataFrame:
 
 def ingest_messages(spark: SparkSession, source: str, sink: str, checkpoint: str,
                     pattern: str | None = None, max_files: int | None = None) -> dict:
-    """Append parsed messages to the ``sink`` table; a restart resumes after the last committed batch."""
+    """Append parsed messages to the ``sink`` table; a restart resumes after the last committed batch.
+
+    ``produced`` is the number of messages that the topic holds.
+    """
     stream = parsed_messages(file_stream(spark, source, TOPIC, pattern, max_files))
-    query = run_available(stream.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint)
-    return {"produced": input_rows(query)}
+    run_available(stream.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint)
+    return {"produced": topic_rows(spark, source, TOPIC, pattern)}
 
 
 def ingest_report(table: DataFrame, produced: int) -> DataFrame:
@@ -80,40 +84,56 @@ FROM stream_messages
 
 # ---------------------------------------------------------------- per-region sequence
 
-SEQUENCE_OUT = "msg_offset long, region string, seq long, consumption double"
-SEQUENCE_STATE = "count long"
-
-
-def _number_region():
-    # Built by a factory so the function travels to the Python workers by value.
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        seen = state.get[0] if state.exists else 0
-        rows = pd.concat(list(batches), ignore_index=True).sort_values("msg_offset", kind="stable")
-        rows["seq"] = range(seen, seen + len(rows))
-        state.update((seen + len(rows),))
-        yield rows[["msg_offset", "region", "seq", "consumption"]]
-    return step
+# Offsets whose messages of one region are numbered together.
+SEQUENCE_BLOCK = 1 << 16
 
 
-def region_sequence(stream: DataFrame) -> DataFrame:
-    """Number each region's messages 0, 1, ... in offset order, carrying counters across batches.
+def numbered_regions(batch: DataFrame, before: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Number each region's messages on from ``before`` (``region, seen``) in offset order; returns the numbered
+    messages and the new counters.
 
-    The state is one counter per region; within a micro-batch each region's rows are sorted by
-    offset in pandas. A micro-batch is bounded by the source's trigger limits, so a hot region
-    never puts more than one batch of rows into a task.
+    A region's messages are cut into blocks of offsets: counts per block give each block's first number, and
+    only the messages of one block are sorted together, so a hot region spreads over many tasks.
     """
-    keyed = stream.where(F.col("region").isNotNull()).select("msg_offset", "region", "consumption")
-    return keyed.groupBy("region").applyInPandasWithState(
-        _number_region(), SEQUENCE_OUT, SEQUENCE_STATE, "append", GroupStateTimeout.NoTimeout
-    )
+    rows = batch.where(F.col("region").isNotNull()).select("msg_offset", "region", "consumption").withColumn(
+        "_blk", F.floor(F.col("msg_offset") / SEQUENCE_BLOCK))
+    counts = rows.groupBy("region", "_blk").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("region").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.join(before, "region", "left").select(
+        "region", "_blk",
+        (F.coalesce("seen", F.lit(0)) + F.coalesce(F.sum("_n").over(earlier), F.lit(0))).alias("_start"))
+    inside = Window.partitionBy("region", "_blk").orderBy("msg_offset")
+    numbered = rows.join(starts, ["region", "_blk"]).select(
+        "msg_offset", "region", (F.col("_start") + F.row_number().over(inside) - 1).alias("seq"), "consumption")
+    counters = before.unionByName(counts.select("region", F.col("_n").alias("seen"))).groupBy("region").agg(
+        F.sum("seen").alias("seen"))
+    return numbered, counters
+
+
+def region_sequence(stream: DataFrame, path: str, checkpoint: str) -> DataFrame:
+    """Number each region's messages 0, 1, ... in offset order and write them to ``path``, also across restarts.
+
+    Every micro-batch starts from the counters that the one before it stored and writes its rows and counters
+    to folders of its own, so a replayed batch gives the same numbers again.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        before = spark.createDataFrame([], "region string, seen long")
+        if batch_id:
+            before = spark.read.parquet(f"{path}/counters/{batch_id - 1}")
+        numbered, counters = numbered_regions(batch, before)
+        batch_folder_writer(f"{path}/rows")(numbered, batch_id)
+        counters.write.mode("overwrite").parquet(f"{path}/counters/{batch_id}")
+
+    run_available(stream.writeStream.foreachBatch(write), checkpoint)
+    schema = T.StructType().add("msg_offset", "long").add("region", "string").add("seq", "long").add("consumption", "double")
+    return read_updates(stream.sparkSession, f"{path}/rows", schema).drop("batch_id")
 
 
 def stream_region_sequence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-region message numbers from 0, as a stream whose counters survive restarts."""
     base = run_folder(spark, "stream_sequence")
-    out = region_sequence(file_stream(spark, tables_dir, TOPIC))
-    run_available(out.writeStream.format("parquet").option("path", f"{base}/sequence"), f"{base}/_checkpoint")
-    return read_sink(spark, f"{base}/sequence", out.schema)
+    return region_sequence(file_stream(spark, tables_dir, TOPIC), f"{base}/sequence", f"{base}/_checkpoint")
 
 
 STREAM_REGION_SEQUENCE_SQL = """
@@ -305,39 +325,37 @@ GROUP BY 1, 2, region
 
 # ---------------------------------------------------------------- high-load alerts
 
-ALERT_OUT = "region string, first_offset long"
-
-
-def _first_alert():
-    # Built by a factory so the function travels to the Python workers by value.
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches), ignore_index=True)
-        if state.exists or rows.empty:
-            return
-        state.update((True,))
-        yield pd.DataFrame({"region": [key[0]], "first_offset": [int(rows["msg_offset"].min())]})
-    return step
-
-
-def high_load_alerts(stream: DataFrame, threshold: float = 480.0) -> DataFrame:
-    """One alert per region the first time a reading exceeds ``threshold``; the state remembers alerted regions."""
-    hot = stream.where(F.col("region").isNotNull() & (F.nanvl("consumption", F.lit(None).cast("double")) > threshold))
-    first = hot.select("region", "msg_offset").groupBy("region").applyInPandasWithState(
-        _first_alert(), ALERT_OUT, "alerted boolean", "append", GroupStateTimeout.NoTimeout
-    )
-    return first.select(
+def first_high_loads(messages: DataFrame, threshold: float = 480.0) -> DataFrame:
+    """One alert per region with a reading above ``threshold``, at the first such offset."""
+    hot = messages.where(F.col("region").isNotNull() & (F.nanvl("consumption", F.lit(None).cast("double")) > threshold))
+    return hot.groupBy("region").agg(F.min("msg_offset").alias("first_offset")).select(
         "region", F.lit("HIGH_LOAD").alias("alert_type"),
         F.concat(F.lit("Critical consumption detected in "), F.col("region"), F.lit(" region")).alias("alert_msg"),
         "first_offset",
     )
 
 
+def high_load_alerts(stream: DataFrame, path: str, checkpoint: str, threshold: float = 480.0) -> DataFrame:
+    """Write one alert per region to ``path``, the first time a reading exceeds ``threshold``, also across restarts.
+
+    Each micro-batch reduces its messages to one row per region and leaves out regions that an earlier batch
+    has alerted.
+    """
+    schema = first_high_loads(stream, threshold).schema
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        earlier = read_updates(batch.sparkSession, path, schema).where(F.col("batch_id") < batch_id)
+        fresh = first_high_loads(batch, threshold).join(earlier.select("region"), "region", "left_anti")
+        batch_folder_writer(path)(fresh, batch_id)
+
+    run_available(stream.writeStream.foreachBatch(write), checkpoint)
+    return read_updates(stream.sparkSession, path, schema).drop("batch_id")
+
+
 def stream_high_load_alerts(spark: SparkSession, tables_dir: str, threshold: float = 480.0) -> DataFrame:
     """High-load alerts over the reading stream, appended to the alert table once per region."""
     base = run_folder(spark, "stream_alerts")
-    out = high_load_alerts(file_stream(spark, tables_dir, TOPIC), threshold)
-    run_available(out.writeStream.format("parquet").option("path", f"{base}/alerts"), f"{base}/_checkpoint")
-    return read_sink(spark, f"{base}/alerts", out.schema)
+    return high_load_alerts(file_stream(spark, tables_dir, TOPIC), f"{base}/alerts", f"{base}/_checkpoint", threshold)
 
 
 STREAM_HIGH_LOAD_ALERTS_SQL = """

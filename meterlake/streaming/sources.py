@@ -65,9 +65,10 @@ def run_available(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
     return query
 
 
-def input_rows(query: StreamingQuery) -> int:
-    """Rows the query read from its source over all its micro-batches of this run."""
-    return sum(int(p.get("numInputRows", 0)) for p in query.recentProgress)
+def topic_rows(spark: SparkSession, folder: str, table: str, pattern: str | None = None) -> int:
+    """Messages that the files of a topic hold, counted from the files and not from a query's short progress history."""
+    reader = spark.read.schema(TABLES[table]).option("pathGlobFilter", pattern or f"{table}*.parquet")
+    return reader.parquet(folder).count()
 
 
 def batch_folder_writer(path: str):

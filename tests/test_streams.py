@@ -47,9 +47,9 @@ def test_region_sequence_carries_counters_across_batches(spark, small_dir):
     out = tempfile.mkdtemp(prefix="meterlake-out-")
     for i, chunk in enumerate(chunks):
         _drop(spark, folder, chunk, i)
-        stream = messages.region_sequence(file_stream(spark, folder, "stream_messages", max_files=1))
-        run_available(stream.writeStream.format("parquet").option("path", f"{out}/seq"), f"{out}/ckpt")
-    got = spark.read.parquet(f"{out}/seq").toPandas()
+        stream = file_stream(spark, folder, "stream_messages", max_files=1)
+        got = messages.region_sequence(stream, f"{out}/seq", f"{out}/ckpt")
+    got = got.toPandas()
     src = read_table(spark, small_dir, "stream_messages").where("region IS NOT NULL").toPandas()
     src = src.sort_values("msg_offset")
     src["seq"] = src.groupby("region").cumcount()
@@ -61,10 +61,9 @@ def test_region_sequence_carries_counters_across_batches(spark, small_dir):
 def test_ingest_restart_has_no_loss_or_repeats(spark, small_dir):
     folder, chunks = _split_topic(spark, small_dir, 3)
     out = tempfile.mkdtemp(prefix="meterlake-out-")
-    produced = 0
     for i, chunk in enumerate(chunks):
         _drop(spark, folder, chunk, i)
-        produced += messages.ingest_messages(spark, folder, f"{out}/t", f"{out}/ckpt")["produced"]
+        produced = messages.ingest_messages(spark, folder, f"{out}/t", f"{out}/ckpt")["produced"]
     table = spark.read.parquet(f"{out}/t")
     n = read_table(spark, small_dir, "stream_messages").count()
     assert table.count() == n == produced
@@ -78,10 +77,23 @@ def test_high_load_alerts_once_per_region(spark, small_dir):
     out = tempfile.mkdtemp(prefix="meterlake-out-")
     for i, chunk in enumerate(chunks):
         _drop(spark, folder, chunk, i)
-        stream = messages.high_load_alerts(file_stream(spark, folder, "stream_messages"))
-        run_available(stream.writeStream.format("parquet").option("path", f"{out}/a"), f"{out}/ckpt")
-    got = spark.read.parquet(f"{out}/a")
-    assert got.count() == got.select("region").distinct().count()
+        got = messages.high_load_alerts(file_stream(spark, folder, "stream_messages"), f"{out}/a", f"{out}/ckpt")
+    hot = read_table(spark, small_dir, "stream_messages").where("region is not null and consumption > 480 and not isnan(consumption)")
+    first = hot.groupBy("region").agg(F.min("msg_offset")).collect()
+    assert sorted(map(tuple, got.select("region", "first_offset").collect())) == sorted(map(tuple, first))
+
+
+def test_produced_counts_more_batches_than_the_progress_history(spark, small_dir):
+    folder, chunks = _split_topic(spark, small_dir, 5)
+    out = tempfile.mkdtemp(prefix="meterlake-out-")
+    for i, chunk in enumerate(chunks):
+        _drop(spark, folder, chunk, i)
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "2")
+    try:
+        info = messages.ingest_messages(spark, folder, f"{out}/t", f"{out}/ckpt", max_files=1)
+    finally:
+        spark.conf.unset("spark.sql.streaming.numRecentProgressUpdates")
+    assert info["produced"] == sum(map(len, chunks)) == spark.read.parquet(f"{out}/t").count()
 
 
 def test_incremental_read_then_nothing_left(spark, small_dir):
