@@ -14,8 +14,10 @@ from meterlake.functions.cleaning import is_clean, is_complete, is_missing
 from meterlake.functions.levels import is_peak, load_level
 from meterlake.functions.numeric import nan_to_null, safe_ratio
 from meterlake.functions.time import weekday_name
+from meterlake.operators.joins import broadcast_if_small
 from meterlake.operators.quantiles import exact_quantiles
 from meterlake.schemas import MEASURED
+from meterlake.session import cut_lineage
 
 
 def clean_readings(df: DataFrame, keep_zero: bool = False, measure: str = "consumption") -> DataFrame:
@@ -103,12 +105,12 @@ def impute_group_median(df: DataFrame, measure: str, key: str) -> DataFrame:
     """Fill missing ``measure`` with the exact median of its ``key`` group; adds ``filled``.
 
     The medians come from the two-pass exact quantiles of ``meterlake.operators.quantiles`` and
-    form a small table (one row per key value) that is joined back by key; Spark broadcasts it when
-    it is small and shuffles otherwise.
+    form a table with one row per key value that is joined back by key: broadcast when its counted
+    rows are few, so that the readings stay where they are, and shuffled otherwise.
     """
-    medians = exact_quantiles(df.where(F.col(key).isNotNull()), measure, [0.5], [key]).select(
-        key, F.col("quantiles")[0].alias("_group_median"))
-    joined = df.join(medians, on=key, how="left")
+    medians = cut_lineage(exact_quantiles(df.where(F.col(key).isNotNull()), measure, [0.5], [key]).select(
+        key, F.col("quantiles")[0].alias("_group_median")))
+    joined = df.join(broadcast_if_small(medians), on=key, how="left")
     missing = F.col(measure).isNull() | F.isnan(measure)
     fill = missing & F.col("_group_median").isNotNull()
     return joined.select(

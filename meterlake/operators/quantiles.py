@@ -3,7 +3,8 @@
 Spark's ``percentile`` keeps every distinct value of a group in one task; a region holding a third
 of all readings, with unrounded values, would not fit. Here:
 
-1. values are counted per (group, bucket), with ``bucket = floor(value / width)``: a small table;
+1. values are counted per (group, bucket), with ``bucket = floor(value / width)``: a small table,
+   which is stored so that everything that follows from it reads the input no more;
 2. a running count over that table locates, for every needed rank, the bucket that holds it;
 3. only rows of those few buckets are read again, reduced to (value, count) pairs, and a running
    count inside each bucket picks the value at the rank.
@@ -21,6 +22,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions.numeric import nan_to_null
+from meterlake.operators.joins import broadcast_if_small
+from meterlake.session import cut_lineage
+
+#: Bucket width that spreads grid frequencies (49.5 to 50.5 Hz) as well as consumption over many buckets.
+WIDTH = 1 / 32
 
 
 def _on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
@@ -32,7 +38,7 @@ def exact_quantiles(
     value: str,
     probs: list[float],
     keys: list[str] | None = None,
-    width: float = 1.0,
+    width: float = WIDTH,
     name: str = "quantiles",
 ) -> DataFrame:
     """One row per group with values: ``keys`` and ``name`` = array of the quantiles in ``probs`` order.
@@ -44,7 +50,7 @@ def exact_quantiles(
     x = x.withColumn("_b", F.floor(F.col("_v") / F.lit(width)))
 
     # Pass 1: counts per bucket, and the rows before each bucket.
-    buckets = x.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_bn"))
+    buckets = cut_lineage(x.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_bn")))
     in_group = Window.partitionBy(*keys)
     buckets = buckets.withColumns({
         "_before": F.coalesce(F.sum("_bn").over(in_group.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)),
@@ -79,8 +85,8 @@ def exact_quantiles(
         F.col("_hbefore").alias("_before"))
 
     # Pass 2: distinct values of the located buckets only, with their rank ranges. The located table
-    # holds at most two rows per probability and group; AQE broadcasts it from its runtime size.
-    wanted = located.select(*keys, "_b").distinct()
+    # holds at most two rows per probability and group; broadcast, it filters the input without a shuffle.
+    wanted = broadcast_if_small(located.select(*keys, "_b").distinct())
     picked = x.join(wanted, _on(x, wanted, keys) & (x["_b"] == wanted["_b"]), "left_semi")
     values = picked.groupBy(*keys, "_b", "_v").agg(F.count(F.lit(1)).alias("_c"))
     inside = Window.partitionBy(*keys, "_b").orderBy("_v")

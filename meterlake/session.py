@@ -52,6 +52,11 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/meterlake-runs/{job}/{uuid.uuid4().hex}"
 
 
+def table_folder(spark: SparkSession, name: str) -> str:
+    """The lasting folder of table ``name`` under the shared folder, the same for every run."""
+    return f"{shared_dir(spark)}/meterlake-tables/{name}"
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder so that lost executors recompute nothing."""
     shared_dir(df.sparkSession)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from meterlake.plans import quality, reports, rows
@@ -33,14 +35,25 @@ def test_batch_jobs_run_without_python_udfs(spark, small_dir, job):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan and "FlatMapGroupsInPandas" not in plan
 
 
+def _window_keys(plan: str) -> str:
+    """Partition keys of the plan's topmost window, the one over the readings themselves."""
+    return re.search(r"Window \[.*?\], \[([^\]]*)\]", plan).group(1)
+
+
 def test_region_windows_are_not_keyed_by_region_alone(spark, small_dir):
     # A window keyed only by region would give one task per region; the recipes add a second key.
-    for job in (reports.running_total, reports.moving_average):
-        plan = _plan(job(spark, small_dir))
-        assert "hashpartitioning(region#" not in plan.replace(", _hour", "").split("Window")[0] or "_blk" in plan \
-            or "_hour" in plan
+    assert re.fullmatch(r"region#\d+, _hour#\d+", _window_keys(_plan(reports.running_total(spark, small_dir))))
+    assert re.fullmatch(r"region#\d+, _blk#\d+", _window_keys(_plan(reports.moving_average(spark, small_dir))))
 
 
 def test_global_order_checks_are_cut_into_blocks(spark, small_dir):
-    plan = _plan(quality.check_timestamp_order(spark, small_dir))
-    assert "SinglePartition" not in plan.split("HashAggregate")[-1] or "_blk" in plan
+    assert re.fullmatch(r"_blk#\d+L?", _window_keys(_plan(quality.check_timestamp_order(spark, small_dir))))
+
+
+def test_medians_leave_the_readings_where_they_are(spark, small_dir):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(rows.impute_region_median(spark, small_dir))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
