@@ -16,7 +16,7 @@ from meterlake.operators import topk
 from meterlake.operators.anomaly import iqr_anomalies, rolling_spikes, zscore_anomalies
 from meterlake.plans.loads import processed_readings
 from meterlake.plans.quality import COMPARED, complete_readings
-from meterlake.session import run_folder
+from meterlake.session import cut_lineage, run_folder
 from meterlake.sources import files
 from meterlake.sources.tables import readings
 
@@ -26,6 +26,13 @@ def _entries(df: DataFrame, key: str, value: str) -> F.Column:
     return df.select(F.map_from_entries(F.sort_array(F.collect_list(F.struct(F.col(key), F.col(value)))))).scalar()
 
 
+def written_document(doc: DataFrame, path: str) -> DataFrame:
+    """Compute the one-row ``doc`` once, write it to ``path`` as JSON and return that same row."""
+    doc = cut_lineage(doc)
+    files.write_json_document(doc, path)
+    return doc
+
+
 def dashboard_document(processed: DataFrame) -> DataFrame:
     """Headline figures, per-region statistics and the load distribution as one row."""
     per_region = processed.groupBy("region").agg(
@@ -33,10 +40,12 @@ def dashboard_document(processed: DataFrame) -> DataFrame:
         F.round(F.max("consumption"), 2).alias("max"),
         F.round(F.min("consumption"), 2).alias("min"),
     )
+    # A scalar subquery runs once per reference, so the regions are attached once and read from there.
+    regions = per_region.select(F.sort_array(F.collect_list(F.struct("region", "mean", "max", "min")))).scalar()
+    names = ["mean", "max", "min"]
     stats = F.map_from_arrays(
-        F.array(F.lit("mean"), F.lit("max"), F.lit("min")),
-        F.array(_entries(per_region, "region", "mean"), _entries(per_region, "region", "max"),
-                _entries(per_region, "region", "min")),
+        F.array(*map(F.lit, names)),
+        F.array(*[F.map_from_arrays(F.col("_regions.region"), F.col(f"_regions.{n}")) for n in names]),
     )
     levels = R.load_level_counts(processed)
     head = processed.agg(
@@ -45,7 +54,7 @@ def dashboard_document(processed: DataFrame) -> DataFrame:
         F.max("consumption").alias("peak_consumption"),
         F.count_if(F.col("is_anomaly") == 1).alias("anomalies"),
     )
-    return head.select(
+    return head.withColumn("_regions", regions).select(
         "total_records", "avg_consumption", "peak_consumption", "anomalies",
         stats.alias("region_stats"), _entries(levels, "load_level", "count").alias("load_distribution"),
         F.localtimestamp().alias("generated_at"),
@@ -54,10 +63,7 @@ def dashboard_document(processed: DataFrame) -> DataFrame:
 
 def dashboard_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The dashboard summary over the processed readings, also written as a JSON document."""
-    doc = dashboard_document(processed_readings(readings(spark, tables_dir)))
-    path = run_folder(spark, "dashboard")
-    files.write_json_document(doc, path)
-    return doc
+    return written_document(dashboard_document(processed_readings(readings(spark, tables_dir))), run_folder(spark, "dashboard"))
 
 
 def quality_document(df: DataFrame) -> DataFrame:
@@ -91,10 +97,7 @@ def quality_document(df: DataFrame) -> DataFrame:
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The data-quality report, also written as a JSON document."""
-    doc = quality_document(readings(spark, tables_dir))
-    path = run_folder(spark, "quality_report")
-    files.write_json_document(doc, path)
-    return doc
+    return written_document(quality_document(readings(spark, tables_dir)), run_folder(spark, "quality_report"))
 
 
 def _rows(df: DataFrame) -> F.Column:

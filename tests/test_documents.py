@@ -36,6 +36,14 @@ def test_quality_document_counts(spark, small_dir):
     assert doc["anomaly_summary"]["rolling_spike"] == quality.anomaly_rolling_spike(spark, small_dir).count()
 
 
+def test_returned_document_is_the_written_one(spark, small_dir, tmp_path):
+    doc = documents.written_document(documents.dashboard_document(processed_readings(readings(spark, small_dir))), f"{tmp_path}/doc")
+    file = spark.read.schema(doc.schema).json(f"{tmp_path}/doc").first()
+    row = doc.first()
+    assert abs((row["generated_at"] - file["generated_at"]).total_seconds()) < 0.001
+    assert file["region_stats"] == row["region_stats"] and file["total_records"] == row["total_records"]
+
+
 def _rank_ok(values: np.ndarray, q: float, p: float, slack: float) -> bool:
     n = len(values)
     target = math.ceil(p * n)
