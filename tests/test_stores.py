@@ -177,3 +177,17 @@ def test_unreadable_sink_is_not_taken_for_an_empty_one(spark, tmp_path):
     schema = read_sink(spark, str(tmp_path / "missing"), "a long").schema
     with pytest.raises(Exception):
         read_sink(spark, str(tmp_path), schema).collect()
+
+
+def test_alert_jobs_add_to_the_same_table_on_every_run(spark, small_dir, tmp_path):
+    from meterlake.plans import alerts
+
+    table, log = f"{tmp_path}/alerts", f"{tmp_path}/log"
+    added = [alerts.high_load_alerts(spark, small_dir, table=table).count() for _ in range(2)]
+    stored = spark.read.parquet(table)
+    assert added[0] == added[1] > 0
+    assert stored.count() == sum(added) == stored.select("alert_id").distinct().count()
+    found = [alerts.critical_digest(spark, small_dir, log=log).count() for _ in range(2)]
+    assert found[0] == found[1] > 0
+    assert spark.read.parquet(f"{log}/rows").count() == sum(found)
+    assert [r.critical_count for r in spark.read.parquet(f"{log}/counts").collect()] == found
