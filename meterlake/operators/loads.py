@@ -79,7 +79,7 @@ def apply_corrections(readings: DataFrame, corrections: DataFrame, key: str = "r
         ],
         F.col("_corrected").isNotNull().cast("int").alias("corrected"),
     )
-    unmatched = corrections.join(readings.select(key).distinct(), key, "left_anti")
+    unmatched = corrections.join(readings.select(key), key, "left_anti")
     return out, unmatched
 
 
