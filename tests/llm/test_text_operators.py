@@ -68,6 +68,18 @@ def test_super_minhash_estimates_similarity():
     assert len(set((one >> np.uint64(48)).tolist())) == neardup.VALUES
 
 
+@pytest.mark.parametrize("block", [5, 1_000_000])
+def test_components_of_random_links(spark, block):
+    rng = random.Random(block)
+    links = [(rng.randrange(300), rng.randrange(300)) for _ in range(180)]
+    root = {x: x for link in links for x in link}
+    for _ in root:
+        for a, b in links:
+            root[a] = root[b] = min(root[a], root[b])
+    rows = components(spark.createDataFrame(links, "a long, b long"), block_nodes=block).collect()
+    assert len(rows) == len(root) and {r.node: r.root for r in rows} == root
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(10, 40)] + [(100, i) for i in range(101, 140)] + [(7, 7), (None, 3)]
     got = {r.node: r.root for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
