@@ -105,6 +105,16 @@ GRID_UNITS = T.StructType(
     ]
 )
 
+GRID_RATINGS = T.StructType([T.StructField("grid_code", T.StringType()), T.StructField("rated_kwh", T.DoubleType())])
+
+METER_INTERVALS = T.StructType(
+    [
+        T.StructField("meter_id", T.LongType()),
+        T.StructField("read_at", T.TimestampNTZType()),
+        T.StructField("consumption", T.DoubleType()),
+    ]
+)
+
 TABLES: dict[str, T.StructType] = {
     "meter_readings": READINGS,
     "regional_drops": REGIONAL_DROPS,
@@ -115,6 +125,8 @@ TABLES: dict[str, T.StructType] = {
     "reading_loads": READING_LOADS,
     "grid_regions": GRID_REGIONS,
     "grid_units": GRID_UNITS,
+    "grid_ratings": GRID_RATINGS,
+    "meter_intervals": METER_INTERVALS,
 }
 
 # Measured columns of a reading, checked for completeness by the standard cleaning rule.

@@ -11,6 +11,7 @@ MODULES = [
     "meterlake.plans.loads",
     "meterlake.plans.alerts",
     "meterlake.plans.star",
+    "meterlake.plans.meters",
     "meterlake.streaming.messages",
     "meterlake.streaming.keyed",
 ]
