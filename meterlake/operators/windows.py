@@ -21,6 +21,9 @@ from meterlake.functions.time import hour_start
 from meterlake.functions.numeric import exact, nan_to_null
 from meterlake.operators.ordering import lookback_window, with_lookback
 
+#: Parts that the null values of one key are dealt to when ranks are joined.
+NULL_PARTS = 64
+
 
 def running_total(df: DataFrame, key: str = "region", ts: str = "ts", measure: str = "consumption") -> DataFrame:
     """Cumulative exact sum per key in time order; rows with equal timestamps share one total."""
@@ -66,7 +69,9 @@ def consumption_rank(
 ) -> DataFrame:
     """1 + rows of the same key with a strictly greater value; null values rank after all values."""
     x = nan_to_null(measure)
-    base = df.withColumn("_v", x)
+    # Null values of a key would all meet in one task of the join below, so they are dealt out.
+    spread = F.when(x.isNull(), F.pmod(F.xxhash64(*df.columns), F.lit(NULL_PARTS))).otherwise(0)
+    base = df.withColumn("_v", x).withColumn("_part", spread)
     distinct = base.groupBy(key, "_v").agg(F.count(F.lit(1)).alias("_n"))
     valued = distinct.where(F.col("_v").isNotNull()).withColumn("_b", F.floor("_v"))
     buckets = valued.groupBy(key, "_b").agg(F.sum("_n").alias("_bn"))
@@ -86,8 +91,11 @@ def consumption_rank(
     null_rank = buckets.groupBy("_bk").agg(F.max("_nonnull").alias("_nn")).select(
         F.col("_bk").alias("_k"), F.lit(None).cast("double").alias("_v"), (F.col("_nn") + 1).alias("_rank")
     )
-    all_ranks = ranks.unionByName(null_rank)
-    cond = base[key].eqNullSafe(all_ranks["_k"]) & base["_v"].eqNullSafe(all_ranks["_v"])
+    parts = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(NULL_PARTS - 1).cast("bigint")))
+    null_rank = null_rank.withColumn("_part", parts)
+    all_ranks = ranks.withColumn("_part", F.lit(0).cast("bigint")).unionByName(null_rank)
+    cond = (base[key].eqNullSafe(all_ranks["_k"]) & base["_v"].eqNullSafe(all_ranks["_v"])
+            & (base["_part"] == all_ranks["_part"]))
     out = base.join(all_ranks, cond, "left")
     rank = F.coalesce(all_ranks["_rank"], F.lit(1))
     return out.select(*[base[c] for c in df.columns], rank.cast("int").alias(name))
