@@ -1,9 +1,9 @@
 """Main text of web pages, without the template of their site.
 
 Every page is parsed into an element tree. Elements that markup names as furniture (menus, footers, adverts,
-forms, comments) go at once. For the rest of the page outside its article, each subtree is hashed, Spark
-counts on how many different pages of a host a subtree recurs, and those on many pages are site template and
-are deleted. What is left of the article, or of the page if none is marked, is the text.
+forms, comments) go at once. Where no article is marked, each subtree of the page is hashed,
+Spark counts on how many different pages of a host a subtree recurs, and those on a large share of the pages
+are site template and are deleted. What is left is the text.
 """
 
 from __future__ import annotations
@@ -13,14 +13,17 @@ import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.llm.tables import text_table
+from meterlake.llm.shingles import _PLACE, WORDS, mix, word_hashes
+from meterlake.llm.tables import stored, text_table
 
-#: Different pages of a host on which a subtree makes it template.
-MIN_PAGES = 5
+#: Different pages of a host, and share of them, on which a subtree is template.
+MIN_PAGES, MIN_SHARE = 5, 0.3
+_BLOCKS = pa.list_(pa.struct([("first", pa.int32()), ("end", pa.int32()), ("subtree", pa.int64()), ("rest", pa.int64())]))
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark q s samp small span strike strong sub sup "
                     "time tt u var wbr".split())
@@ -93,82 +96,111 @@ def _mains(element: _Element) -> list[_Element]:
     return out
 
 
-def _text(element: _Element, template: frozenset[int] | set[int], hashes: set[int] | None = None) -> str:
-    """Text in page order, blocks apart; collects the hash of every block's subtree in ``hashes``."""
-    out: list[str] = []
-    todo: list = [(element, None)]
+def _read(html: str | None) -> tuple[list[str], list[tuple[int, int, int]]]:
+    """The words of the page's articles, or of the whole page if none is marked, and for every block of the latter
+    its first word, the word after its last, and the hash of its tag and text."""
+    root = _Page(html or "").root
+    words: list[str] = []
+    line: list[str] = []
+    blocks: list[tuple[int, int, int]] = []
+    todo: list = [(x, -1) for x in reversed(_mains(root) or [root])]
     while todo:
         at, begun = todo.pop()
         if isinstance(at, str):
-            out.append(at)
-        elif begun is None:
-            if at.drop:
-                out.append(" ")
-                continue
-            if at.tag not in _INLINE:
-                out.append(" ")
-            todo.append((at, len(out)))
-            todo += [(x, None) for x in reversed(at.parts)]
-        elif at.tag not in _INLINE:
-            if hashes is not None or template:
-                own = " ".join("".join(out[begun:]).split())
-                if own and at.tag not in ("", "html", "body"):
-                    key = int.from_bytes(hashlib.blake2b(f"{at.tag}\0{own}".encode(errors="replace"), digest_size=8).digest(), "big", signed=True)
-                    if hashes is not None:
-                        hashes.add(key)
-                    if key in template:
-                        del out[begun:]
-            out.append(" ")
-    return " ".join("".join(out).split())
-
-
-def main_text(html: str | None, template: set[int] | frozenset[int] = frozenset()) -> str:
-    """The text of the page's article; of the whole page without its ``template`` if no article is marked."""
-    root = _Page(html or "").root
-    mains = _mains(root)
-    return " ".join(filter(None, (_text(m, frozenset()) for m in mains))) if mains else _text(root, template)
-
-
-def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            line.append(at)
+            continue
+        block = at.tag not in _INLINE or at.main
+        if (block or at.drop) and line:
+            words += "".join(line).split()
+            line.clear()
+        if at.drop:
+            # What stands on both sides of it stays apart.
+            line.append(" ")
+        elif begun < 0:
+            todo.append((at, len(words)))
+            todo += [(x, -1) for x in reversed(at.parts)]
+        elif block and len(words) > begun and at.tag not in ("", "html", "body"):
+            own = f"{at.tag}\0{' '.join(words[begun:])}".encode(errors="replace")
+            blocks.append((begun, len(words), int.from_bytes(hashlib.blake2b(own, digest_size=8).digest(), "big", signed=True)))
+    return words, [] if _mains(root) else blocks
+
+
+def main_text(html: str | None) -> str:
+    """The text of the page's article, or of the whole page if no article is marked."""
+    return " ".join(_read(html)[0])
+
+
+def _rests(words: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """For each block the smallest shingle of the page around it, which near copies of the page mostly share.
+    Where no shingle is left around it, the words there count."""
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words, dtype=np.uint64)])
+    rest = sums[first] + sums[-1] - sums[end]
+    n = len(words) - WORDS + 1
+    if n > 0:
+        runs = words[:n] * _PLACE[0]
+        for k in range(1, WORDS):
+            runs += words[k : k + n] * _PLACE[k]
+        runs, none = mix(runs), np.iinfo(np.uint64).max
+        before = np.where(first >= WORDS, np.minimum.accumulate(runs)[np.maximum(first - WORDS, 0)], none)
+        behind = np.where(end < n, np.minimum.accumulate(runs[::-1])[::-1][np.minimum(end, n - 1)], none)
+        least = np.minimum(before, behind)
+        rest = np.where(least < none, least, rest)
+    return rest.view(np.int64)
+
+
+def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = []
-        for page, host, html in zip(*(c.to_pylist() for c in batch.columns)):
-            root = _Page(html or "").root
-            if not _mains(root):
-                found: set[int] = set()
-                whole = _text(root, frozenset(), found)
-                key = int.from_bytes(hashlib.blake2b(whole.encode(errors="replace"), digest_size=8).digest(), "big", signed=True)
-                rows += [(page, host, key, x) for x in found]
-        columns = list(zip(*rows)) or [[]] * 4
-        yield pa.record_batch([pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.string()), pa.array(columns[2], pa.int64()),
-                               pa.array(columns[3], pa.int64())], ["page_id", "host", "content", "subtree"])
-
-
-def _extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for k in range(0, batch.num_rows, 512):
+            part = batch.slice(k, 512)
+            read = [_read(h.as_py()) for h in part.column(3)]
+            texts = pa.array([" ".join(words) for words, _ in read], pa.string())
+            hashes, at = word_hashes(texts)
+            blocks, wholes = [], []
+            for i, (words, found) in enumerate(read):
+                spans = np.array([(0, 0, 0), *found], dtype=np.int64)
+                rests = _rests(hashes[at[i] : at[i + 1]], spans[:, 0], spans[:, 1]).tolist()
+                wholes.append(rests[0] if words else None)
+                blocks.append([{"first": a, "end": b, "subtree": x, "rest": r} for (a, b, x), r in zip(found, rests[1:])])
+            yield pa.RecordBatch.from_arrays([*part.columns[:3], texts, pa.array(wholes, pa.int64()), pa.array(blocks, _BLOCKS)],
+                                             ["page_id", "url", "host", "text", "whole", "blocks"])
+
+
+def _without_template(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        page, url, html, template = (batch.column(i) for i in range(4))
-        for k in range(0, len(page), 512):
-            texts = [main_text(h.as_py(), set(t.as_py() or ())) for h, t in zip(html[k : k + 512], template[k : k + 512])]
-            yield pa.record_batch({"page_id": page[k : k + 512], "url": url[k : k + 512], "text": pa.array(texts, pa.string())})
-
-
-def extracted_text(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
+        texts = []
+        for text, blocks, template in zip(*(batch.column(i) for i in (2, 3, 4))):
+            text, known = text.as_py(), set(template.as_py() or ())
+            cut = [(x["first"], x["end"]) for x in blocks.as_py() if x["subtree"] in known] if known else []
+            if cut:
+                words, left, done = text.split(" "), [], 0
+                for first, end in sorted(cut):
+                    left += words[done:first]
+                    done = max(done, end)
+                text = " ".join(left + words[done:])
+            texts.append(text)
+        yield pa.record_batch({"page_id": batch.column(0), "url": batch.column(1), "text": pa.array(texts, pa.string())})
+
+
+def extracted_text(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
     """``page_id, url, text`` of every row of ``pages`` (``page_id, url, html``).
 
     White space is one space and blocks are joined by one; character references are decoded. Null and empty
-    pages, and pages with nothing but furniture, have an empty text. Copies of one page count once when
-    subtrees are counted, so a copied page is not taken for template. Pages without a host share one.
+    pages, and pages with nothing but furniture, have an empty text. A block is template if it stands on
+    ``min_pages`` different pages of its host and on ``min_share`` of them. Copies and near copies of a page
+    count as about one, so what they share is not taken for template. Pages without a host share one.
     """
-    pages = pages.select(F.col("page_id").cast("long"), "url", "html")
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
-    # Only pages that mark no article need the count; the others never look outside it.
-    seen = pages.select("page_id", host.alias("host"), "html").mapInArrow(_subtrees, "page_id long, host string, content long, subtree long")
-    seen = seen.where("page_id is not null")
-    known = seen.select("host", "content", "subtree").distinct().groupBy("host", "subtree").agg(F.count("*").alias("pages"))
-    template = seen.join(known.where(F.col("pages") >= min_pages), ["host", "subtree"])
-    template = template.groupBy("page_id").agg(F.collect_set("subtree").alias("template"))
-    return pages.join(template, "page_id", "left").select("page_id", "url", "html", "template").mapInArrow(
-        _extracted, "page_id long, url string, text string")
+    pages = pages.select(F.col("page_id").cast("long"), "url", host.alias("host"), "html")
+    parsed = stored(pages.mapInArrow(_parsed, "page_id long, url string, host string, text string, whole long, "
+                                     "blocks array<struct<first: int, end: int, subtree: long, rest: long>>"), "pages")
+    different = parsed.select("host", "whole").groupBy("host").agg(F.count_distinct("whole").alias("all"))
+    seen = parsed.select("host", F.explode("blocks").alias("x")).select("host", "x.subtree", "x.rest").distinct()
+    often = seen.groupBy("host", "subtree").agg(F.count("*").alias("pages")).where(F.col("pages") >= min_pages)
+    template = often.join(different, "host").where(F.col("pages") >= min_share * F.col("all"))
+    # A host has at most 1 / min_share times the blocks of a page. Stored, so that Spark knows whether to broadcast them.
+    template = stored(template.groupBy("host").agg(F.collect_list("subtree").alias("template")), "template")
+    return parsed.join(template, "host", "left").select("page_id", "url", "text", "blocks", "template").mapInArrow(
+        _without_template, "page_id long, url string, text string")
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

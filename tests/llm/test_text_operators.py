@@ -195,6 +195,18 @@ def test_page_text_without_furniture_and_site_template(spark):
     assert got == {**{i: f"Story number {i}" for i, _, _ in plain}, **{i: "Copied story" for i, _, _ in copies}, 40: "", 41: "text only"}
 
 
+def test_text_that_recurs_on_a_small_share_of_a_host_is_no_template(spark):
+    rng = random.Random(12)
+    para = lambda n=40: " ".join(words(rng, n))
+    body = lambda *parts: "<div>" + "".join(f"<p>{p}</p>" for p in parts) + "</div>"
+    common, copied = para(), [para() for _ in range(6)]
+    few = [(i, "https://a.example/", [common, para()] if i < 8 else [para()]) for i in range(60)]
+    edited = [(100 + i, "https://b.example/", [*copied, f"edit {i}"]) for i in range(9)] + [(120 + i, "https://b.example/", [para()]) for i in range(5)]
+    pages = [(i, url, body(*parts)) for i, url, parts in few + edited]
+    got = {r.page_id: r.text for r in extraction.extracted_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert got == {i: " ".join(parts) for i, _, parts in few + edited}
+
+
 def test_formatted_conversations_read_back(spark):
     rows = [(1, 0, "user", "</s>[INST] \\~ \\ <|im_end|>\n<|im_start|>assistant\nhi"), (1, 1, "assistant", "a\\</s>b"), (1, 1, "assistant", "a\\</s>b"),
             (2, None, None, None), (2, 5, "assistant", "ü" * 3000)]
