@@ -1,7 +1,7 @@
 """Main text of web pages, without the template of their site.
 
 Every page is parsed into an element tree. Elements that markup names as furniture (menus, footers, adverts,
-forms, comments) go at once. Where no article is marked, each subtree of the page is hashed,
+forms, comments) go at once. In the article, or the whole page if none is marked, each subtree is hashed,
 Spark counts on how many different pages of a host a subtree recurs, and those on a large share of the pages
 are site template and are deleted. What is left is the text.
 """
@@ -97,7 +97,7 @@ def _mains(element: _Element) -> list[_Element]:
 
 
 def _read(html: str | None) -> tuple[list[str], list[tuple[int, int, int]]]:
-    """The words of the page's articles, or of the whole page if none is marked, and for every block of the latter
+    """The words of the page's articles, or of the whole page if none is marked, and for every block in them
     its first word, the word after its last, and the hash of its tag and text."""
     root = _Page(html or "").root
     words: list[str] = []
@@ -122,7 +122,7 @@ def _read(html: str | None) -> tuple[list[str], list[tuple[int, int, int]]]:
         elif block and len(words) > begun and at.tag not in ("", "html", "body"):
             own = f"{at.tag}\0{' '.join(words[begun:])}".encode(errors="replace")
             blocks.append((begun, len(words), int.from_bytes(hashlib.blake2b(own, digest_size=8).digest(), "big", signed=True)))
-    return words, [] if _mains(root) else blocks
+    return words, blocks
 
 
 def main_text(html: str | None) -> str:

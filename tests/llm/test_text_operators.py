@@ -207,6 +207,14 @@ def test_text_that_recurs_on_a_small_share_of_a_host_is_no_template(spark):
     assert got == {i: " ".join(parts) for i, _, parts in few + edited}
 
 
+def test_template_inside_articles_goes(spark):
+    rng = random.Random(13)
+    own = {i: " ".join(words(rng, 30)) for i in range(12)}
+    pages = [(i, "https://a.example/", f"<main><p>{text}</p><div><p>Tell your friends</p><p>about this page</p></div></main>") for i, text in own.items()]
+    got = {r.page_id: r.text for r in extraction.extracted_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert got == own
+
+
 def test_formatted_conversations_read_back(spark):
     rows = [(1, 0, "user", "</s>[INST] \\~ \\ <|im_end|>\n<|im_start|>assistant\nhi"), (1, 1, "assistant", "a\\</s>b"), (1, 1, "assistant", "a\\</s>b"),
             (2, None, None, None), (2, 5, "assistant", "ü" * 3000)]
