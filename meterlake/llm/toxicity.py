@@ -24,8 +24,8 @@ from meterlake.llm.tables import stored, text_table
 #: Shortest stem, and the end mark that makes a term match whole words only.
 STEM, END = 4, "$"
 LONGEST = 12
-#: Least share of toxic documents among those that hold a term, and of its holders among toxic documents.
-PURE, COMMON = 0.8, 0.01
+#: Least share of toxic documents among those that hold a term.
+PURE = 0.8
 #: Whole words of at least so many letters may be misspelled by one and by two edits; stems may not.
 ONE_EDIT, TWO_EDITS = 5, 9
 WINDOW = 12
@@ -77,6 +77,17 @@ def _without_copies(labelled: DataFrame) -> DataFrame:
     return labelled.mapInArrow(_sketched, "toxic int, text string, least long").dropDuplicates(["least"]).select("toxic", "text")
 
 
+def _merged(typical: DataFrame) -> DataFrame:
+    """One ``term`` for each family of nested stems in ``typical`` (``term, toxic``)."""
+    longer = typical.groupBy(F.expr("left(term, length(term) - 1)").alias("term")).agg(F.max("toxic").alias("longer"))
+    stems = typical.join(longer, "term", "left").where("longer is null or longer < 0.9 * toxic").select("term")
+    size = F.length("term")
+    begun = stems.where(size > STEM).select("term", F.explode(F.sequence(F.lit(STEM), size - 1)).alias("n"))
+    begun = begun.select(F.col("term").alias("longer"), F.expr("left(term, n)").alias("term"))
+    covered = begun.join(stems, "term", "left_semi").select(F.col("longer").alias("term"))
+    return stems.join(covered, "term", "left_anti")
+
+
 def learned_terms(labelled: DataFrame) -> list[str]:
     """Terms typical of the toxic rows of ``labelled`` (``text, toxic``), from all of them.
 
@@ -94,14 +105,8 @@ def learned_terms(labelled: DataFrame) -> list[str]:
     n, share = F.col("toxic") + F.col("clean"), F.col("toxic") / (F.col("toxic") + F.col("clean"))
     # Chernoff's bound on the chance of so many toxic documents among n, against a million terms tried.
     surprise = n * (share * F.log(share / base) + F.when(share < 1, (1 - share) * F.log((1 - share) / (1 - base))).otherwise(0.0))
-    typical = terms.where((F.col("toxic") > max(1, COMMON * toxic)) & (share > max(PURE, base)) & (surprise > math.log(1e6)))
-    held = {r.term: r.toxic for r in typical.toLocalIterator()}
-    extended = {t[:-1] for t, k in held.items() if k >= 0.9 * held.get(t[:-1], math.inf)}
-    kept: set[str] = set()
-    for term in sorted(held.keys() - extended, key=len):
-        if not any(term[:k] in kept for k in range(STEM, len(term))):
-            kept.add(term)
-    return sorted(kept)
+    typical = terms.where((F.col("toxic") > 1) & (share > max(PURE, base)) & (surprise > math.log(1e6)))
+    return sorted(r.term for r in _merged(stored(typical.select("term", "toxic"), "terms")).toLocalIterator())
 
 
 class Lexicon:

@@ -182,6 +182,13 @@ def test_toxicity_generalises_to_held_out_rows(spark):
     assert all((score >= 0.7) == (i % 2 == 1) for i, score in got.items()), got
 
 
+def test_rare_terms_of_toxic_rows_are_learned(spark):
+    rng = random.Random(21)
+    rows = [(int(i < 3000), " ".join([*words(rng, 12), "blighter" if i < 20 else "rascal" if i < 3000 else "friend"])) for i in range(9000)]
+    terms = toxicity.learned_terms(spark.createDataFrame(rows, "toxic int, text string"))
+    assert any("blighter$".startswith(t) for t in terms) and any("rascal$".startswith(t) for t in terms), terms
+
+
 def test_page_text_without_furniture_and_site_template(spark):
     page = ("<html><head><title>T</title><script>var a='</p>';</script></head><body><nav><a href=/>Home</a></nav><div class='ad-box'>Buy</div>"
             "<article><header><h1>Head&amp;line</h1></header><p>One <b>bo</b>ld\n  word<br>next<p>Caf&eacute;<div class=comments>Nice!</div></article>"
