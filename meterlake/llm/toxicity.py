@@ -26,7 +26,8 @@ STEM, END = 4, "$"
 LONGEST = 12
 #: Least share of toxic documents among those that hold a term.
 PURE = 0.8
-#: Whole words of at least so many letters may be misspelled by one and by two edits; stems may not.
+#: Whole words of at least so many letters may be misspelled by one and by two edits; stems may not, unless they
+#: are words cut at ``LONGEST``.
 ONE_EDIT, TWO_EDITS = 5, 9
 WINDOW = 12
 QUOTED, MISSPELLED, NEARBY = 0.2, 0.7, 0.25
@@ -78,14 +79,16 @@ def _without_copies(labelled: DataFrame) -> DataFrame:
 
 
 def _merged(typical: DataFrame) -> DataFrame:
-    """One ``term`` for each family of nested stems in ``typical`` (``term, toxic``)."""
+    """One ``term`` for each family of nested stems in ``typical`` (``term, toxic``), and beside it the family's
+    words, as only those may be misspelled."""
     longer = typical.groupBy(F.expr("left(term, length(term) - 1)").alias("term")).agg(F.max("toxic").alias("longer"))
     stems = typical.join(longer, "term", "left").where("longer is null or longer < 0.9 * toxic").select("term")
     size = F.length("term")
     begun = stems.where(size > STEM).select("term", F.explode(F.sequence(F.lit(STEM), size - 1)).alias("n"))
     begun = begun.select(F.col("term").alias("longer"), F.expr("left(term, n)").alias("term"))
     covered = begun.join(stems, "term", "left_semi").select(F.col("longer").alias("term"))
-    return stems.join(covered, "term", "left_anti")
+    words = typical.where(F.col("term").endswith(END) | (size >= LONGEST)).select("term")
+    return stems.join(covered, "term", "left_anti").union(words).distinct()
 
 
 def learned_terms(labelled: DataFrame) -> list[str]:
@@ -119,22 +122,24 @@ class Lexicon:
 
     def __init__(self, terms: list[str]) -> None:
         self.next: list[dict[str, int]] = [{}]
-        self.term: list[str | None] = [None]
-        self.edits: list[int] = [0]
+        #: By node: most edits on the way to any term, and for the stem and the word that end there (-1: none does).
+        self.edits, self.stem, self.word = [0], [-1], [-1]
         for term in terms:
             letters = term.removesuffix(END)
             whole = term.endswith(END)
-            allowed = 2 if whole and len(letters) >= TWO_EDITS else 1 if whole and len(letters) >= ONE_EDIT else 0
+            word = whole or len(letters) >= LONGEST
+            allowed = 2 if word and len(letters) >= TWO_EDITS else 1 if word and len(letters) >= ONE_EDIT else 0
             node = 0
             for letter in letters:
                 if letter not in self.next[node]:
                     self.next[node][letter] = len(self.next)
                     self.next.append({})
-                    self.term.append(None)
                     self.edits.append(0)
+                    self.stem.append(-1)
+                    self.word.append(-1)
                 node = self.next[node][letter]
                 self.edits[node] = max(self.edits[node], allowed)
-            self.term[node] = term if self.term[node] is None or term[-1] != END else self.term[node]
+            (self.word if whole else self.stem)[node] = allowed
         self.steps: dict[tuple, dict[str, tuple]] = {}
         self.start = self._closed({0: 0})
 
@@ -162,7 +167,7 @@ class Lexicon:
 
     def match(self, word: str) -> float:
         """1 for a term, less for a misspelled one, 0 for other words."""
-        state, stem = self.start, 9
+        state, least = self.start, 9
         for letter in word:
             steps = self.steps.setdefault(state, {})
             if letter not in steps:
@@ -171,11 +176,11 @@ class Lexicon:
             if not state:
                 break
             for node, edits in state:
-                if self.term[node] and self.term[node][-1] != END:
-                    stem = min(stem, edits)
+                if edits <= self.stem[node]:
+                    least = min(least, edits)
         else:
-            stem = min([stem, *(edits for node, edits in state if self.term[node])])
-        return 0.0 if stem == 9 else MISSPELLED**stem
+            least = min([least, *(edits for node, edits in state if edits <= self.word[node])])
+        return 0.0 if least == 9 else MISSPELLED**least
 
 
 class _Weights(dict):

@@ -189,6 +189,17 @@ def test_rare_terms_of_toxic_rows_are_learned(spark):
     assert any("blighter$".startswith(t) for t in terms) and any("rascal$".startswith(t) for t in terms), terms
 
 
+def test_words_of_a_learned_stem_may_be_misspelled(spark):
+    rng = random.Random(22)
+    forms = ["rascal", "rascals", "scoundrelishness", "scoundrelishly"]
+    rows = [(int(i < 200), " ".join([*words(rng, 12), forms[i % 4] if i < 200 else "friend"])) for i in range(600)]
+    lexicon = toxicity.Lexicon(toxicity.learned_terms(spark.createDataFrame(rows, "toxic int, text string")))
+    assert all(lexicon.match(w) == 1 for w in [*forms, "rascally"])
+    # Misspelled on purpose.
+    assert all(0 < lexicon.match(w) < 1 for w in ["rasxal", "rascaks", "scuondrelishness"])
+    assert not any(map(lexicon.match, ["rasped", "raspberry", "scone", "friend"]))
+
+
 def test_page_text_without_furniture_and_site_template(spark):
     page = ("<html><head><title>T</title><script>var a='</p>';</script></head><body><nav><a href=/>Home</a></nav><div class='ad-box'>Buy</div>"
             "<article><header><h1>Head&amp;line</h1></header><p>One <b>bo</b>ld\n  word<br>next<p>Caf&eacute;<div class=comments>Nice!</div></article>"
