@@ -22,16 +22,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.llm.components import components
-from meterlake.llm.shingles import _PLACE, _STEP, mix, shingle_sets, slices
+from meterlake.llm.links import Room, similarity_links
+from meterlake.llm.shingles import _PLACE, _STEP, WORDS, mix, shingle_sets, slices
 from meterlake.llm.tables import stored, text_table
 from meterlake.session import cut_lineage
 
 VALUES, ROWS = 128, 4
 BANDS = VALUES // ROWS
-#: Members of a band, or of a centre's group, that one block holds.
-BLOCK = 512
-#: How far a signature's estimate may fall short of the threshold: over three standard deviations.
-MARGIN = 0.13
+#: How far a signature's estimate may fall short of the threshold. A pair at similarity 0.75 falls short of 0.58 with
+#: probability 1e-5.
+MARGIN = 0.17
 _SHIFT = np.uint64(48)
 _STEPS = np.arange(1, VALUES + 1, dtype=np.uint64) * _STEP
 
@@ -95,129 +95,9 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "marks": pa.array([m.tobytes() for m in marks], pa.binary())})
 
 
-def similar(one: np.ndarray, two: np.ndarray, percent: int) -> bool:
-    """Whether two sorted shingle sets have a Jaccard similarity of ``percent`` or more."""
-    if not len(one) or not len(two) or 100 * min(len(one), len(two)) < percent * max(len(one), len(two)):
-        return False
-    both = int((one[np.minimum(np.searchsorted(one, two), len(one) - 1)] == two).sum())
-    return 100 * both >= percent * (len(one) + len(two) - both)
-
-
-def _confirm(percent: int):
-    """Compare each centre's set with the sets of the members that follow it."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        centre = None
-        for batch in batches:
-            a, b = (batch.column(i).to_pylist() for i in (0, 1))
-            links = []
-            for start, end in slices(batch.column(2)):
-                for i, own in enumerate(shingle_sets(batch.column(2)[start:end]), start):
-                    if b[i] is None:
-                        centre = own
-                    elif similar(centre, own, percent):
-                        links.append((a[i], b[i]))
-            yield pa.record_batch({"a": pa.array([x for x, _ in links], pa.int64()),
-                                   "b": pa.array([x for _, x in links], pa.int64())})
-
-    return run
-
-
-def confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a, b`` whose texts (``id, text``) have similar enough full shingle sets.
-
-    A centre ``a`` with many partners is dealt out with blocks of them.
-    """
-    blocks = pairs.groupBy("a").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    dealt = cut_lineage(pairs.join(blocks, "a").select("a", "b", F.expr("pmod(xxhash64(b), blocks)").alias("block")))
-    members = dealt.join(texts.withColumnRenamed("id", "b"), "b").select("a", "b", "text", "block")
-    centres = dealt.select("a", "block").distinct().join(texts.withColumnRenamed("id", "a"), "a")
-    rows = centres.select("a", F.lit(None).cast("long").alias("b"), "text", "block").unionByName(members)
-    rows = rows.repartition("a", "block").sortWithinPartitions("a", "block", F.col("b").asc_nulls_first())
-    return rows.mapInArrow(_confirm(percent), "a long, b long")
-
-
-def _met(rows: DataFrame, groups: DataFrame, columns: list[str]) -> DataFrame:
-    """``rows`` (``key, id, root`` and more) of the groups in ``groups`` (``key, n``), dealt out in blocks that
-    meet pairwise, so that no task holds more than two blocks of a large group."""
-    met = rows.join(groups.select("key", F.ceil(F.col("n") / BLOCK).alias("blocks")), "key")
-    met = met.withColumn("own", F.expr("pmod(xxhash64(id), blocks)"))
-    met = met.withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
-    met = met.select("key", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "id", "root", *columns)
-    return met.repartition("key", "x", "y").sortWithinPartitions("key", "x", "y")
-
-
-def _joined(least: int, percent: int | None):
-    """Within each block, links that join members of different roots: candidates whose signatures agree in
-    ``least`` values or more, or with ``percent`` those of them whose texts are as similar as that.
-
-    A pair that earlier links have already joined is not looked at, so a block gives fewer links than members.
-    """
-
-    def links(ids: np.ndarray, roots: np.ndarray, marks: np.ndarray, sets: list[np.ndarray] | None) -> Iterator[tuple[int, int]]:
-        roots = roots.copy()
-        for i in range(len(ids) - 1):
-            near = np.flatnonzero(roots[i + 1 :] != roots[i]) + i + 1
-            same = (marks[near] == marks[i]).sum(axis=1)
-            for j in near[same >= least][np.argsort(-same[same >= least], kind="stable")].tolist():
-                if roots[j] != roots[i] and (sets is None or similar(sets[i], sets[j], percent)):
-                    roots[roots == roots[j]] = roots[i]
-                    yield ids[i], ids[j]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
-        last = None
-
-        def closed() -> Iterator[pa.RecordBatch]:
-            if not held:
-                return
-            table = pa.Table.from_batches(held).combine_chunks()
-            marks = np.frombuffer(b"".join(table["marks"].to_pylist()), dtype=np.uint8).reshape(table.num_rows, -1)
-            sets = None
-            if percent is not None:
-                texts = table["text"].combine_chunks()
-                sets = [own for a, b in slices(texts) for own in shingle_sets(texts[a:b])]
-            found = list(links(table["id"].to_numpy(), table["root"].to_numpy(), marks, sets))
-            if found:
-                yield pa.record_batch({"a": pa.array([x for x, _ in found], pa.int64()), "b": pa.array([x for _, x in found], pa.int64())})
-
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            groups = np.stack([batch.column(i).to_numpy(zero_copy_only=False) for i in range(3)], axis=1)
-            cuts = [0, *(np.flatnonzero((groups[1:] != groups[:-1]).any(axis=1)) + 1).tolist(), len(groups)]
-            for a, b in zip(cuts, cuts[1:]):
-                if last is not None and (groups[a] != last).any():
-                    yield from closed()
-                    held = []
-                last = groups[a]
-                held.append(batch.slice(a, b - a))
-        yield from closed()
-
-    return run
-
-
-def _rest(members: DataFrame, roots: DataFrame, marks: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """Links between the components in ``roots``. ``members`` are the bands' ``key, id``.
-
-    Candidates of different components make families; every pair of a family is then decided on full sets
-    inside blocks that hold the texts, without a row per pair.
-    """
+def _room(percent: int) -> Room:
     least = int((percent / 100 - MARGIN) * VALUES)
-    root = F.coalesce("root", "id").alias("root")
-
-    def mixed(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("key").agg(F.count("*").alias("n"), F.min("root").alias("lo"), F.max("root").alias("hi")).where("lo <> hi")
-
-    rows = members.join(roots.withColumnRenamed("node", "id"), "id", "left").select("key", "id", root)
-    open_ = rows.join(mixed(rows).select("key"), "key", "left_semi")
-    near = _met(open_.join(marks, "id"), mixed(rows), ["marks"]).mapInArrow(_joined(least, None), "a long, b long")
-    # The members of one component belong together in a family, as their candidates were left out above.
-    family = components(near.unionByName(roots.select(F.col("node").alias("a"), F.col("root").alias("b"))))
-    rows = family.select(F.col("root").alias("key"), F.col("node").alias("id")).join(
-        roots.withColumnRenamed("node", "id"), "id", "left").select("key", "id", root)
-    whole = _met(rows.join(marks, "id").join(texts, "id"), mixed(rows), ["marks", "text"])
-    return whole.mapInArrow(_joined(least, percent), "a long, b long")
+    return lambda own, others: (others == own).sum(axis=1) - least
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 75) -> DataFrame:
@@ -239,13 +119,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     shared = keys.groupBy("key").agg(F.count("*").alias("n"), F.min("id").alias("least")).where("n > 1")
     members = stored(keys.join(shared.select("key", "least"), "key").select("key", "id", "least"), "bands")
 
-    involved = members.select("id").distinct()
-    known = stored(texts.join(involved, "id", "left_semi"), "candidates")
-    partners = members.where("id <> least").groupBy("id", "least").agg(F.count("*").alias("n"))
-    closest = partners.groupBy(F.col("id").alias("b")).agg(F.max_by("least", F.struct("n", -F.col("least"))).alias("a"))
-    links = cut_lineage(confirmed(closest, known, percent))
-    rest = _rest(members.select("key", "id"), components(links), first.select("id", "marks"), known, percent)
-    links = links.unionByName(rest)
+    links = similarity_links(members, first, texts, percent, WORDS, _room(percent))
     copies = full.join(classes.where("copies > 1"), one_set).where("id <> first").select(F.col("first").alias("a"), F.col("id").alias("b"))
     roots = components(links.unionByName(copies))
     out = signed.select("id", "n_shingles").join(roots.withColumnRenamed("node", "id"), "id", "left")

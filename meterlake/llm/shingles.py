@@ -70,19 +70,19 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return mix(sums), np.searchsorted(starts, offsets)
 
 
-def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
-    """The sorted distinct shingle hashes of each text."""
+def shingle_sets(texts: pa.Array, size: int = WORDS) -> list[np.ndarray]:
+    """The sorted distinct hashes of each text's shingles of ``size`` words, at most ``WORDS``."""
     words, first = word_hashes(texts)
-    if len(words) >= WORDS:
-        n = len(words) - WORDS + 1
+    if len(words) >= size:
+        n = len(words) - size + 1
         runs = words[:n] * _PLACE[0]
-        for k in range(1, WORDS):
+        for k in range(1, size):
             runs += words[k : k + n] * _PLACE[k]
         runs = mix(runs)
     out = []
     for a, b in zip(first[:-1].tolist(), first[1:].tolist()):
-        if b - a >= WORDS:
-            found = np.sort(runs[a : b - WORDS + 1])
+        if b - a >= size:
+            found = np.sort(runs[a : b - size + 1])
             fresh = np.empty(len(found), dtype=bool)
             fresh[0] = True
             np.not_equal(found[1:], found[:-1], out=fresh[1:])
