@@ -102,13 +102,14 @@ def canonical_turns(records: DataFrame) -> DataFrame:
 
 
 def escaped(text):
-    """Break up control strings after their first character with ``\\~``; a backslash becomes two."""
+    """Break up control strings after their first character with ``\\~``; a backslash becomes two. A line end in a
+    role becomes ``\\n``."""
     tails = "|".join(f"(?<={re.escape(c[0])})(?={re.escape(c[1:])})" for c in CONTROL)
     return F.regexp_replace(F.replace(text, F.lit("\\"), F.lit("\\\\")), tails, r"\\~")
 
 
 def unescaped(text: str) -> str:
-    return re.sub(r"\\([\\~])", lambda m: "\\" if m[1] == "\\" else "", text)
+    return re.sub(r"\\([\\~n])", lambda m: {"\\": "\\", "n": "\n", "~": ""}[m[1]], text)
 
 
 def formatted(turns: DataFrame) -> DataFrame:
@@ -118,7 +119,7 @@ def formatted(turns: DataFrame) -> DataFrame:
     loss covers ``loss_length`` characters from ``loss_start`` (from 0) on, none for other roles than the
     assistant's. Segments keep long conversations splittable.
     """
-    head = F.concat(F.lit(OPEN), escaped(F.regexp_replace("role", r"\s+", " ")), F.lit("\n"))
+    head = F.concat(F.lit(OPEN), F.replace(escaped(F.col("role")), F.lit("\n"), F.lit("\\n")), F.lit("\n"))
     said = escaped(F.col("text"))
     loss = F.col("role") == "assistant"
     return turns.select("conv_id", "turn", F.concat(head, said, F.lit(CLOSE + "\n")).alias("segment"),

@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -70,7 +71,7 @@ def _tree_corrections(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         return (p - q) ** 2 // q
 
     def corrected(rows: pa.ListArray, times: np.ndarray) -> dict[tuple[int, int], int]:
-        sizes = pa.compute.list_value_length(rows).to_numpy()
+        sizes = pc.list_value_length(rows).to_numpy()
         flat, width = rows.flatten(), int(sizes.max())
         inside = np.arange(width) < sizes[:, None]
         place, p, zero = (np.full(inside.shape, -1, dtype=np.int64) for _ in range(3))
@@ -98,7 +99,7 @@ def _tree_corrections(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         langs = batch.column(0).to_pylist()
         cuts = [0, *(i for i in range(1, len(langs)) if langs[i] != langs[i - 1]), len(langs)]
         for a, b in zip(cuts, cuts[1:]):
-            widest = pa.compute.max(pa.compute.list_value_length(batch.column(1)[a:b])).as_py() if b > a else 0
+            widest = pc.max(pc.list_value_length(batch.column(1)[a:b])).as_py() if b > a else 0
             step = max(1, CELLS // max(1, widest or 0))
             for k in range(a, b, step):
                 part = batch.slice(k, min(b - k, step))

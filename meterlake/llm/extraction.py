@@ -31,8 +31,9 @@ _FURNITURE = frozenset("script style template noscript head title nav footer asi
                        "svg canvas menu dialog".split())
 _MAIN = frozenset(["article", "main"])
 _NAMED = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert(?:s|isement|ising)?|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|header|masthead|menu|nav(?:bar|igation)?|"
+    r"(?<!\bhas)(?<!\bhave)(?<!\bwith)(?<!\bno)(?<!\bwithout)(?<!_has)(?<!_with)(?<!_no)(?:^|[\s_-])(?:ads?|advert(?:s|isement|ising)?|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|header|masthead|menu|nav(?:bar|igation)?|"
     r"newsletter|notices?|popup|promo|related|respond|share|sidebar|social|sponsor(?:ed)?|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+_REPLIES = re.compile(r"comment|disqus|respond", re.I)
 _ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert menu menubar".split())
 #: Elements that an opening tag closes where their end tag is left out.
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
@@ -40,10 +41,10 @@ _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "t
 
 
 class _Element:
-    __slots__ = ("tag", "drop", "main", "parts")
+    __slots__ = ("tag", "drop", "named", "main", "parts")
 
-    def __init__(self, tag: str, drop: bool, main: bool) -> None:
-        self.tag, self.drop, self.main, self.parts = tag, drop, main, []
+    def __init__(self, tag: str, drop: bool, main: bool, named: bool = False) -> None:
+        self.tag, self.drop, self.named, self.main, self.parts = tag, drop, named, main, []
 
 
 class _Page(HTMLParser):
@@ -64,9 +65,10 @@ class _Page(HTMLParser):
         told = dict(attrs)
         inside = any(e.main for e in self.open)
         drop = tag in _FURNITURE or (tag == "header" and not inside) or "hidden" in told or told.get("role") in _ROLES
-        drop = drop or (tag not in _MAIN and tag not in ("html", "body") and
-                        any(_NAMED.search(told.get(k) or "") for k in ("class", "id")))
-        element = _Element(tag, drop, tag in _MAIN or told.get("role") == "main")
+        names = [told.get(k) or "" for k in ("class", "id")]
+        named = not drop and tag not in _MAIN and tag not in ("html", "body") and any(map(_NAMED.search, names))
+        # Readers' comments are often articles too, so an article inside them tells nothing.
+        element = _Element(tag, drop or named, tag in _MAIN or told.get("role") == "main", named and not any(map(_REPLIES.search, names)))
         self.open[-1].parts.append(element)
         if tag not in _VOID:
             self.open.append(element)
@@ -85,15 +87,19 @@ class _Page(HTMLParser):
 
 
 def _mains(element: _Element) -> list[_Element]:
-    """The outermost article or main elements."""
-    out, todo = [], [element]
-    while todo:
-        at = todo.pop()
-        if at.main and not at.drop:
-            out.append(at)
-        elif not at.drop:
-            todo += [x for x in reversed(at.parts) if isinstance(x, _Element)]
-    return out
+    """The outermost article or main elements. If all of them lie inside elements that only their name marks as
+    furniture, those are wrappers of the page, and the articles in them count."""
+    for inside in (False, True):
+        out, todo = [], [element]
+        while todo:
+            at = todo.pop()
+            if at.main and not at.drop:
+                out.append(at)
+            elif not at.drop or (inside and at.named):
+                todo += [x for x in reversed(at.parts) if isinstance(x, _Element)]
+        if out:
+            return out
+    return []
 
 
 def _read(html: str | None) -> tuple[list[str], list[tuple[int, int, int]]]:

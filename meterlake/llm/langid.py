@@ -27,7 +27,7 @@ TYPICAL = 0.2
 SLOTS = 1 << 19
 HASHES = 3
 #: Words whose popcounts (or counts, when learning) a task holds at once.
-HELD_WORDS = 400_000
+HELD_WORDS = 200_000
 #: Share of n-grams that the best language must contain for a document to count as written in it.
 MIN_SCORE = 0.35
 _LETTERS = re.compile(r"[^\W\d_]+")
@@ -37,7 +37,10 @@ _FIELD = 32
 def ngrams(word: str) -> list[str]:
     """Character n-grams of a word's letter runs, lower-cased and with marked ends."""
     out = []
-    for run in _LETTERS.findall(word.lower()):
+    runs = _LETTERS.findall(word.lower())
+    if not all(map(str.isalpha, runs)):  # numerals such as ½ are no letters
+        runs = "".join(c if c.isalpha() else " " for run in runs for c in f"{run} ").split()
+    for run in runs:
         run = f"<{run}>"
         for n in SIZES:
             out += [run[i : i + n] for i in range(max(1, len(run) - n + 1))]

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from meterlake.llm.components import components
 from meterlake.llm.shingles import shingle_sets, slices
 from meterlake.llm.tables import stored
+from meterlake.operators.joins import broadcast_if_small
 from meterlake.session import cut_lineage
 
 #: Members, and characters of their texts, that one block holds.
@@ -77,10 +78,13 @@ def _met(rows: DataFrame, load: DataFrame) -> DataFrame:
 
     Blocks with a negative ``y`` hold members of the key's largest root (``large``) and others.
     """
-    groups = rows.groupBy("key", "root").agg(F.sum("weight").alias("w")).groupBy("key").agg(
-        F.count("*").alias("roots"), F.max_by("root", F.struct("w", "root")).alias("top"),
+    groups = rows.groupBy("key", "root").agg(
+        F.sum("weight").alias("w"), F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("own")).groupBy("key").agg(
+        F.count("*").alias("roots"), F.sum("n").alias("n"), F.bit_xor("own").alias("same"), F.max_by("root", F.struct("w", "root")).alias("top"),
         F.ceil(F.max("w")).alias("larges"), F.greatest(F.ceil(F.sum("w") - F.max("w")), F.lit(1)).alias("others"))
-    met = rows.drop("weight").join(groups.where("roots > 1").drop("roots"), "key").withColumn("large", F.col("root") == F.col("top"))
+    # Keys often have the same members; those meet once.
+    groups = groups.where("roots > 1").dropDuplicates(["n", "same"]).drop("roots", "n", "same")
+    met = rows.drop("weight").join(groups, "key").withColumn("large", F.col("root") == F.col("top"))
     met = met.withColumn("own", F.expr("pmod(xxhash64(id), if(large, larges, others))"))
     met = met.withColumn("at", F.explode(F.expr(
         """if(large, transform(sequence(0L, others - 1), o -> struct(o as x, -1 - own as y)),
@@ -151,7 +155,8 @@ def similarity_links(members: DataFrame, marks: DataFrame, docs: DataFrame, perc
     ``members`` are the candidates' keys: ``key, id`` and ``least``, the smallest id of the key. ``marks`` has
     each id's ``marks`` for ``room``, and ``docs`` its ``text``; similarity is that of sets of ``words``-word shingles.
     """
-    involved = members.select("id").distinct()
+    # Ids alone; while they are few, the texts of all documents need not be shuffled to find those of candidates.
+    involved = broadcast_if_small(stored(members.select("id").distinct(), "candidate-ids"))
     texts = stored(docs.select("id", "text").join(involved, "id", "left_semi").withColumn("chars", F.length("text")), "candidates")
     marks = stored(marks.select("id", "marks").join(involved, "id", "left_semi"), "marks")
     partners = members.where("id <> least").groupBy("id", "least").agg(F.count("*").alias("n"))

@@ -11,7 +11,6 @@ A task packs its documents in blocks and holds no more than one of them, so noth
 
 from __future__ import annotations
 
-import functools
 import os
 import struct
 from collections import defaultdict, deque
@@ -30,9 +29,9 @@ from meterlake.llm.tables import text_table
 CONTEXTS = (2048, 1024, 512, 256)
 STEP_TOKENS = 16 * CONTEXTS[0]
 END_ID = 1
-#: Tokens that a task packs at once, and words whose ids a Python worker remembers.
+#: Tokens that a task packs at once, words whose ids it remembers, and the longest of them.
 BLOCK_TOKENS = 2_000_000
-CACHED_WORDS = 700_000
+CACHED_WORDS, CACHED_LETTERS = 250_000, 64
 SCHEMA = ("doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
           "context int, step_id long, ids binary")
 
@@ -73,11 +72,11 @@ class _WordIds(dict):
                 ids = _packed_ids([t.id for t in self.model.tokenize(word.translate(self.letters))])
             else:
                 ids = _packed_ids(self.tokenizer.encode(word, add_special_tokens=False).ids)
-        self[word] = ids
+        if len(word) <= CACHED_LETTERS:
+            self[word] = ids
         return ids
 
 
-@functools.lru_cache(maxsize=2)
 def encoder(tokenizer_json: str, by_word: bool) -> Callable[[str], bytes]:
     """A function from a text to its ids. ``by_word`` is for byte-level BPE that lower-cases, drops white space
     and splits letters from other characters: the ids of a text are then those of its words."""

@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -69,7 +70,7 @@ class Queries:
 
     def postings(self, batch: pa.RecordBatch) -> dict[int, tuple[np.ndarray, np.ndarray]]:
         """By term, the rows of ``batch`` that hold it and what it adds to their scores."""
-        sizes = pa.compute.list_value_length(batch.column(2)).to_numpy()
+        sizes = pc.list_value_length(batch.column(2)).to_numpy()
         row = np.repeat(np.arange(batch.num_rows), sizes)
         own, times = (batch.column(c).flatten().to_numpy().astype(np.int64) for c in (2, 3))
         length = 100 - LENGTH + LENGTH * batch.column(1).to_numpy() * self.docs // max(1, self.words)

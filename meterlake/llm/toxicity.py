@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from meterlake.llm.shingles import shingle_sets, slices
 from meterlake.llm.tables import stored, text_table
+from meterlake.operators.joins import broadcast_if_small
 
 #: Shortest stem, and the end mark that makes a term match whole words only.
 STEM, END = 4, "$"
@@ -32,6 +33,11 @@ ONE_EDIT, TWO_EDITS = 5, 9
 WINDOW = 12
 QUOTED, MISSPELLED, NEARBY = 0.2, 0.7, 0.25
 HELD_WORDS = 400_000
+#: Labelled documents that are learned from, about; more are thinned out evenly by their id. What is learned from so
+#: many also bounds the lexicon that every task holds.
+LABELLED = 200_000
+#: Weight of a document without copies.
+WHOLE = 1_000_000
 _OPEN, _CLOSE, _EITHER = "“«„‘", "”»", '"'
 _TRIM = "".join(map(chr, range(33, 48))) + ":;<=>?@[\\]^_`{|}~" + _OPEN + _CLOSE + "’…¿¡"
 
@@ -49,6 +55,7 @@ def _stems(text: str) -> set[str]:
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Weights of the toxic and of the clean documents by term, added up within the task."""
     counts = Counter(), Counter()
 
     def flushed() -> Iterator[pa.RecordBatch]:
@@ -57,8 +64,8 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                "toxic": pa.array([counts[1][t] for t in terms], pa.int64())})
 
     for batch in batches:
-        for toxic, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            counts[toxic].update(_stems(text.as_py()))
+        for toxic, text, weight in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
+            counts[toxic].update(dict.fromkeys(_stems(text.as_py()), weight))
             if len(counts[0]) + len(counts[1]) > 2 * HELD_WORDS:
                 yield from flushed()
                 counts = Counter(), Counter()
@@ -72,10 +79,12 @@ def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(least, pa.int64())], [*batch.schema.names, "least"])
 
 
-def _without_copies(labelled: DataFrame) -> DataFrame:
-    """One row per smallest shingle hash, which near copies mostly share: a text that was copied many times
-    must not make its words look typical."""
-    return labelled.mapInArrow(_sketched, "toxic int, text string, least long").dropDuplicates(["least"]).select("toxic", "text")
+def _weighted(labelled: DataFrame) -> DataFrame:
+    """``labelled`` with ``weight``, in parts of ``WHOLE``. Rows of one label that share their smallest shingle hash, as near
+    copies mostly do, weigh as much as one: a text that was copied many times must not make its words look typical."""
+    told = stored(labelled.mapInArrow(_sketched, "toxic int, text string, least long"), "labelled")
+    copies = told.groupBy("toxic", "least").agg(F.expr(f"{WHOLE} div count(*)").alias("weight"))
+    return told.join(broadcast_if_small(copies), ["toxic", "least"]).select("toxic", "text", "weight")
 
 
 def _merged(typical: DataFrame) -> DataFrame:
@@ -97,14 +106,14 @@ def learned_terms(labelled: DataFrame) -> list[str]:
     A term stays if nearly all documents that hold it are toxic, more surely so than chance allows among all
     terms. Of nested stems the longest that covers the same documents stands for all.
     """
-    labelled = stored(_without_copies(labelled), "labelled")
-    total = {r.toxic: r.n for r in labelled.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
+    labelled = _weighted(labelled.select("toxic", "text"))
+    total = {r.toxic: r.n for r in labelled.groupBy("toxic").agg(F.sum("weight").alias("n")).collect()}
     toxic, clean = total.get(1, 0), total.get(0, 0)
     if not toxic or not clean:
         return []
     base = toxic / (toxic + clean)
-    terms = labelled.select("toxic", "text").mapInArrow(_counted, "term string, clean long, toxic long")
-    terms = terms.groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+    terms = labelled.mapInArrow(_counted, "term string, clean long, toxic long")
+    terms = terms.groupBy("term").agg((F.sum("clean") / WHOLE).alias("clean"), (F.sum("toxic") / WHOLE).alias("toxic"))
     n, share = F.col("toxic") + F.col("clean"), F.col("toxic") / (F.col("toxic") + F.col("clean"))
     # Chernoff's bound on the chance of so many toxic documents among n, against a million terms tried.
     surprise = n * (share * F.log(share / base) + F.when(share < 1, (1 - share) * F.log((1 - share) / (1 - base))).otherwise(0.0))
@@ -249,12 +258,12 @@ def fitted_curve(abuse_: np.ndarray, toxic: np.ndarray, rows: np.ndarray) -> tup
 
 
 def toxicity_scores(docs: DataFrame, labelled: DataFrame) -> DataFrame:
-    """``docs`` with ``score`` (0 to 1), learned from ``labelled`` (``text, toxic``); null labels and texts
-    teach nothing. Without toxic or clean examples every score is 0."""
+    """``docs`` with ``score`` (0 to 1) and ``abuse``, learned from ``labelled`` (``text, toxic``); null labels and
+    texts teach nothing. Without toxic or clean examples every score is 0."""
     labelled = labelled.where("toxic in (0, 1) and text is not null").select(F.col("toxic").cast("int"), "text")
     terms = learned_terms(labelled)
     if not terms:
-        return docs.withColumn("score", F.lit(0.0))
+        return docs.withColumns({"abuse": F.lit(0.0), "score": F.lit(0.0)})
     # All labelled documents, in at most a few hundred bins.
     bins = with_abuse(labelled, terms).groupBy(F.round(F.log1p(F.least("abuse", F.lit(1e3))), 1).alias("x"), "toxic").count().toPandas()
     a, b = fitted_curve(np.expm1(bins["x"].to_numpy()), bins["toxic"].to_numpy(), bins["count"].to_numpy())
@@ -268,6 +277,8 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
     docs = text_table(spark, tables_dir, "documents").select("doc_id", held_out.alias("held_out"), "text")
-    labels = text_table(spark, tables_dir, "labels").where(~held_out).where("toxic is not null")
-    scored = toxicity_scores(docs, docs.where("not held_out").join(labels.select("doc_id", "toxic"), "doc_id"))
+    labels = text_table(spark, tables_dir, "labels").where(~held_out).where("toxic is not null").select("doc_id", "toxic")
+    labels = labels.where(F.expr(f"pmod(xxhash64(doc_id), {max(1, labels.count())}) < {LABELLED}"))
+    # So few ids go to every task, and the texts stay where they are.
+    scored = toxicity_scores(docs, docs.where("not held_out").join(F.broadcast(labels), "doc_id"))
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "abuse")
