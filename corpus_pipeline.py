@@ -2,6 +2,10 @@
 
 ``STAGES`` names the steps in order. Each takes ``(spark, docs, tables_dir)`` and returns what the next one
 reads: the documents it keeps, with the columns of ``docs``; the last returns packed token pieces.
+
+All stages take null and empty texts, rows without an id, repeated rows and empty tables. Documents without text are in
+no language and go in the first stage; later ones keep them, as nothing in them repeats. Rows without an id are
+documents of their own, and rows that share id and text are treated alike.
 """
 
 from __future__ import annotations
@@ -9,6 +13,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterlake.llm.decontamination import without_benchmark
 from meterlake.llm.langid import MIN_SCORE, learned_filter, with_language
@@ -18,17 +23,26 @@ from meterlake.llm.packing import packed
 from meterlake.llm.tables import stored, text_table
 
 
+def _aside(docs: DataFrame, *names: str) -> DataFrame:
+    """``docs`` with its columns ``names`` out of the way of those that a stage adds; :func:`_back` restores them."""
+    return docs.withColumnsRenamed({c: f"own {c}" for c in names})
+
+
+def _back(kept: DataFrame, docs: DataFrame) -> DataFrame:
+    return kept.select([F.col(f"`own {c}`" if f"own {c}" in kept.columns else f"`{c}`").alias(c) for c in docs.columns])
+
+
 def language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep documents that are written in one of the languages of the corpus."""
     languages = learned_filter(docs)
-    kept = with_language(docs, languages).where(f"lang_pred <> 'und' and score >= {MIN_SCORE}")
-    return kept.select(docs.columns)
+    told = with_language(_aside(docs, "lang_pred", "score"), languages)
+    return _back(told.where(f"lang_pred <> 'und' and score >= {MIN_SCORE}"), docs)
 
 
 def repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut line runs that the corpus already has; documents that consist of nothing else go."""
-    cut = without_repeated_runs(docs)
-    return cut.where("removed_lines = 0 or trim(translate(text, '\\n\\t\\r', '   ')) <> ''").select(docs.columns)
+    cut = without_repeated_runs(_aside(docs, "removed_lines"))
+    return _back(cut.where("removed_lines = 0 or trim(translate(text, '\\n\\t\\r', '   ')) <> ''"), docs)
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
