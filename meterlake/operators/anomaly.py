@@ -38,18 +38,19 @@ def iqr_bounds(df: DataFrame, measure: str = "consumption", factor: float = 1.5)
     )
 
 
-def iqr_anomalies(df: DataFrame, measure: str = "consumption", factor: float = 1.5) -> DataFrame:
-    """Rows strictly outside the interquartile fences, with the fences attached."""
-    bounds = iqr_bounds(df, measure, factor).select(F.struct("lower_bound", "upper_bound")).scalar()
+def iqr_anomalies(df: DataFrame, measure: str = "consumption", factor: float = 1.5, bounds: DataFrame | None = None) -> DataFrame:
+    """Rows strictly outside the interquartile fences, with the fences attached. ``bounds`` are those of
+    :func:`iqr_bounds`, if they are known already."""
+    bounds = (bounds or iqr_bounds(df, measure, factor)).select(F.struct("lower_bound", "upper_bound")).scalar()
     x = nan_to_null(measure)
     fenced = df.withColumn("_f", bounds).withColumns(
         {"lower_bound": F.col("_f.lower_bound"), "upper_bound": F.col("_f.upper_bound")}).drop("_f")
     return fenced.where((x < F.col("lower_bound")) | (x > F.col("upper_bound")))
 
 
-def iqr_report(df: DataFrame, measure: str = "consumption", factor: float = 1.5) -> DataFrame:
-    """Fences, flagged count and flagged percentage in one row."""
-    bounds = iqr_bounds(df, measure, factor).select(F.struct("lower_bound", "upper_bound")).scalar()
+def iqr_report(df: DataFrame, measure: str = "consumption", factor: float = 1.5, bounds: DataFrame | None = None) -> DataFrame:
+    """Fences, flagged count and flagged percentage in one row; ``bounds`` as for :func:`iqr_anomalies`."""
+    bounds = (bounds or iqr_bounds(df, measure, factor)).select(F.struct("lower_bound", "upper_bound")).scalar()
     x = nan_to_null(measure)
     fenced = df.withColumn("_f", bounds)
     lo, hi = F.col("_f.lower_bound"), F.col("_f.upper_bound")

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.cleaning import is_clean, is_missing
 from meterlake.functions.numeric import above
+from meterlake.operators.joins import broadcast_if_small
 from meterlake.operators.ordering import with_id_position, with_position
+from meterlake.session import cut_lineage
 
 # Values an omitted column takes when rows are appended to the readings table.
 COLUMN_DEFAULTS = {"voltage": 230.0, "frequency": 50.0}
@@ -34,8 +36,9 @@ def append_with_defaults(
     incoming: DataFrame,
     order: list[str] | None = None,
     key: str = "reading_id",
+    carry: list[str] = (),
 ) -> tuple[DataFrame, DataFrame]:
-    """Accepted rows with the next ids and defaults, and rejected rows with their reason.
+    """Accepted rows with the columns ``carry``, the next ids and defaults, and rejected rows with their reason.
 
     Ids continue after the target's largest id, in ``order`` (nulls first). The numbering uses the
     distributed position recipe, so no single task sees every incoming row.
@@ -50,7 +53,7 @@ def append_with_defaults(
     top = F.coalesce(target.select(F.max(key)).scalar(), F.lit(0))
     positioned = with_position(accepted, [F.col(c).asc_nulls_first() for c in order], "_pos")
     out = positioned.select(
-        (top + F.col("_pos")).cast("bigint").alias(key),
+        *carry, (top + F.col("_pos")).cast("bigint").alias(key),
         "ts", "region", "consumption", "voltage", "frequency",
         F.localtimestamp().alias("inserted_at"),
     )
@@ -70,7 +73,7 @@ def winning_corrections(corrections: DataFrame, key: str = "reading_id") -> Data
 
 def apply_corrections(readings: DataFrame, corrections: DataFrame, key: str = "reading_id") -> tuple[DataFrame, DataFrame]:
     """Readings with winning corrections applied (``corrected`` flag), and corrections matching no reading."""
-    win = winning_corrections(corrections, key)
+    win = broadcast_if_small(cut_lineage(winning_corrections(corrections, key)))
     joined = readings.join(win, key, "left")
     out = joined.select(
         *[
@@ -79,8 +82,10 @@ def apply_corrections(readings: DataFrame, corrections: DataFrame, key: str = "r
         ],
         F.col("_corrected").isNotNull().cast("int").alias("corrected"),
     )
-    unmatched = corrections.join(readings.select(key), key, "left_anti")
-    return out, unmatched
+    # The corrected ids go to the readings, not the readings' ids to the corrections.
+    named = broadcast_if_small(corrections.select(key).distinct())
+    matched = readings.select(key).join(named, key, "left_semi").distinct()
+    return out, corrections.join(matched, key, "left_anti")
 
 
 def number_batches(df: DataFrame, size: int = 20, order: str = "reading_id") -> DataFrame:
@@ -106,6 +111,7 @@ def audit_batches(
     marked = batched.withColumn("_clean", is_clean(batched)).withColumn(
         "_refused", F.col("_clean") & ~F.coalesce(constraint, F.lit(False))
     )
+    marked = cut_lineage(marked)  # rows and log both follow from it
     log = marked.groupBy("batch_num").agg(
         F.count_if("_clean").alias("_loaded"), F.max(F.col("_refused").cast("int")).alias("_failed")
     )

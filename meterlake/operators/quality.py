@@ -105,8 +105,12 @@ def validation_suite(
     ts: str = "ts",
     order: str = "reading_id",
     block_size: int = ORDER_BLOCK,
+    ordered: DataFrame | None = None,
 ) -> DataFrame:
-    """The five standard checks, in order, with count, PASS/FAIL status and a detail text."""
+    """The five standard checks, in order, with count, PASS/FAIL status and a detail text.
+
+    ``ordered`` has the columns ``order`` and ``ts`` of the same rows, where they are stored more cheaply.
+    """
     x = nan_to_null(measure)
     fused = df.agg(
         missing_cells(df).alias("nulls"),
@@ -115,7 +119,7 @@ def validation_suite(
     )
     fused = fused.withColumns({
         "duplicates": duplicate_count(df, compare).select("duplicates").scalar(),
-        "timestamp_order": timestamp_order_check(df, ts, order, block_size).select("out_of_order").scalar(),
+        "timestamp_order": timestamp_order_check(df if ordered is None else ordered, ts, order, block_size).select("out_of_order").scalar(),
     })
     checks = [
         ("nulls", F.col("nulls"), "null cells over all columns"),

@@ -3,45 +3,55 @@
 With only a handful of regions, ``Window.partitionBy("region")`` would give a handful of busy
 tasks however large the table. Each report below therefore cuts the work by a second key:
 
-* running total: exact per (region, hour) sums, a prefix sum over that small table, and a
-  window inside each (region, hour);
-* moving average: the look-back recipe of :mod:`meterlake.operators.ordering` with hour blocks;
+* running total: exact sums per region and block of time, a prefix sum over that small table, and a
+  window inside each block;
+* moving average: the look-back recipe of :mod:`meterlake.operators.ordering` with the same blocks;
 * rank: counts per distinct (region, value) first, then prefix counts over integer value buckets,
   so equal values collapse before any window runs;
 * top peaks: ``rank() <= k`` is planned as ``WindowGroupLimit``, which keeps only the top rows of
   each region in every partition before the shuffle.
+
+Blocks of time end where they hold enough rows, so a dense hour spreads over as many tasks as it needs.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterlake.functions.time import hour_start
 from meterlake.functions.numeric import exact, nan_to_null
+from meterlake.operators.joins import broadcast_if_small
 from meterlake.operators.ordering import lookback_window, with_lookback
+from meterlake.session import cut_lineage
 
+#: Rows that one task's part of a key's time order holds, about.
+BLOCK_ROWS = 200_000
 #: Parts that the null values of one key are dealt to when ranks are joined.
 NULL_PARTS = 64
 
 
-def running_total(df: DataFrame, key: str = "region", ts: str = "ts", measure: str = "consumption") -> DataFrame:
+def time_blocks(df: DataFrame, key: str, ts: str, x: Column, rows: int = BLOCK_ROWS) -> DataFrame:
+    """``df`` with ``_block``, consecutive minutes of one key that together hold about ``rows`` rows, and the exact sum
+    ``_before`` and number ``_before_n`` of the values ``x`` in the key's earlier blocks."""
+    minute = F.floor(F.timestamp_diff("MINUTE", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col(ts)))
+    minutes = df.groupBy(F.col(key).alias("_key"), minute.alias("_minute")).agg(
+        F.count(F.lit(1)).alias("_rows"), F.sum(x).alias("_sum"), F.count(x).alias("_n"))
+    earlier = Window.partitionBy("_key").orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)
+    minutes = minutes.withColumn("_block", F.floor(F.coalesce(F.sum("_rows").over(earlier), F.lit(0)) / rows))
+    # What the rows before a block add up to is what stands before its first minute.
+    minutes = minutes.withColumns({"_before": F.sum("_sum").over(earlier), "_before_n": F.sum("_n").over(earlier)})
+    first = Window.partitionBy("_key", "_block").orderBy("_minute")
+    minutes = cut_lineage(minutes.select("_key", "_minute", "_block", F.first("_before").over(first).alias("_before"),
+                                         F.first("_before_n").over(first).alias("_before_n")))
+    same = F.col(key).eqNullSafe(F.col("_key")) & (minute == F.col("_minute"))
+    return df.join(broadcast_if_small(minutes), same).drop("_key", "_minute")
+
+
+def running_total(df: DataFrame, key: str = "region", ts: str = "ts", measure: str = "consumption", rows: int = BLOCK_ROWS) -> DataFrame:
     """Cumulative exact sum per key in time order; rows with equal timestamps share one total."""
     x = exact(nan_to_null(measure))
-    hour = hour_start(ts)
-    base = df.withColumn("_hour", hour).withColumn("_x", x)
-    per_hour = base.groupBy(key, "_hour").agg(F.sum("_x").alias("_hsum"), F.count("_x").alias("_hn"))
-    earlier = Window.partitionBy(key).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
-    starts = per_hour.select(
-        key,
-        "_hour",
-        F.sum("_hsum").over(earlier).alias("_before"),
-        F.sum("_hn").over(earlier).alias("_before_n"),
-    )
-    joined = base.join(starts, [base[key].eqNullSafe(starts[key]), base["_hour"] == starts["_hour"]]).drop(
-        starts[key], starts["_hour"]
-    )
-    inside = Window.partitionBy(key, "_hour").orderBy(ts).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    joined = time_blocks(df, key, ts, x, rows).withColumn("_x", x)
+    inside = Window.partitionBy(key, "_block").orderBy(ts).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     total = F.coalesce(F.col("_before"), F.lit(0)) + F.coalesce(F.sum("_x").over(inside), F.lit(0))
     seen = F.coalesce(F.col("_before_n"), F.lit(0)) + F.count("_x").over(inside)
     return joined.select(*df.columns, F.when(seen > 0, F.round(total, 2).cast("double")).alias("running_total"))
@@ -55,13 +65,15 @@ def moving_average(
     tie: str = "reading_id",
     measure: str = "consumption",
     name: str = "moving_avg_5",
+    rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """Exact mean of this row and up to ``k`` rows before it per key, ordered by (ts, tie)."""
     order = [ts, tie]
     w = lookback_window(order, [key]).rowsBetween(-k, 0)
     x = exact(nan_to_null(measure))
     col = F.round(F.avg(x).over(w), 2).cast("double")
-    return with_lookback(df, order, hour_start(ts), k, {name: col}, partition=[key])
+    blocks = time_blocks(df, key, ts, x, rows).drop("_before", "_before_n")
+    return with_lookback(blocks, order, F.col("_block"), k, {name: col}, partition=[key]).drop("_block")
 
 
 def consumption_rank(

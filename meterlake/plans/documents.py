@@ -9,13 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterlake.functions.cleaning import is_complete
 from meterlake.functions.numeric import exact_avg
 from meterlake.operators import quality as Q
 from meterlake.operators import reports as R
 from meterlake.operators import topk
 from meterlake.operators.anomaly import iqr_anomalies, rolling_spikes, zscore_anomalies
 from meterlake.plans.loads import processed_readings
-from meterlake.plans.quality import COMPARED, complete_readings
+from meterlake.plans.quality import COMPARED
 from meterlake.session import cut_lineage, run_folder
 from meterlake.sources import files
 from meterlake.sources.tables import readings
@@ -67,9 +68,13 @@ def dashboard_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quality_document(df: DataFrame) -> DataFrame:
-    """Validation results plus anomaly counts as one nested row."""
-    suite = Q.validation_suite(df, COMPARED)
-    complete = complete_readings(df)
+    """Validation results plus anomaly counts as one nested row.
+
+    Checks in id order and the detectors read a narrow copy, which is stored once.
+    """
+    narrow = cut_lineage(df.select("reading_id", "ts", "consumption", is_complete(df).alias("complete")))
+    suite = Q.validation_suite(df, COMPARED, ordered=narrow)
+    complete = narrow.where("complete")
     counts = F.struct(
         zscore_anomalies(complete).select(F.count(F.lit(1))).scalar().alias("zscore"),
         iqr_anomalies(complete).select(F.count(F.lit(1))).scalar().alias("iqr"),
@@ -87,7 +92,7 @@ def quality_document(df: DataFrame) -> DataFrame:
     )
     return checks.select(
         F.localtimestamp().alias("generated_at"),
-        df.select(F.count(F.lit(1))).scalar().alias("total_records"),
+        narrow.select(F.count(F.lit(1))).scalar().alias("total_records"),
         ordered.alias("validation"),
         "checks_passed",
         "total_issues",

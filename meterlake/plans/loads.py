@@ -7,7 +7,10 @@ the result. Reading the written table back is also what cuts the lineage for lat
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+import uuid
+import zlib
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,10 +20,11 @@ from meterlake.functions.time import weekday_name
 from meterlake.operators import cleaning as C
 from meterlake.operators import loads as LD
 from meterlake.operators import reports as R
+from meterlake.operators.joins import broadcast_if_small
 from meterlake.operators.reports import file_profile
 from meterlake.plans.sqltext import clean_where, exact_mean, level_default, level_left_closed, nn, peak
 from meterlake.schemas import READINGS, READING_COLUMNS
-from meterlake.session import run_folder
+from meterlake.session import run_folder, table_folder
 from meterlake.sources import files, versioned
 from meterlake.sources.tables import read_table, readings
 
@@ -117,14 +121,14 @@ FROM regional_drops d LEFT JOIN m ON d.region = m.region, v WHERE d.region IS NO
 """
 
 
-def staged_daily_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+def staged_daily_load(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
     """Staged run: extract, validate (non-negative), enrich, load, region summary and critical digest.
 
     Stage counts come from ``observe`` on the writes themselves, so counting costs no extra pass.
     """
     from meterlake.plans.alerts import append_critical_digest
 
-    base = run_folder(spark, "staged")
+    base = base or run_folder(spark, "staged")
     raw = readings(spark, tables_dir)
     checks = C.cleaning_counts(raw, READING_COLUMNS)
     checks.write.mode("overwrite").parquet(f"{base}/validation_counts")
@@ -140,7 +144,7 @@ def staged_daily_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     R.region_summary(table).write.mode("overwrite").parquet(f"{base}/region_summary")
     critical = append_critical_digest(spark, table.where(F.col("consumption") > 400), f"{base}/alert_log")
     counts = checks.select(F.col("input_rows").alias("extracted")).withColumns(
-        {"loaded": F.lit(loaded.get["rows"]), "critical": F.lit(critical)}
+        {"loaded": F.lit(loaded.get["rows"]), "critical": F.lit(critical.count())}
     )
     counts.write.mode("overwrite").parquet(f"{base}/stage_counts")
     return table
@@ -201,22 +205,31 @@ SELECT *, CAST(CASE WHEN abs(zscore) > 3 THEN 1 ELSE 0 END AS INTEGER) AS is_ano
 """
 
 
-def audited_batch_ingest(spark: SparkSession, tables_dir: str, size: int = 20) -> DataFrame:
+def finite_consumption() -> Column:
+    """The readings table's constraint: infinite values would spoil every sum."""
+    return F.abs("consumption") < float("inf")
+
+
+def audited_batch_ingest(spark: SparkSession, tables_dir: str, size: int = 20, accept: Column | None = None,
+                         table: str | None = None) -> DataFrame:
     """Ingest readings in numbered batches, load clean rows and keep an audit row per batch.
 
-    The loaded rows are appended in one bulk write; the audit log and the run totals are appended
-    after them.
+    A batch with a clean row that breaks ``accept``, the table's constraint, is refused as a whole. Rows, audit log and run
+    totals are appended to the lasting ``table`` in this order; :func:`versioned.complete_runs` reads only runs that
+    have their totals, so an interrupted run is simply run again. Returns this run's audit rows.
     """
-    base = run_folder(spark, "batch_ingest")
-    rows, log = LD.audit_batches(readings(spark, tables_dir), size)
-    rows.select("ts", "region", "consumption").write.mode("append").parquet(f"{base}/readings")
-    log.withColumn("loaded_at", F.localtimestamp()).write.mode("append").parquet(f"{base}/audit_log")
-    audit = spark.read.parquet(f"{base}/audit_log")
+    table, run_id = table or table_folder(spark, "ingested_readings"), uuid.uuid4().hex
+    rows, log = LD.audit_batches(readings(spark, tables_dir), size, accept=finite_consumption() if accept is None else accept)
+    run = F.lit(run_id).alias("run_id")
+    rows.select("ts", "region", "consumption", run).write.mode("append").parquet(f"{table}/rows")
+    log.select("*", F.localtimestamp().alias("loaded_at"), run).write.mode("append").parquet(f"{table}/audit_log")
+    audit = spark.read.parquet(f"{table}/audit_log").where(F.col("run_id") == run_id)
     audit.agg(
         F.count(F.lit(1)).alias("total_batches"),
-        F.sum("rows_loaded").alias("rows_loaded"),
+        F.coalesce(F.sum("rows_loaded"), F.lit(0)).alias("rows_loaded"),
         F.count_if(F.col("status") == "FAILED").alias("failed_batches"),
-    ).write.mode("append").parquet(f"{base}/run_totals")
+        F.lit(run_id).alias("run_id"),
+    ).write.mode("append").parquet(f"{table}/runs")
     return audit.select("batch_num", "rows_loaded", "status")
 
 
@@ -273,14 +286,31 @@ SELECT CAST(dense_rank() OVER (ORDER BY load_seq) - 1 AS BIGINT) AS version, ope
 """
 
 
-def append_with_defaults(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Append incoming loads to the readings table with next ids and defaults; quarantine the rest."""
-    base = run_folder(spark, "append_defaults")
-    target = readings(spark, tables_dir)
-    accepted, rejected = LD.append_with_defaults(target, read_table(spark, tables_dir, "reading_loads"))
-    accepted.write.mode("append").parquet(f"{base}/readings_appended")
-    rejected.write.mode("append").parquet(f"{base}/quarantine")
-    return spark.read.parquet(f"{base}/readings_appended")
+APPENDED_READINGS = ("load_seq long, reading_id long, ts timestamp_ntz, region string, consumption double, voltage double, "
+                     "frequency double, inserted_at timestamp_ntz, run_id string")
+
+
+def append_with_defaults(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """Append incoming loads to the readings table with next ids and defaults; quarantine the rest.
+
+    ``table`` is the lasting part of the readings that grows with each run, by default one for each ``tables_dir``. A load
+    that it already has is not appended again, so the job can be repeated, also after it was interrupted.
+    Returns the accepted rows of all incoming loads.
+    """
+    table, run_id = table or table_folder(spark, f"appended_readings/{zlib.crc32(tables_dir.encode())}"), uuid.uuid4().hex
+    incoming = read_table(spark, tables_dir, "reading_loads")
+    ledger = versioned.complete_runs(spark, table, "runs", "load_seq long, run_id string").select("load_seq")
+    fresh = incoming.join(broadcast_if_small(ledger), "load_seq", "left_anti")
+    earlier = versioned.complete_runs(spark, table, "rows", APPENDED_READINGS)
+    ids = readings(spark, tables_dir).select("reading_id").unionByName(earlier.select("reading_id"))
+    accepted, rejected = LD.append_with_defaults(ids, fresh, carry=["load_seq"])
+    run = F.lit(run_id).alias("run_id")
+    accepted.select("*", run).write.mode("append").parquet(f"{table}/rows")
+    rejected.select("*", run).write.mode("append").parquet(f"{table}/quarantine")
+    fresh.select("load_seq", run).distinct().write.mode("append").parquet(f"{table}/runs")
+    stored = versioned.complete_runs(spark, table, "rows", APPENDED_READINGS)
+    given = broadcast_if_small(incoming.select("load_seq").distinct())
+    return stored.join(given, "load_seq", "left_semi").drop("load_seq", "run_id")
 
 
 def apply_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -363,8 +393,6 @@ TABLE_OVERWRITE_COUNT_SQL = f"SELECT CAST(count(*) AS BIGINT) AS rows FROM meter
 
 def create_table_if_absent(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
     """Materialise region statistics as ``table`` unless it already exists; returns the table."""
-    import uuid
-
     name = table or f"region_statistics_{uuid.uuid4().hex[:12]}"
     stats = R.region_statistics(readings(spark, tables_dir)).select("region", "avg_kwh", "max_kwh", "min_kwh")
     return files.create_table_if_absent(stats, name, run_folder(spark, "catalog_" + name))

@@ -181,3 +181,43 @@ scored AS (SELECT meter_id, read_at, consumption, avg(consumption) OVER w AS bas
   FROM once WINDOW w AS (PARTITION BY meter_id, hour(read_at)))
 SELECT * FROM scored WHERE abs(zscore) > 3
 """
+
+
+def completed_series(intervals: DataFrame) -> DataFrame:
+    """``meter_id, read_at, consumption, estimated`` for every hour from a meter's first to its last row.
+
+    A missing or invalid hour gets the median of the meter's valid values at the same hour of day, else that of all its
+    valid values. A meter's hours stay together, and only valid values as the meter sent them enter a median.
+    """
+    valid = F.expr("if(consumption >= 0 and not isnan(consumption), consumption, null)")
+    once = intervals.groupBy("meter_id", "read_at").agg(F.max(valid).alias("x")).repartition("meter_id")
+    hours = once.groupBy("meter_id", F.hour("read_at").alias("hour")).agg(F.median("x").alias("typical"))
+    hours = hours.groupBy("meter_id").agg(F.map_from_entries(F.collect_list(F.struct("hour", "typical"))).alias("typical"))
+    spans = once.groupBy("meter_id").agg(F.min("read_at").alias("first"), F.max("read_at").alias("last"), F.median("x").alias("usual"))
+    every = spans.join(hours, "meter_id").select(
+        "meter_id", "typical", "usual", F.explode(F.expr("sequence(first, last, interval 1 hour)")).alias("read_at"))
+    return every.join(once, ["meter_id", "read_at"], "left").select(
+        "meter_id", "read_at", F.coalesce("x", F.col("typical")[F.hour("read_at")], "usual").alias("consumption"),
+        F.col("x").isNull().cast("int").alias("estimated"))
+
+
+def fill_meter_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Complete every customer meter's hourly series, so that daily use and bills add up.
+
+    The series is written, and a report beside it counts measured and estimated hours.
+    """
+    folder = run_folder(spark, "meter_series")
+    series = _written(completed_series(read_table(spark, tables_dir, "meter_intervals")), f"{folder}/series")
+    series.agg(F.count_if(F.col("estimated") == 0).alias("measured_hours"), F.count_if(F.col("estimated") == 1).alias("estimated_hours")).write.parquet(
+        f"{folder}/report")
+    return series
+
+
+FILL_METER_GAPS_SQL = f"""
+WITH once AS (SELECT meter_id, read_at, max(CASE WHEN {nn('consumption')} >= 0 THEN consumption END) AS x FROM meter_intervals GROUP BY ALL),
+every AS (SELECT meter_id, unnest(generate_series(min(read_at), max(read_at), INTERVAL 1 HOUR)) AS read_at, median(x) AS usual FROM once GROUP BY meter_id),
+hours AS (SELECT meter_id, hour(read_at) AS h, median(x) AS typical FROM once GROUP BY ALL)
+SELECT e.meter_id, e.read_at, coalesce(x, typical, usual) AS consumption, CAST(x IS NULL AS INTEGER) AS estimated
+FROM every e LEFT JOIN once o ON e.meter_id = o.meter_id AND e.read_at = o.read_at
+LEFT JOIN hours t ON e.meter_id = t.meter_id AND hour(e.read_at) = t.h
+"""

@@ -11,7 +11,7 @@ from meterlake.operators import quality as Q
 from meterlake.operators.cleaning import clean_readings, with_zscore
 from meterlake.plans.sqltext import clean_where, complete_where, nn, round_value
 from meterlake.schemas import READING_COLUMNS
-from meterlake.session import run_folder
+from meterlake.session import cut_lineage, run_folder
 from meterlake.sources.tables import readings
 
 # Columns two readings are compared on to call them duplicates (the id is ignored).
@@ -78,8 +78,10 @@ SELECT CAST(count(*) FILTER (WHERE ts < prev) AS BIGINT) AS out_of_order FROM (
 
 
 def validation_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The five standard checks with count and PASS/FAIL status."""
-    return Q.validation_suite(readings(spark, tables_dir), COMPARED)
+    """The five standard checks with count and PASS/FAIL status; the totals of the run are written as a report."""
+    suite = cut_lineage(Q.validation_suite(readings(spark, tables_dir), COMPARED))
+    totals_of(suite).write.parquet(f"{run_folder(spark, 'validation')}/totals")
+    return suite
 
 
 def totals_of(suite: DataFrame) -> DataFrame:
@@ -106,7 +108,7 @@ FROM c ORDER BY o
 
 def validation_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Checks passed and total issues of the standard validation run."""
-    return totals_of(validation_suite(spark, tables_dir))
+    return totals_of(Q.validation_suite(readings(spark, tables_dir), COMPARED))
 
 
 VALIDATION_TOTALS_SQL = f"""
@@ -172,9 +174,12 @@ WHERE sd > 0 AND abs(consumption - m) / sd > 3
 
 
 def anomaly_iqr(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Readings outside the interquartile fences of consumption."""
+    """Readings outside the interquartile fences of consumption; the fences, and the number and percentage of
+    readings outside them, are written as a report."""
     df = complete_readings(readings(spark, tables_dir))
-    return A.iqr_anomalies(df).select("reading_id", "ts", "region", "consumption", "lower_bound", "upper_bound")
+    bounds = cut_lineage(A.iqr_bounds(df))
+    A.iqr_report(df, bounds=bounds).write.parquet(f"{run_folder(spark, 'anomaly_iqr')}/report")
+    return A.iqr_anomalies(df, bounds=bounds).select("reading_id", "ts", "region", "consumption", "lower_bound", "upper_bound")
 
 
 def anomaly_iqr_report(spark: SparkSession, tables_dir: str) -> DataFrame:

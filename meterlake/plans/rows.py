@@ -13,13 +13,18 @@ from meterlake.functions import levels as L
 from meterlake.functions import time as TM
 from meterlake.operators import cleaning as C
 from meterlake.plans.sqltext import clean_where, level_default, level_left_closed, nn
+from meterlake.session import run_folder
 from meterlake.sources.tables import read_table, readings
 
 _SIX = ["reading_id", "ts", "region", "consumption", "voltage", "frequency"]
 
 
 def clean_readings(spark: SparkSession, tables_dir: str, keep_zero: bool = False) -> DataFrame:
-    """Complete readings with positive consumption (non-negative with ``keep_zero``)."""
+    """Complete readings with positive consumption (non-negative with ``keep_zero``).
+
+    A report of null cells per column and of negative readings is written with each run.
+    """
+    cleaning_report(spark, tables_dir).write.parquet(f"{run_folder(spark, 'clean_readings')}/report")
     return C.clean_readings(readings(spark, tables_dir), keep_zero).select(*_SIX)
 
 

@@ -121,3 +121,16 @@ def stored_rows(spark: SparkSession, store: str) -> DataFrame:
 
 def load_history(spark: SparkSession, store: str) -> DataFrame:
     return read_history(spark, store).orderBy("version").select("version", "operation", "num_records", "description")
+
+
+def complete_runs(spark: SparkSession, table: str, part: str, schema: str) -> DataFrame:
+    """Rows of ``part`` of a table to which each run appends under its ``run_id``, and last to ``runs``.
+
+    Rows of a run that was interrupted before that are passed over. An absent table is empty.
+    """
+    def rows(name: str, columns: str) -> DataFrame:
+        empty = spark.createDataFrame([], columns)
+        return spark.read.schema(empty.schema).parquet(f"{table}/{name}") if path_exists(spark, f"{table}/{name}") else empty
+
+    found = rows(part, schema)
+    return found if part == "runs" else found.join(broadcast_if_small(rows("runs", "run_id string").distinct()), "run_id", "left_semi")

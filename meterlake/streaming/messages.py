@@ -3,27 +3,21 @@
 Exactly-once output comes from Spark's checkpointed sources and sinks: the file sink records each
 committed micro-batch in its log, and ``foreachBatch`` sinks overwrite one folder per batch id, so
 a batch replayed after a failure rewrites the same folder instead of adding rows twice.
-Open count windows live in the state store inside the checkpoint; region counters and alerted regions
-are read from what the earlier micro-batches wrote.
+Open count windows, region counters and alerted regions are read from what the earlier micro-batches wrote.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from decimal import Decimal
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from meterlake.functions.numeric import exact, nan_to_null
 from meterlake.functions.time import parse_message_time
-from meterlake.session import run_folder
+from meterlake.session import cut_lineage, path_exists, run_folder
 from meterlake.streaming.sources import (
     batch_folder_writer,
     file_stream,
-    latest_versions,
     read_sink,
     read_updates,
     run_available,
@@ -144,84 +138,47 @@ SELECT msg_offset, region, CAST(row_number() OVER (PARTITION BY region ORDER BY
 
 # ---------------------------------------------------------------- count windows
 
-WINDOW_PARTS = "w long, n long, valued long, total string, max_kwh double, alert_count long"
-WINDOW_STATE = (
-    "w array<long>, n array<long>, valued array<long>, total array<string>, max_kwh array<double>, "
-    "alert_count array<long>"
-)
-# Windows sharing one state entry: fewer, larger calls into Python, each handled with pandas.
-WINDOWS_PER_KEY = 64
-
-
-def _count_window(size: int, threshold: float):
-    # Built by a factory so the function travels to the Python workers by value.
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches), ignore_index=True)
-        x = rows["consumption"]
-        rows["valued"] = x.notna().astype("int64")
-        rows["alert"] = (x > threshold).astype("int64")
-        rows["exact"] = [Decimal(repr(float(v))) if v == v else Decimal(0) for v in x]
-        new = rows.groupby("w").agg(
-            n=("w", "size"), valued=("valued", "sum"), total=("exact", "sum"), max_kwh=("consumption", "max"),
-            alert_count=("alert", "sum"),
-        )
-        if state.exists:
-            w, n, valued, total, top, alerts = state.get
-            old = pd.DataFrame({"n": n, "valued": valued, "total": [Decimal(t) for t in total], "max_kwh": top,
-                                "alert_count": alerts}, index=pd.Index(w, name="w"))
-            both = pd.concat([old, new])
-            new = both.groupby(level=0).agg(
-                {"n": "sum", "valued": "sum", "total": "sum", "max_kwh": "max", "alert_count": "sum"})
-        done = new[new["n"] >= size]
-        open_ = new[new["n"] < size]
-        if len(open_):
-            state.update((
-                [int(v) for v in open_.index], [int(v) for v in open_["n"]], [int(v) for v in open_["valued"]],
-                [str(v) for v in open_["total"]],
-                [None if pd.isna(v) else float(v) for v in open_["max_kwh"]],
-                [int(v) for v in open_["alert_count"]],
-            ))
-        else:
-            state.remove()
-        if len(done):
-            yield pd.DataFrame({
-                "w": done.index.astype("int64"), "n": done["n"].astype("int64"),
-                "valued": done["valued"].astype("int64"), "total": [str(v) for v in done["total"]],
-                "max_kwh": done["max_kwh"].astype("float64"), "alert_count": done["alert_count"].astype("int64"),
-            })
-    return step
-
-
-def count_windows(stream: DataFrame, size: int = 5, threshold: float = 400.0) -> DataFrame:
-    """Tumbling windows of ``size`` consecutive offsets, emitted once all their offsets arrived.
-
-    Open windows are kept in the state store, grouped under one key per ``WINDOWS_PER_KEY``
-    consecutive windows, and a window leaves the state when it is emitted, so only windows still
-    waiting for offsets occupy state. The mean is taken exactly from the decimal sum in the state.
+COUNT_WINDOW = "batch long, window_size int, avg_kwh double, max_kwh double, alert_count long"
+
+
+def _window_parts(messages: DataFrame, size: int, threshold: float) -> DataFrame:
+    x = nan_to_null("consumption")
+    return messages.groupBy(F.floor(F.col("msg_offset") / size).cast("long").alias("w")).agg(
+        F.count(F.lit(1)).alias("n"), F.count(x).alias("valued"), F.sum(exact(x)).cast("decimal(38,18)").alias("total"),
+        F.max(x).alias("max_kwh"), F.count_if(x > threshold).alias("alert_count"))
+
+
+def count_windows(stream: DataFrame, path: str, checkpoint: str, size: int = 5, threshold: float = 400.0, form: str = "parquet") -> DataFrame:
+    """Tumbling windows of ``size`` consecutive offsets, written to ``path`` once all their offsets arrived.
+
+    A micro-batch adds its messages to the windows that the one before it left open, and stores those that still wait
+    for offsets for the next. It writes folders of its own, so a replayed batch writes the same again.
     """
-    keyed = stream.select(
-        F.floor(F.col("msg_offset") / size).cast("long").alias("w"),
-        F.nanvl("consumption", F.lit(None).cast("double")).alias("consumption"),
-    ).withColumn("bucket", F.floor(F.col("w") / WINDOWS_PER_KEY).cast("long"))
-    parts = keyed.groupBy("bucket").applyInPandasWithState(
-        _count_window(size, threshold), WINDOW_PARTS, WINDOW_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    mean = F.round(F.try_divide(F.col("total").cast("decimal(38,18)"), F.col("valued")), 2).cast("double")
-    return parts.select(
-        (F.col("w") + 1).alias("batch"),
-        F.lit(size).cast("int").alias("window_size"),
-        F.when(F.col("valued") > 0, mean).alias("avg_kwh"),
-        "max_kwh",
-        "alert_count",
-    )
+    spark = stream.sparkSession
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        parts = _window_parts(batch, size, threshold)
+        if batch_id:
+            parts = parts.unionByName(batch.sparkSession.read.schema(parts.schema).parquet(f"{path}/open/batch_id={batch_id - 1}"))
+        windows = cut_lineage(parts.groupBy("w").agg(
+            *[F.sum(c).alias(c) for c in ("n", "valued")], F.sum("total").cast("decimal(38,18)").alias("total"),
+            F.max("max_kwh").alias("max_kwh"), F.sum("alert_count").alias("alert_count")))
+        batch_folder_writer(f"{path}/open")(windows.where(F.col("n") < size), batch_id)
+        mean = F.round(F.try_divide("total", "valued"), 2).cast("double")
+        done = windows.where(F.col("n") >= size).select(
+            (F.col("w") + 1).alias("batch"), F.lit(size).alias("window_size"), mean.alias("avg_kwh"), "max_kwh", "alert_count")
+        done.write.mode("overwrite").format(form).save(f"{path}/windows/batch_id={batch_id}")
+
+    run_available(stream.writeStream.foreachBatch(write), checkpoint)
+    if not path_exists(spark, f"{path}/windows"):
+        return spark.createDataFrame([], COUNT_WINDOW)
+    return spark.read.schema(COUNT_WINDOW).format(form).load(f"{path}/windows").drop("batch_id")
 
 
 def stream_count_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count windows of five consecutive messages, emitted once each, also across restarts."""
     base = run_folder(spark, "stream_windows")
-    out = count_windows(file_stream(spark, tables_dir, TOPIC))
-    run_available(out.writeStream.format("parquet").option("path", f"{base}/windows"), f"{base}/_checkpoint")
-    return read_sink(spark, f"{base}/windows", out.schema)
+    return count_windows(file_stream(spark, tables_dir, TOPIC), base, f"{base}/_checkpoint")
 
 
 def _exact_window_mean() -> str:
@@ -258,9 +215,7 @@ FROM ({STREAM_COUNT_WINDOWS_SQL})
 def stream_window_json_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count-window results appended as JSON lines to a folder, exactly once across restarts."""
     base = run_folder(spark, "stream_json")
-    out = count_windows(file_stream(spark, tables_dir, TOPIC))
-    run_available(out.writeStream.format("json").option("path", f"{base}/json"), f"{base}/_checkpoint")
-    return spark.read.schema(out.schema).json(f"{base}/json")
+    return count_windows(file_stream(spark, tables_dir, TOPIC), base, f"{base}/_checkpoint", form="json")
 
 
 STREAM_WINDOW_JSON_SINK_SQL = STREAM_COUNT_WINDOWS_SQL
@@ -282,7 +237,7 @@ def _as_wall_clock(instant: F.Column) -> F.Column:
 
 
 def tumbling_average(stream: DataFrame, width: str = "5 minutes", lateness: str = "1 day") -> DataFrame:
-    """Mean consumption per region and epoch-aligned window of event time, in update mode.
+    """Mean consumption per region and epoch-aligned window of event time.
 
     The watermark trails the greatest event time by ``lateness``; windows behind it are final and
     their state is dropped, so state stays bounded while late messages within the bound still count.
@@ -293,22 +248,42 @@ def tumbling_average(stream: DataFrame, width: str = "5 minutes", lateness: str
     )
     timed = parsed.withColumn("event_time", _as_instant(F.col("event_ts"))).withWatermark("event_time", lateness)
     agg = timed.groupBy(F.window("event_time", width), "region").agg(
-        F.avg("consumption").alias("avg_consumption"), F.count(F.lit(1)).alias("readings")
+        F.sum("consumption").alias("total"), F.count(F.lit(1)).alias("readings")
     )
-    return agg.select(
+    return _window_rows(agg)
+
+
+def _window_rows(windows: DataFrame) -> DataFrame:
+    return windows.select(
         _as_wall_clock(F.col("window.start")).alias("window_start"),
         _as_wall_clock(F.col("window.end")).alias("window_end"),
-        "region", "avg_consumption", "readings",
+        "region", (F.col("total") / F.col("readings")).alias("avg_consumption"), "readings",
     )
 
 
+def write_closed_windows(windows: DataFrame, path: str, checkpoint: str) -> None:
+    """Append each window of :func:`tumbling_average` to the table at ``path`` once, when the watermark has passed it."""
+    run_available(windows.writeStream.format("parquet").option("path", path).outputMode("append"), checkpoint)
+
+
+def open_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The windows that the watermark has not passed yet, as they stand in the stream's state."""
+    state = spark.read.format("statestore").load(checkpoint)
+    # Keys are window and region; the last two values are the running total and the number of readings.
+    window, region = (F.col(f"key.`{c}`") for c in state.schema["key"].dataType.names)
+    total, rows = (F.col(f"value.`{c}`") for c in state.schema["value"].dataType.names[-2:])
+    return _window_rows(state.select(window.alias("window"), region.alias("region"), total.alias("total"), rows.alias("readings")))
+
+
 def stream_tumbling_average(spark: SparkSession, tables_dir: str, lateness: str = "1 day") -> DataFrame:
-    """Five-minute tumbling mean per region by event time, tolerating messages up to ``lateness`` late."""
+    """Five-minute tumbling mean per region by event time, tolerating messages up to ``lateness`` late.
+
+    Closed windows are written once each; those still open when the topic is drained are read from the state.
+    """
     base = run_folder(spark, "stream_tumbling")
     out = tumbling_average(file_stream(spark, tables_dir, TOPIC), lateness=lateness)
-    writer = out.writeStream.outputMode("update").foreachBatch(batch_folder_writer(f"{base}/updates"))
-    run_available(writer, f"{base}/_checkpoint")
-    return latest_versions(read_updates(spark, f"{base}/updates", out.schema), ["window_start", "region"])
+    write_closed_windows(out, f"{base}/windows", f"{base}/_checkpoint")
+    return read_sink(spark, f"{base}/windows", out.schema).unionByName(open_windows(spark, f"{base}/_checkpoint"))
 
 
 STREAM_TUMBLING_AVERAGE_SQL = r"""

@@ -14,6 +14,7 @@ MODULES = [
     "meterlake.plans.meters",
     "meterlake.streaming.messages",
     "meterlake.streaming.keyed",
+    "meterlake.streaming.live",
 ]
 
 # Results whose row order is part of what they return.

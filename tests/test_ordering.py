@@ -74,3 +74,20 @@ def test_id_positions_are_dense_and_follow_the_id(spark):
         got = with_id_position(df, "id", "pos", block_size=size).toPandas().sort_values("pos")
         assert list(got["pos"]) == list(range(1, len(got) + 1))
         assert list(got["id"]) == sorted(got["id"])
+
+
+def test_time_windows_of_a_dense_hour_use_many_blocks(spark):
+    from meterlake.operators import windows
+
+    rnd = random.Random(5)
+    # One made-up hour holds nearly all readings of a region.
+    rows = [(i, f"2025-10-01 0{rnd.choice([1, 1, 1, 1, 7])}:{rnd.randrange(60):02d}:00", rnd.choice(["a", "a", None]), float(rnd.randint(0, 99))) for i in range(500)]
+    df = spark.createDataFrame(rows, "reading_id long, t string, region string, consumption double").withColumn(
+        "ts", F.col("t").cast("timestamp_ntz")).drop("t")
+    blocks = windows.time_blocks(df, "region", "ts", F.col("consumption"), rows=20)
+    assert blocks.groupBy("region", "_block").count().agg(F.max("count")).first()[0] < 60
+    in_order = Window.partitionBy("region").orderBy("ts")
+    for got, want in (
+            (windows.running_total(df, rows=20), F.sum("consumption").over(in_order)),
+            (windows.moving_average(df, rows=20), F.round(F.avg("consumption").over(in_order.orderBy("ts", "reading_id").rowsBetween(-4, 0)), 2))):
+        assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, df.withColumn("w", want).collect()), key=str)

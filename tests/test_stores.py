@@ -191,3 +191,45 @@ def test_alert_jobs_add_to_the_same_table_on_every_run(spark, small_dir, tmp_pat
     assert found[0] == found[1] > 0
     assert spark.read.parquet(f"{log}/rows").count() == sum(found)
     assert [r.critical_count for r in spark.read.parquet(f"{log}/counts").collect()] == found
+
+
+def test_loads_are_appended_once_and_ids_go_on(spark, small_dir, tmp_path):
+    from meterlake.plans import loads
+
+    tables, table = tmp_path / "tables", f"{tmp_path}/appended"
+    given = read_table(spark, small_dir, "reading_loads")
+    middle = given.agg(F.median("load_seq")).first()[0]
+    read_table(spark, small_dir, "meter_readings").write.parquet(f"{tables}/meter_readings.parquet")
+    given.where(F.col("load_seq") < middle).write.parquet(f"{tables}/reading_loads.parquet")
+    first = loads.append_with_defaults(spark, str(tables), table).count()
+    # Rows that an interrupted run left behind are not part of the table.
+    spark.read.parquet(f"{table}/rows").withColumn("run_id", F.lit("interrupted")).write.mode("append").parquet(f"{table}/rows")
+    given.write.mode("overwrite").parquet(f"{tables}/reading_loads.parquet")
+    both = [sorted(map(tuple, loads.append_with_defaults(spark, str(tables), table).collect()), key=str) for _ in range(2)]
+    top = read_table(spark, small_dir, "meter_readings").agg(F.max("reading_id")).first()[0]
+    assert both[0] == both[1] and len(both[0]) > first > 0
+    assert sorted(r[0] for r in both[0]) == list(range(top + 1, top + 1 + len(both[0])))
+
+
+def test_ingested_batches_add_up_over_runs_and_refused_ones_leave_nothing(spark, small_dir, tmp_path):
+    from meterlake.plans import loads
+    from meterlake.sources.versioned import complete_runs
+
+    table = f"{tmp_path}/ingested"
+    first = loads.audited_batch_ingest(spark, small_dir, table=table).collect()
+    second = loads.audited_batch_ingest(spark, small_dir, accept=F.col("consumption") < 9999, table=table).collect()
+    refused = {r.batch_num for r in second if r.status == "FAILED"}
+    assert refused and all(r.status == "SUCCESS" for r in first)
+    assert {r.batch_num: r.rows_loaded for r in second} == {r.batch_num: 0 if r.batch_num in refused else r.rows_loaded for r in first}
+    stored = complete_runs(spark, table, "rows", "ts timestamp_ntz, region string, consumption double, run_id string")
+    totals = spark.read.parquet(f"{table}/runs").agg(F.sum("rows_loaded"), F.sum("failed_batches")).first()
+    assert stored.count() == totals[0] == sum(r.rows_loaded for r in first + second) and totals[1] == len(refused)
+
+
+def test_staged_load_stores_the_counts_of_its_stages(spark, small_dir, tmp_path):
+    from meterlake.plans import loads
+
+    table = loads.staged_daily_load(spark, small_dir, str(tmp_path))
+    counts = spark.read.parquet(f"{tmp_path}/stage_counts").first()
+    assert counts.extracted == read_table(spark, small_dir, "meter_readings").count()
+    assert counts.loaded == table.count() and counts.critical == table.where("consumption > 400").count() > 0

@@ -5,11 +5,13 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
+from compare import assert_same
 from meterlake.sources.tables import read_table
-from meterlake.streaming import keyed, messages
-from meterlake.streaming.sources import batch_folder_writer, file_stream, latest_versions, read_updates, run_available
+from meterlake.streaming import keyed, live, messages
+from meterlake.streaming.sources import file_stream, read_sink
 
 
 def _split_topic(spark, tables_dir, parts):
@@ -26,20 +28,47 @@ def _drop(spark, folder, chunk, i):
     chunk.to_parquet(os.path.join(folder, f"stream_messages-{i:03d}.parquet"), index=False)
 
 
-def test_count_windows_stream_equals_batch_across_restart(spark, small_dir):
+@pytest.mark.parametrize("form", ["json", "parquet"])
+def test_count_windows_stream_equals_batch_across_restart(spark, small_dir, form):
     folder, chunks = _split_topic(spark, small_dir, 4)
     out = tempfile.mkdtemp(prefix="meterlake-out-")
     for i, chunk in enumerate(chunks):
         _drop(spark, folder, chunk, i)
         if i in (1, 3):  # two runs of the same query: the second resumes from the checkpoint
-            stream = messages.count_windows(file_stream(spark, folder, "stream_messages", max_files=1))
-            run_available(stream.writeStream.format("json").option("path", f"{out}/json"), f"{out}/ckpt")
-    got = spark.read.schema("batch long, window_size int, avg_kwh double, max_kwh double, alert_count long").json(
-        f"{out}/json")
-    df = read_table(spark, small_dir, "stream_messages")
-    full = df.groupBy(F.floor(F.col("msg_offset") / 5).alias("w")).agg(F.count(F.lit(1)).alias("n")).where("n = 5")
-    assert got.count() == full.count()
-    assert got.select("batch").distinct().count() == got.count()
+            got = messages.count_windows(file_stream(spark, folder, "stream_messages", max_files=1), out, f"{out}/ckpt", form=form)
+    assert_same(got, small_dir, messages.STREAM_COUNT_WINDOWS_SQL)
+
+
+def test_live_readings_and_lateness_across_restarts(spark, odd_dir, small_dir):
+    for tables, parts in ((small_dir, 4), (odd_dir, 9)):
+        folder, chunks = _split_topic(spark, tables, parts)
+        out = tempfile.mkdtemp(prefix="meterlake-out-")
+        for i, chunk in enumerate(chunks):
+            _drop(spark, folder, chunk, i)
+            if i % 3 == 2 or i == len(chunks) - 1:
+                stream = file_stream(spark, folder, "stream_messages", max_files=1)
+                loaded = live.load_live_readings(stream, f"{out}/live", f"{out}/live-ckpt")
+                late = live.count_dropped_late(stream, f"{out}/late", f"{out}/late-ckpt")
+        assert_same(loaded, tables, live.LIVE_READINGS_LOAD_SQL)
+        assert_same(late, tables, live.STREAM_DROPPED_LATE_SQL)
+        report = live.live_load_report(spark, f"{out}/live").first()
+        assert report.loaded == loaded.count() and sum(report) == sum(map(len, chunks))
+        assert report.quarantined == spark.read.parquet(f"{out}/live/quarantine").count()
+
+
+def test_outcome_of_made_up_messages(spark):
+    t = "2025-10-01 09:00:00"
+    rows = [(1, t, "North", 350.0, 230.0), (2, t, "North", 350.0, 230.0), (3, t, "North", 350.0, 230.0), (5, "N/A", None, None, None),
+            (6, "N/A", None, None, None), (7, t, "North", float("nan"), 1.0), (8, t, "North", float("nan"), 1.0), (9, t, "north", 0.0, 1.0)]
+    df = spark.createDataFrame(rows, "msg_offset long, msg_time string, region string, consumption double, voltage double")
+    got = {r.msg_offset: r.outcome for r in live.with_outcome(df.where("msg_offset > 1"), df.where("msg_offset = 1"), block_size=2).collect()}
+    assert got == {2: "retry", 3: "retry", 5: "quarantined", 6: "retry", 7: "quarantined", 8: "retry", 9: "quarantined"}
+
+
+def test_dropped_messages_do_not_depend_on_the_batch_size(spark, mid_dir):
+    counted = [live.stream_dropped_late(spark, mid_dir, lateness, size).agg(F.sum("dropped")).first()[0]
+               for lateness, size in ((600.0, 1000), (600.0, 7), (60.0, 1000))]
+    assert 0 < counted[0] == counted[1] <= counted[2]
 
 
 def test_region_sequence_carries_counters_across_batches(spark, small_dir):
@@ -107,22 +136,13 @@ def test_incremental_read_then_nothing_left(spark, small_dir):
 
 
 
-def test_tumbling_average_over_batches_equals_batch(spark, small_dir):
-    from compare import duck
-
+def test_tumbling_windows_are_written_once_when_closed(spark, small_dir):
     folder, chunks = _split_topic(spark, small_dir, 3)
     out = tempfile.mkdtemp(prefix="meterlake-out-")
     for i, chunk in enumerate(chunks):
         _drop(spark, folder, chunk, i)
         stream = messages.tumbling_average(file_stream(spark, folder, "stream_messages", max_files=1))
-        writer = stream.writeStream.outputMode("update").foreachBatch(
-            batch_folder_writer(f"{out}/updates"))
-        run_available(writer, f"{out}/ckpt")
-    got = latest_versions(read_updates(spark, f"{out}/updates", stream.schema),
-                                   ["window_start", "region"]).toPandas()
-    want = duck(small_dir, messages.STREAM_TUMBLING_AVERAGE_SQL)
-    assert len(got) == len(want)
-    merged = got.merge(want, on=["window_start", "region"], suffixes=("", "_w"))
-    assert len(merged) == len(want)
-    assert (merged["readings"] == merged["readings_w"]).all()
-    assert ((merged["avg_consumption"] - merged["avg_consumption_w"]).abs() < 1e-9).all()
+        messages.write_closed_windows(stream, f"{out}/windows", f"{out}/ckpt")
+    closed = read_sink(spark, f"{out}/windows", stream.schema)
+    assert closed.count() == closed.select("window_start", "region").distinct().count() > 0
+    assert_same(closed.unionByName(messages.open_windows(spark, f"{out}/ckpt")), small_dir, messages.STREAM_TUMBLING_AVERAGE_SQL)
