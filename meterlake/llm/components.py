@@ -1,6 +1,7 @@
 """Connected components of a link table, by union-find inside tasks and link contraction between them.
 
-Every task joins its own links by union-find and gives each of its nodes the smallest node it is joined
+There are as many tasks as the links fill; when all fit in one, it finishes the work. Otherwise
+every task joins its own links by union-find and gives each of its nodes the smallest node it is joined
 with. A node may get several such roots, and a root may be a node elsewhere. So each round links the
 roots of a node with the smallest of them, and moves every node up to the root of its root. Links never
 become more, and each round lowers their ends, until every component is a star around its smallest node.
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from meterlake.session import cut_lineage
 
 #: Nodes that a task's union-find holds at once; later rounds join what falls into different blocks.
-BLOCK_NODES = 1_000_000
+BLOCK_NODES = 500_000
 
 
 def _joined(block_nodes: int):
@@ -56,7 +57,11 @@ def components(links: DataFrame, a: str = "a", b: str = "b", block_nodes: int =
     pairs = links.select(F.col(a).cast("long").alias("a"), F.col(b).cast("long").alias("b")).dropna()
     pairs = pairs.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
     while True:
-        near = cut_lineage(pairs.distinct().mapInArrow(_joined(block_nodes), "node long, root long"))
+        pairs = cut_lineage(pairs.distinct())
+        tasks = max(1, -(-2 * pairs.count() // block_nodes))
+        near = cut_lineage(pairs.coalesce(tasks).mapInArrow(_joined(block_nodes), "node long, root long"))
+        if tasks == 1:
+            return near
         ups = cut_lineage(near.groupBy("node").agg(F.min("root").alias("up")))
         above = ups.select(F.col("node").alias("root"), F.col("up").alias("top"))
         least = F.col("root") == F.col("up")
