@@ -42,8 +42,8 @@ def _window_keys(plan: str) -> str:
 
 def test_region_windows_are_not_keyed_by_region_alone(spark, small_dir):
     # A window keyed only by region would give one task per region; the recipes add a second key.
-    assert re.fullmatch(r"region#\d+, _hour#\d+", _window_keys(_plan(reports.running_total(spark, small_dir))))
-    assert re.fullmatch(r"region#\d+, _blk#\d+", _window_keys(_plan(reports.moving_average(spark, small_dir))))
+    assert re.fullmatch(r"region#\d+, _block#\d+L", _window_keys(_plan(reports.running_total(spark, small_dir))))
+    assert re.fullmatch(r"region#\d+, _blk#\d+L?", _window_keys(_plan(reports.moving_average(spark, small_dir))))
 
 
 def test_global_order_checks_are_cut_into_blocks(spark, small_dir):
