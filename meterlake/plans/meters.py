@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.numeric import exact, exact_sum, nan_to_null
 from meterlake.functions.time import hour_start
+from meterlake.operators.joins import broadcast_if_small
+from meterlake.operators.quality import invalid_category
 from meterlake.plans.quality import COMPARED
 from meterlake.plans.sqltext import dec, exact_total, nn
 from meterlake.schemas import READING_COLUMNS
-from meterlake.session import run_folder
+from meterlake.session import cut_lineage, run_folder
 from meterlake.sources.tables import read_table, readings
 
 
@@ -221,3 +223,58 @@ SELECT e.meter_id, e.read_at, coalesce(x, typical, usual) AS consumption, CAST(x
 FROM every e LEFT JOIN once o ON e.meter_id = o.meter_id AND e.read_at = o.read_at
 LEFT JOIN hours t ON e.meter_id = t.meter_id AND hour(e.read_at) = t.h
 """
+
+
+def trusted_readings(rows: DataFrame, corrections: DataFrame, grids: DataFrame) -> DataFrame:
+    """One row per different reading, repaired where possible: ``corrected``, ``region_recovered``, ``repeats`` (rows that
+    said the same under this or a later id) and ``reasons`` why it still cannot be used, empty for trusted ones.
+
+    A correction may name any id of the repeats; the latest counts, on a tie the larger value. A region that is none of
+    the four valid ones is that of the reading's grid.
+    """
+    usable = corrections.where("consumption is not null and not isnan(consumption)")
+    latest = usable.groupBy("reading_id").agg(F.max(F.struct("corrected_at", "consumption")).alias("fix"))
+    once = rows.join(broadcast_if_small(cut_lineage(latest)), "reading_id", "left").groupBy(*COMPARED).agg(
+        F.min("reading_id").alias("reading_id"), (F.count("*") - 1).alias("repeats"), F.max("fix").alias("fix"))
+    home = grids.groupBy("grid_code").agg(F.min_by("region_name", "grid_key").alias("home"))
+    known = ~invalid_category(F.col("region"))
+    repaired = once.join(broadcast_if_small(home), "grid_code", "left").withColumns({
+        "region": F.when(known, F.col("region")).otherwise(F.col("home")),
+        "region_recovered": F.when(known | invalid_category(F.col("home")), 0).otherwise(1),
+        "consumption": F.coalesce("fix.consumption", "consumption"), "corrected": F.col("fix").isNotNull().cast("int")})
+    reasons = F.array_compact(F.array(
+        F.when(invalid_category(F.col("region")), "unknown region"),
+        F.when(~F.coalesce(nan_to_null("consumption") > 0, F.lit(False)), "no positive consumption"),
+        F.when(nan_to_null("voltage").isNull(), "no voltage"), F.when(nan_to_null("frequency").isNull(), "no frequency")))
+    return repaired.select(*READING_COLUMNS, "corrected", "region_recovered", "repeats", reasons.alias("reasons"))
+
+
+def trusted_readings_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the one readings table that all reports can share.
+
+    Readings that cannot be used go to a quarantine table with the reasons, and a report counts trusted, quarantined and
+    removed rows, which add up to the input.
+    """
+    folder = run_folder(spark, "trusted_readings")
+    told = cut_lineage(trusted_readings(readings(spark, tables_dir), read_table(spark, tables_dir, "reading_corrections"),
+                                        read_table(spark, tables_dir, "grid_units")))
+    usable = F.size("reasons") == 0
+    told.where(~usable).drop("repeats").write.parquet(f"{folder}/quarantine")
+    told.agg(F.count_if(usable).alias("trusted"), F.count_if(~usable).alias("quarantined"),
+             F.coalesce(F.sum("repeats"), F.lit(0)).alias("removed")).write.parquet(f"{folder}/report")
+    return _written(told.where(usable).drop("repeats", "reasons"), f"{folder}/readings")
+
+
+TRUSTED_READINGS_BUILD_SQL = f"""
+WITH fixes AS (SELECT reading_id, max({{'at': corrected_at, 'x': consumption}}) AS fix FROM reading_corrections
+  WHERE {nn('consumption')} IS NOT NULL GROUP BY reading_id),
+once AS (SELECT min(m.reading_id) AS reading_id, {', '.join(COMPARED)}, max(fix) AS fix
+  FROM meter_readings m LEFT JOIN fixes f ON m.reading_id = f.reading_id GROUP BY {', '.join(COMPARED)}),
+homes AS (SELECT grid_code, arg_min(region_name, grid_key) AS home FROM grid_units GROUP BY grid_code),
+r AS (SELECT reading_id, ts, CASE WHEN region IN ('North', 'South', 'East', 'West') THEN region ELSE home END AS region, o.grid_code,
+  CASE WHEN fix IS NULL THEN consumption ELSE fix.x END AS consumption, voltage, frequency, CAST(fix IS NOT NULL AS INTEGER) AS corrected,
+  CASE WHEN region IN ('North', 'South', 'East', 'West') THEN 0 ELSE 1 END AS region_recovered
+  FROM once o LEFT JOIN homes h ON o.grid_code = h.grid_code)
+SELECT * FROM r WHERE region IN ('North', 'South', 'East', 'West') AND {nn('consumption')} > 0
+  AND {nn('voltage')} IS NOT NULL AND {nn('frequency')} IS NOT NULL
+"""

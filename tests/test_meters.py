@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterlake.plans import forecast, meters
-from meterlake.schemas import METER_INTERVALS, READINGS
+from meterlake.schemas import METER_INTERVALS, READING_CORRECTIONS, READINGS
 
 NAN = float("nan")
 
@@ -59,3 +59,18 @@ def test_forecast_errors_beat_the_repeated_week(spark, mid_dir, monkeypatch, tmp
     errors = spark.read.parquet(f"{tmp_path}/errors").first()
     assert got.count() == 4 * forecast.WEEK == spark.read.parquet(f"{tmp_path}/next_week").count()
     assert errors.forecast_error < errors.repeated_week_error
+
+
+def test_trusted_readings_of_made_up_rows(spark):
+    t, later = dt.datetime(2025, 10, 1), dt.datetime(2025, 11, 1)
+    rows = [(1, t, "North", "G1", 5.0, 230.0, 50.0), (4, t, "North", "G1", 5.0, 230.0, 50.0), (4, t, "North", "G1", 5.0, 230.0, 50.0),
+            (2, t, "north", "G2", NAN, 230.0, 50.0), (3, t, None, "G9", 5.0, 230.0, 50.0), (5, t, None, "G1", -1.0, None, NAN)]
+    fixes = [(4, 7.0, later, "a"), (1, 6.0, t, "b"), (2, 8.0, t, None), (2, NAN, later, None), (5, None, later, None)]
+    grids = [(1, "G1", "East"), (2, "G2", "South"), (3, "G2", "West")]
+    got = meters.trusted_readings(
+        spark.createDataFrame(rows, READINGS), spark.createDataFrame(fixes, READING_CORRECTIONS),
+        spark.createDataFrame(grids, "grid_key long, grid_code string, region_name string")).collect()
+    told = {r.reading_id: (r.region, r.consumption, r.corrected, r.region_recovered, r.repeats, r.reasons) for r in got}
+    assert told == {
+        1: ("North", 7.0, 1, 0, 2, []), 2: ("South", 8.0, 1, 1, 0, []), 3: (None, 5.0, 0, 0, 0, ["unknown region"]),
+        5: ("East", -1.0, 0, 1, 0, ["no positive consumption", "no voltage", "no frequency"])}
