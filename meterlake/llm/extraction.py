@@ -1,15 +1,16 @@
 """Main text of web pages, without the template of their site.
 
-Every page is parsed into an element tree. Elements that markup names as furniture (menus, footers, adverts,
-forms, comments) go at once. In the article, or the whole page if none is marked, each subtree is hashed,
-Spark counts on how many different pages of a host a subtree recurs, and those on a large share of the pages
-are site template and are deleted. What is left is the text.
+Every page is parsed into an element tree and each subtree of it is hashed. Spark counts on how many different
+pages of a host a subtree recurs; those on a large share of the pages are site template and are deleted.
+What markup marks on the page itself helps where nothing recurs: elements named as furniture (menus, footers,
+adverts, forms, comments) go, and where an article is marked, only the article counts. What is left is the text.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+import zlib
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -29,6 +30,9 @@ _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins k
                     "time tt u var wbr".split())
 _FURNITURE = frozenset("script style template noscript head title nav footer aside form button select textarea input iframe object "
                        "svg canvas menu dialog".split())
+#: Furniture whose content is no text, and elements that hold the whole page.
+_SILENT = frozenset("script style template noscript head title".split())
+_PAGE = frozenset(["", "html", "body"])
 _MAIN = frozenset(["article", "main"])
 _NAMED = re.compile(
     r"(?<!\bhas)(?<!\bhave)(?<!\bwith)(?<!\bno)(?<!\bwithout)(?<!_has)(?<!_with)(?<!_no)(?:^|[\s_-])(?:ads?|advert(?:s|isement|ising)?|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|header|masthead|menu|nav(?:bar|igation)?|"
@@ -102,33 +106,67 @@ def _mains(element: _Element) -> list[_Element]:
     return []
 
 
+class _Subtree:
+    """An open element: the hash of its tag and content so far, and that of the tags around it."""
+
+    __slots__ = ("tag", "place", "drop", "hidden", "kept", "first", "content", "filled")
+
+    def __init__(self, at: _Element, outer: _Subtree | None, chosen: bool, first: int) -> None:
+        self.tag, self.drop, self.first, self.filled = at.tag, at.drop and not chosen, first, False
+        self.hidden = not chosen and outer is not None and (self.drop or outer.hidden)
+        self.kept = chosen or (outer is not None and outer.kept and not self.drop)
+        place = outer.place if outer else 0
+        self.place = place if at.tag in _PAGE else zlib.crc32(at.tag.encode(errors="replace"), place)
+        self.content = hashlib.blake2b(at.tag.encode(errors="replace"), digest_size=8)
+
+    def add(self, part: bytes) -> None:
+        self.content.update(b"\0" + part)
+        self.filled = True
+
+    def key(self) -> int:
+        own = hashlib.blake2b(self.place.to_bytes(4, "big") + self.content.digest(), digest_size=8)
+        return int.from_bytes(own.digest(), "big", signed=True)
+
+
 def _read(html: str | None) -> tuple[list[str], list[tuple[int, int, int]]]:
-    """The words of the page's articles, or of the whole page if none is marked, and for every block in them
-    its first word, the word after its last, and the hash of its tag and text."""
+    """The words of the page's articles, or of the whole page if none is marked, and every subtree of the page:
+    its first of these words, the one after its last, and the hash of its place and content. Menus and other
+    subtrees without such words are listed too, as they may be unmarked on other pages of the site.
+
+    Subtrees are hashed from the hashes of those inside them. Furniture inside a subtree does not count for it.
+    """
     root = _Page(html or "").root
+    chosen = {id(x) for x in _mains(root) or [root]}
     words: list[str] = []
     line: list[str] = []
-    blocks: list[tuple[int, int, int]] = []
-    todo: list = [(x, -1) for x in reversed(_mains(root) or [root])]
+    subtrees: list[tuple[int, int, int]] = []
+    around: list[_Subtree] = []
+    todo: list = [root]
     while todo:
-        at, begun = todo.pop()
+        at = todo.pop()
         if isinstance(at, str):
             line.append(at)
             continue
-        block = at.tag not in _INLINE or at.main
-        if (block or at.drop) and line:
-            words += "".join(line).split()
-            line.clear()
-        if at.drop:
-            # What stands on both sides of it stays apart.
-            line.append(" ")
-        elif begun < 0:
-            todo.append((at, len(words)))
-            todo += [(x, -1) for x in reversed(at.parts)]
-        elif block and len(words) > begun and at.tag not in ("", "html", "body"):
-            own = f"{at.tag}\0{' '.join(words[begun:])}".encode(errors="replace")
-            blocks.append((begun, len(words), int.from_bytes(hashlib.blake2b(own, digest_size=8).digest(), "big", signed=True)))
-    return words, blocks
+        if at is not None and at.tag in _INLINE and not (at.drop or at.main):
+            todo += reversed(at.parts)
+            continue
+        found = "".join(line).split()
+        line.clear()
+        if found:
+            around[-1].add(" ".join(found).encode(errors="replace"))
+            if around[-1].kept:
+                words += found
+        if at is None:
+            done = around.pop()
+            if done.filled and done.tag not in _PAGE:
+                subtrees.append((done.first, len(words), done.key()))
+            if done.filled and around and (around[-1].hidden or not done.drop or len(words) > done.first):
+                around[-1].add(done.content.digest())
+        elif at.tag not in _SILENT:
+            around.append(_Subtree(at, around[-1] if around else None, id(at) in chosen, len(words)))
+            todo.append(None)
+            todo += reversed(at.parts)
+    return words, subtrees
 
 
 def main_text(html: str | None) -> str:
