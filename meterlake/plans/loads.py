@@ -10,21 +10,21 @@ from __future__ import annotations
 import uuid
 import zlib
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterlake.functions.levels import is_peak, load_level, load_level_left_closed
-from meterlake.functions.numeric import nan_to_null
+from meterlake.functions.numeric import EXACT, exact, nan_to_null
 from meterlake.functions.time import weekday_name
 from meterlake.operators import cleaning as C
 from meterlake.operators import loads as LD
 from meterlake.operators import reports as R
 from meterlake.operators.joins import broadcast_if_small
 from meterlake.operators.reports import file_profile
-from meterlake.plans.sqltext import clean_where, exact_mean, level_default, level_left_closed, nn, peak
+from meterlake.plans.sqltext import clean_where, dec, exact_mean, level_default, level_left_closed, nn, peak
 from meterlake.schemas import READINGS, READING_COLUMNS
-from meterlake.session import run_folder, table_folder
+from meterlake.session import cut_lineage, run_folder, table_folder
 from meterlake.sources import files, versioned
 from meterlake.sources.tables import read_table, readings
 
@@ -313,6 +313,64 @@ def append_with_defaults(spark: SparkSession, tables_dir: str, table: str | None
     return stored.join(given, "load_seq", "left_semi").drop("load_seq", "run_id")
 
 
+DAILY_CHANGES = ("load_seq long, region string, day date, readings_added long, kwh_added decimal(38,18), total_before decimal(38,18), "
+                 "total_after decimal(38,18), run_id string")
+
+
+def update_daily_totals(loads: DataFrame, table: str) -> DataFrame:
+    """Add those of ``loads`` that ``table`` does not have yet to its daily totals per region; returns all its changes.
+
+    Loads are applied by rising number. Changes, totals and applied loads are appended in this order, and only runs
+    with the last are read, so a run that was interrupted is simply run again. Sums are exact, so they do not depend
+    on how the loads are dealt out to runs.
+    """
+    spark, run_id = loads.sparkSession, uuid.uuid4().hex
+    run = F.lit(run_id).alias("run_id")
+    applied = versioned.complete_runs(spark, table, "runs", "load_seq long, run_id string").select("load_seq")
+    fresh = loads.join(broadcast_if_small(applied), "load_seq", "left_anti")
+    counted = fresh.where("region is not null and consumption > 0 and not isnan(consumption)")
+    added = counted.groupBy("load_seq", "region", F.to_date("ts").alias("day")).agg(
+        F.count("*").alias("readings_added"), F.sum(exact("consumption")).alias("kwh_added"))
+    upto = F.sum("kwh_added").over(Window.partitionBy("region", "day").orderBy("load_seq").rowsBetween(Window.unboundedPreceding, -1))
+    changes = added.join(daily_totals(spark, table), ["region", "day"], "left").withColumn("upto", upto).select(
+        "load_seq", "region", "day", "readings_added", "kwh_added",
+        F.when(F.col("total_kwh").isNotNull() | F.col("upto").isNotNull(),
+               F.coalesce("total_kwh", F.lit(0)) + F.coalesce("upto", F.lit(0))).cast(EXACT).alias("total_before"))
+    changes = cut_lineage(changes.withColumn("total_after", (F.coalesce("total_before", F.lit(0)) + F.col("kwh_added")).cast(EXACT)))
+    changes.select("*", run).write.mode("append").parquet(f"{table}/changes")
+    changes.groupBy("region", "day").agg(F.sum("kwh_added").alias("kwh")).select("*", run).write.mode("append").parquet(f"{table}/totals")
+    fresh.select("load_seq", run).distinct().write.mode("append").parquet(f"{table}/runs")
+    return versioned.complete_runs(spark, table, "changes", DAILY_CHANGES).drop("run_id")
+
+
+def daily_totals(spark: SparkSession, table: str) -> DataFrame:
+    """The current ``total_kwh`` per region and day; each run has stored what it added."""
+    parts = versioned.complete_runs(spark, table, "totals", "region string, day date, kwh decimal(38,18), run_id string")
+    return parts.groupBy("region", "day").agg(F.sum("kwh").alias("total_kwh"))
+
+
+def daily_totals_update(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """Keep each region's daily totals current as loads arrive, and list what every load changed.
+
+    ``table`` lasts from run to run, by default one for each ``tables_dir``. Returns the changes of all incoming loads.
+    """
+    table = table or table_folder(spark, f"daily_totals/{zlib.crc32(tables_dir.encode())}")
+    incoming = read_table(spark, tables_dir, "reading_loads")
+    changes = update_daily_totals(incoming.select("load_seq", "ts", "region", "consumption"), table)
+    given = broadcast_if_small(incoming.select("load_seq").distinct())
+    return changes.join(given, "load_seq", "left_semi").select(
+        "load_seq", "region", "day", "readings_added", *[F.col(c).cast("double").alias(c) for c in ("kwh_added", "total_before", "total_after")])
+
+
+DAILY_TOTALS_UPDATE_SQL = f"""
+WITH a AS (SELECT load_seq, region, CAST(ts AS DATE) AS day, count(*) AS readings_added, sum({dec('consumption')}) AS kwh
+  FROM reading_loads WHERE region IS NOT NULL AND {nn('consumption')} > 0 GROUP BY ALL)
+SELECT load_seq, region, day, readings_added, CAST(kwh AS DOUBLE) AS kwh_added,
+  CAST(sum(kwh) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS DOUBLE) AS total_before, CAST(sum(kwh) OVER w AS DOUBLE) AS total_after
+FROM a WINDOW w AS (PARTITION BY region, day ORDER BY load_seq)
+"""
+
+
 def apply_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply keyed consumption corrections and write the corrected table to a new location."""
     base = run_folder(spark, "corrections")

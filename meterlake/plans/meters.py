@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from meterlake.functions.numeric import exact, exact_sum, nan_to_null
 from meterlake.functions.time import hour_start
 from meterlake.operators.joins import broadcast_if_small
 from meterlake.operators.quality import invalid_category
+from meterlake.operators.windows import BLOCK_ROWS, time_blocks
 from meterlake.plans.quality import COMPARED
 from meterlake.plans.sqltext import dec, exact_total, nn
 from meterlake.schemas import READING_COLUMNS
@@ -278,3 +281,130 @@ r AS (SELECT reading_id, ts, CASE WHEN region IN ('North', 'South', 'East', 'Wes
 SELECT * FROM r WHERE region IN ('North', 'South', 'East', 'West') AND {nn('consumption')} > 0
   AND {nn('voltage')} IS NOT NULL AND {nn('frequency')} IS NOT NULL
 """
+
+
+def outside_episodes(rows: DataFrame, low: float, high: float, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Unbroken runs of ``voltage`` below ``low`` or above ``high`` in each grid's order of ``ts, reading_id``.
+
+    A reading is told by how many normal ones its grid had before it: those of an episode share that number with the
+    normal reading that ends it. The numbers are counted by blocks of time, so a grid with very many readings
+    and an episode of any length spread over many tasks.
+    """
+    told = rows.select("reading_id", "ts", "grid_code", "voltage", (~F.col("voltage").between(low, high)).alias("outside"))
+    blocks = time_blocks(told, "grid_code", "ts", (~F.col("outside")).cast("long"), block_rows)
+    inside = Window.partitionBy("grid_code", "_block").orderBy("ts", "reading_id").rowsBetween(Window.unboundedPreceding, -1)
+    normal = F.coalesce("_before", F.lit(0)) + F.coalesce(F.sum((~F.col("outside")).cast("long")).over(inside), F.lit(0))
+    out = lambda c: F.when(F.col("outside"), c)
+    runs = blocks.withColumn("normal", normal).groupBy("grid_code", "normal").agg(
+        F.min(out(F.struct("ts", "reading_id"))).alias("first"), F.max(F.when(~F.col("outside"), F.col("ts"))).alias("restored_at"),
+        F.count_if("outside").alias("readings"), F.min(out(F.col("voltage"))).alias("min_voltage"), F.max(out(F.col("voltage"))).alias("max_voltage"))
+    return runs.where("readings > 0").select(
+        F.col("first.reading_id").alias("first_reading_id"), "grid_code", F.col("first.ts").alias("started_at"), "restored_at", "readings",
+        "min_voltage", "max_voltage")
+
+
+def voltage_episodes(spark: SparkSession, tables_dir: str, low: float = 220.0, high: float = 240.0) -> DataFrame:
+    """Every period in which a grid's voltage stayed outside the normal band, as evidence of poor supply.
+
+    Readings that were delivered again count once; those without a grid or a voltage are left out.
+    """
+    known = readings(spark, tables_dir).where("grid_code is not null and voltage is not null and not isnan(voltage)")
+    once = known.groupBy(*COMPARED).agg(F.min("reading_id").alias("reading_id"))
+    return outside_episodes(cut_lineage(once.select("reading_id", "ts", "grid_code", "voltage")), low, high)
+
+
+VOLTAGE_EPISODES_SQL = f"""
+WITH once AS ({DEDUPLICATE_READINGS_SQL}),
+r AS (SELECT reading_id, ts, grid_code, voltage, voltage < 220 OR voltage > 240 AS outside, lead(ts) OVER w AS following,
+  row_number() OVER w AS place FROM once WHERE grid_code IS NOT NULL AND {nn('voltage')} IS NOT NULL WINDOW w AS (PARTITION BY grid_code ORDER BY ts, reading_id)),
+runs AS (SELECT *, place - row_number() OVER (PARTITION BY grid_code ORDER BY place) AS run FROM r WHERE outside)
+SELECT arg_min(reading_id, place) AS first_reading_id, grid_code, min(ts) AS started_at, arg_max({{'t': following}}, place).t AS restored_at,
+  count(*) AS readings, min(voltage) AS min_voltage, max(voltage) AS max_voltage
+FROM runs GROUP BY grid_code, run
+"""
+
+
+def meter_level_shifts(spark: SparkSession, tables_dir: str, min_values: int = 18, min_days: int = 7) -> DataFrame:
+    """The day on which a customer meter's use changed for good, as after tampering, a defect or a new heating system.
+
+    Each day is reduced to its median. Of all days that leave ``min_days`` on both sides, the one is taken that splits
+    the days into the two most even parts; how much of the variation the step explains tells real shifts from noise.
+    """
+    valid = _intervals(spark, tables_dir).where("consumption >= 0 and not isnan(consumption)")
+    days = valid.groupBy("meter_id", F.to_date("read_at").alias("day")).agg(F.median("consumption").alias("level"), F.count("*").alias("n"))
+    days = days.where(F.col("n") >= min_values).select("meter_id", "day", "level", exact("level").alias("x"))
+    meter = Window.partitionBy("meter_id")
+    earlier = meter.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    later = meter.orderBy("day").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    mean = lambda w: (F.sum("x").over(w).cast("double") / F.count("x").over(w))
+    splits = days.select(
+        "meter_id", F.col("day").alias("shifted_on"), "level", F.count("x").over(earlier).alias("before"), F.count("x").over(later).alias("after"),
+        mean(earlier).alias("level_before"), mean(later).alias("level_after"), mean(meter).alias("usual"),
+        (F.min("level").over(meter) < F.max("level").over(meter)).alias("varied"))
+    # What a split takes from the squared differences; the rest is left within the two parts.
+    step = F.col("level_before") - F.col("level_after")
+    splits = splits.withColumns({
+        "gain": F.col("before") * F.col("after") / (F.col("before") + F.col("after")) * step * step,
+        "spread": F.sum((F.col("level") - F.col("usual")) * (F.col("level") - F.col("usual"))).over(meter)})
+    possible = splits.where(F.col("varied") & (F.col("before") >= min_days) & (F.col("after") >= min_days))
+    # Equal gains may differ in their last digits.
+    best = possible.groupBy("meter_id").agg(F.min_by(
+        F.struct("shifted_on", "level_before", "level_after", (F.col("gain") / F.col("spread")).alias("explained")),
+        F.struct(-F.round(F.col("gain") / F.col("spread"), 12), "shifted_on")).alias("best"))
+    return best.select("meter_id", "best.*")
+
+
+METER_LEVEL_SHIFTS_SQL = f"""
+WITH once AS (SELECT DISTINCT meter_id, read_at, consumption FROM meter_intervals WHERE {nn('consumption')} >= 0),
+days AS (SELECT meter_id, CAST(read_at AS DATE) AS day, median(consumption) AS level FROM once GROUP BY ALL HAVING count(*) >= 18),
+splits AS (SELECT a.meter_id, a.day AS shifted_on, avg(b.level) FILTER (WHERE b.day < a.day) AS level_before,
+  avg(b.level) FILTER (WHERE b.day >= a.day) AS level_after, var_pop(b.level) * count(*) AS whole,
+  var_pop(b.level) FILTER (WHERE b.day < a.day) * count(*) FILTER (WHERE b.day < a.day)
+    + var_pop(b.level) FILTER (WHERE b.day >= a.day) * count(*) FILTER (WHERE b.day >= a.day) AS parts
+  FROM days a JOIN days b ON a.meter_id = b.meter_id GROUP BY a.meter_id, a.day
+  HAVING count(*) FILTER (WHERE b.day < a.day) >= 7 AND count(*) FILTER (WHERE b.day >= a.day) >= 7 AND min(b.level) < max(b.level))
+SELECT meter_id, shifted_on, level_before, level_after, 1 - parts / whole AS explained FROM splits
+QUALIFY row_number() OVER (PARTITION BY meter_id ORDER BY round(parts / whole, 12), shifted_on) = 1
+"""
+
+
+#: Starting points from which segments are sought; the best division counts.
+SEGMENT_STARTS = 8
+
+
+def load_segments(profiles: DataFrame, segments: int = 4) -> tuple[DataFrame, DataFrame]:
+    """``meter_id, segment, distance`` of ``profiles`` (``meter_id, profile``) and each segment's number of meters and centre.
+
+    Profiles are compared by their shares of the day, so that a large and a small household are alike. Meters without
+    a whole profile, or without use, have no segment.
+    """
+    total = F.aggregate("profile", F.lit(0.0), lambda a, x: a + x)
+    shapes = profiles.select("meter_id", F.when(total > 0, F.transform("profile", lambda x: x / total)).alias("shape"))
+    shapes = cut_lineage(shapes)
+    known = shapes.where("shape is not null")
+    distinct = [r.shape for r in known.select("shape").distinct().limit(segments + 1).collect()]
+    if len(distinct) <= segments:
+        told = known.withColumn("part", F.array_position(F.array(*[F.array(*map(F.lit, d)) for d in distinct]), F.col("shape")).cast("int")) \
+            if distinct else known.withColumn("part", F.lit(0))
+    else:
+        points = known.withColumn("features", array_to_vector("shape")).cache()
+        models = [KMeans(k=segments, seed=s, maxIter=100, tol=1e-6, predictionCol="part").fit(points) for s in range(SEGMENT_STARTS)]
+        told = cut_lineage(min(models, key=lambda m: m.summary.trainingCost).transform(points).select("meter_id", "shape", "part"))
+        points.unpersist()
+    centres = told.groupBy("part").agg(F.count("*").alias("meters"), F.array(*[F.avg(F.col("shape")[h]) for h in range(24)]).alias("centre"))
+    # One row per segment.
+    centres = cut_lineage(centres.withColumn("segment", F.row_number().over(Window.orderBy(F.desc("meters"), "part"))))
+    apart = F.sqrt(F.aggregate(F.zip_with("shape", "centre", lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda a, x: a + x))
+    placed = told.join(F.broadcast(centres), "part").select("meter_id", "segment", apart.alias("distance"))
+    none = shapes.where("shape is null").select("meter_id", F.lit(None).cast("int").alias("segment"), F.lit(None).cast("double").alias("distance"))
+    return placed.unionByName(none), centres.select("segment", "meters", "centre")
+
+
+def meter_load_segments(spark: SparkSession, tables_dir: str, segments: int = 4) -> DataFrame:
+    """Group customer meters by the shape of their typical day, for tariffs and load planning.
+
+    The segments' centres and numbers of meters are written as a table.
+    """
+    placed, centres = load_segments(meter_daily_profile(spark, tables_dir).select("meter_id", "profile"), segments)
+    centres.write.parquet(f"{run_folder(spark, 'meter_load_segments')}/centres")
+    return placed

@@ -15,6 +15,7 @@ MODULES = [
     "meterlake.streaming.messages",
     "meterlake.streaming.keyed",
     "meterlake.streaming.live",
+    "meterlake.streaming.baseline",
 ]
 
 # Results whose row order is part of what they return.
