@@ -1,9 +1,11 @@
 """Approximate nearest neighbours by cosine with a hierarchical k-means tree.
 
-The tree is fitted to a bounded sample of the vectors; then every vector is sent to a leaf. A query walks the
-tree best bin first: a priority queue always opens the most similar node that is left. How many leaves it
-visits is calibrated on the sample, widening until the wanted recall is reached. Leaves are dealt out in
-chunks, so a leaf full of copies is searched by many tasks, and every score is computed exactly.
+The tree is fitted to a bounded sample of the vectors; then every vector is sent to a leaf. Leaves that hold many
+vectors are split further, each by a tree of its own that a task fits to a sample of them, so that a query
+reads a smaller share of a larger table. A query walks the tree best bin first: a priority queue always opens the
+most similar node that is left. How many leaves it visits is calibrated on the true neighbours of some vectors,
+widening until the wanted recall is reached. Leaves are dealt out in chunks, so a leaf full of copies is
+searched by many tasks, and every score is computed exactly.
 """
 
 from __future__ import annotations
@@ -23,6 +25,8 @@ SAMPLE, PROBES = 20_000, 300
 BRANCHES, LEAF = 8, 100
 RECALL = 0.97
 CHUNK = 4096
+#: Vectors from which on a leaf is split further, and how many of them its own tree is fitted to, about.
+LARGE, PART = 50_000, 5_000
 
 
 class KMeansTree:
@@ -57,6 +61,15 @@ class KMeansTree:
         near = (own @ centres.T).argmax(axis=1)
         return [(centres[k], own[near == k]) for k in np.unique(near)]
 
+    def graft(self, leaf: int, centres: np.ndarray, parents: np.ndarray, sizes: np.ndarray) -> None:
+        """Put another tree, given by its nodes below the root, in the place of ``leaf``. Its root is node 0."""
+        start = len(self.children) - 1
+        self.children += [[] for _ in parents]
+        for node, parent in enumerate(parents.tolist(), start + 1):
+            self.children[start + parent if parent else leaf].append(node)
+        self.sizes += sizes.tolist()
+        self.centres = np.concatenate([self.centres, centres])
+
     def leaves_of(self, vectors: np.ndarray) -> np.ndarray:
         """The leaf of each vector."""
         out = np.zeros(len(vectors), dtype=np.int64)
@@ -84,16 +97,15 @@ class KMeansTree:
         return found
 
 
-def calibrated(tree: KMeansTree, vectors: np.ndarray, k: int, recall: float = RECALL, probes: int = PROBES) -> int:
-    """Leaves that probes from the sample must visit to find ``recall`` of their ``k`` nearest."""
-    leaf = tree.leaves_of(vectors)
-    probe = vectors[:: max(1, len(vectors) // probes)]
-    near = np.argpartition(-(probe @ vectors.T), min(k, len(vectors) - 1), axis=1)[:, : k + 1]
-    total = len(set(leaf.tolist()))
-    ranks = [{node: i for i, node in enumerate(tree.visited(q, total, 0))} for q in probe]
-    needed = np.array([[r.get(node, total) for node in leaf[row]] for r, row in zip(ranks, near)])
+def calibrated(tree: KMeansTree, probes: np.ndarray, near: list[list[int]], recall: float = RECALL) -> int:
+    """Leaves that ``probes`` must visit to find ``recall`` of their nearest vectors, which are in the leaves ``near``."""
+    total = sum(not c for c in tree.children)
+    needed = []
+    for probe, leaves in zip(probes, near):
+        rank = {node: i for i, node in enumerate(tree.visited(probe, total, 0))}
+        needed += [rank[leaf] for leaf in leaves]
     visits = 1
-    while visits < total and (needed < visits).mean() < recall:
+    while needed and visits < total and (np.array(needed) < visits).mean() < recall:
         visits += max(1, visits // 4)
     return visits
 
@@ -116,6 +128,53 @@ def _assigned(tree):
     return run
 
 
+def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The nodes below the root of a tree for the vectors of one leaf."""
+    rows = pa.Table.from_batches(batches)
+    tree = KMeansTree(_unit(_matrix(rows["vector"].combine_chunks())))
+    parents = {child: node for node, children in enumerate(tree.children) for child in children}
+    nodes = range(1, len(tree.children))
+    yield pa.record_batch({
+        "leaf": pa.array([rows["leaf"][0].as_py()] * len(nodes), pa.int64()), "node": pa.array(nodes, pa.int64()),
+        "parent": pa.array([parents[n] for n in nodes], pa.int64()), "size": pa.array(tree.sizes[1:], pa.int64()),
+        "centre": pa.array(tree.centres[1:].tolist(), pa.list_(pa.float64()))})
+
+
+def _deepened(tree: KMeansTree, placed: DataFrame, large: int) -> bool:
+    """Split the leaves of ``tree`` that have ``large`` or more vectors; whether there were any.
+
+    Each new tree has a bounded size, and so has the whole."""
+    full = placed.groupBy("leaf").agg(F.count("*").alias("n")).where(F.col("n") >= large)
+    part = placed.join(F.broadcast(full), "leaf").where(F.rand(7) < PART / F.col("n")).select("leaf", "vector")
+    nodes = part.groupBy("leaf").applyInArrow(lambda t: pa.Table.from_batches(_split(t.to_batches())),
+                                              "leaf long, node long, parent long, size long, centre array<double>").orderBy("leaf", "node").toArrow()
+    leaves = nodes["leaf"].to_numpy()
+    for leaf in np.unique(leaves).tolist():
+        own = nodes.slice(int(np.searchsorted(leaves, leaf)), int((leaves == leaf).sum()))
+        tree.graft(leaf, _matrix(own["centre"].combine_chunks()), own["parent"].to_numpy(), own["size"].to_numpy())
+    return len(leaves) > 0
+
+
+def _nearest_leaves(ids: np.ndarray, probes: np.ndarray, k: int):
+    """For each probe the ``k`` nearest vectors of a task and their leaves."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scores, leaves = np.empty((len(ids), 0)), np.empty((len(ids), 0), dtype=np.int64)
+        for batch in batches:
+            for a in range(0, batch.num_rows, CHUNK):
+                part = batch.slice(a, CHUNK)
+                new = probes @ _unit(_matrix(part.column(2))).T
+                new[ids[:, None] == part.column(1).to_numpy()] = -np.inf
+                scores = np.concatenate([scores, new], axis=1)
+                leaves = np.concatenate([leaves, np.broadcast_to(part.column(0).to_numpy(), new.shape)], axis=1)
+                best = np.argpartition(-scores, min(k, scores.shape[1]) - 1, axis=1)[:, :k]
+                scores, leaves = np.take_along_axis(scores, best, 1), np.take_along_axis(leaves, best, 1)
+        kept = scores > -np.inf
+        yield pa.record_batch({"probe": pa.array(np.nonzero(kept)[0], pa.int64()), "score": pa.array(scores[kept]), "leaf": pa.array(leaves[kept])})
+
+    return run
+
+
 def _routed(tree, leaves: int, least: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -169,7 +228,7 @@ def _searched(k: int):
     return run
 
 
-def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, recall: float = RECALL) -> DataFrame:
+def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, recall: float = RECALL, large: int = LARGE) -> DataFrame:
     """The ``k`` nearest of ``vectors`` (``id, vector``) to each of ``queries``: ``query_id, rank, vec_id, score``.
 
     A query is not its own neighbour. Ties go to the smaller id. Vectors that are null, zero, hold null or
@@ -187,14 +246,26 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, recall: float =
     if common is None:
         return spark.createDataFrame([], empty)
     vectors, queries = vectors.where(F.size("vector") == common.n), queries.where(F.size("vector") == common.n)
-    sample = vectors.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("id", "vector").toArrow()["vector"].combine_chunks()
-    sample = _unit(_matrix(sample))
+    sample = vectors.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("id", "vector").toArrow()
+    ids, sample = sample["id"].to_numpy(), _unit(_matrix(sample["vector"].combine_chunks()))
     fitted = KMeansTree(sample)
-    leaves = calibrated(fitted, sample, k, recall)
-    tree = spark.sparkContext.broadcast(fitted)
 
     schema = "leaf long, id long, vector array<double>"
-    placed = stored(vectors.mapInArrow(_assigned(tree), schema), "leaves")
+    place = lambda: stored(vectors.mapInArrow(_assigned(spark.sparkContext.broadcast(fitted)), schema), "leaves")
+    placed = place()
+    if _deepened(fitted, placed, large):
+        placed = place()
+    every = max(1, len(sample) // PROBES)
+    ids, probes = ids[::every], sample[::every]
+    best = Window.partitionBy("probe").orderBy(F.desc("score"), "leaf")
+    found = placed.mapInArrow(_nearest_leaves(ids, probes, k), "probe long, score double, leaf long").withColumn("rank", F.row_number().over(best))
+    near = [[] for _ in ids]
+    # A few rows for each of the probes.
+    for row in found.where(F.col("rank") <= k).select("probe", "leaf").collect():
+        near[row.probe].append(row.leaf)
+    leaves = calibrated(fitted, probes, near, recall)
+    tree = spark.sparkContext.broadcast(fitted)
+
     # One row per leaf of a tree of bounded size.
     chunks = F.broadcast(placed.groupBy("leaf").agg(F.ceil(F.count("*") / CHUNK).alias("chunks")))
     held = placed.join(chunks, "leaf").select("leaf", F.expr("pmod(xxhash64(id), chunks)").alias("chunk"), F.lit(0).alias("side"), "id", "vector")
