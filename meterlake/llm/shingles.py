@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 WORDS = 5
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 
 _RANDOM = np.random.default_rng(20_240_607)
 _BYTE = _RANDOM.integers(1, 1 << 63, 256, dtype=np.uint64)
