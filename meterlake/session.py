@@ -67,3 +67,9 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, on any file system Spark reaches; other failures to look are raised."""
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether ``pattern`` matches a file or folder, on any file system Spark reaches; other failures to look are raised."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    return bool(target.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(target))

@@ -267,7 +267,7 @@ def write_closed_windows(windows: DataFrame, path: str, checkpoint: str) -> None
 
 
 def open_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """The windows that the watermark has not passed yet, as they stand in the stream's state."""
+    """The windows that the watermark has not passed yet, as they stand in the stream's state (it must have had a batch)."""
     state = spark.read.format("statestore").load(checkpoint)
     # Keys are window and region; the last two values are the running total and the number of readings.
     window, region = (F.col(f"key.`{c}`") for c in state.schema["key"].dataType.names)
@@ -283,7 +283,9 @@ def stream_tumbling_average(spark: SparkSession, tables_dir: str, lateness: str
     base = run_folder(spark, "stream_tumbling")
     out = tumbling_average(file_stream(spark, tables_dir, TOPIC), lateness=lateness)
     write_closed_windows(out, f"{base}/windows", f"{base}/_checkpoint")
-    return read_sink(spark, f"{base}/windows", out.schema).unionByName(open_windows(spark, f"{base}/_checkpoint"))
+    closed = read_sink(spark, f"{base}/windows", out.schema)
+    # A topic without any file yet leaves no state.
+    return closed.unionByName(open_windows(spark, f"{base}/_checkpoint")) if path_exists(spark, f"{base}/_checkpoint/state") else closed
 
 
 STREAM_TUMBLING_AVERAGE_SQL = r"""

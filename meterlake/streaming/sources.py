@@ -1,6 +1,6 @@
 """Stream sources and the run helper.
 
-Topics arrive as Parquet files in a folder. A file stream keeps the list of files it has read in
+Topics arrive as Parquet files, or folders of them, in a folder. A file stream keeps the list of files it has read in
 its checkpoint, so a restarted query reads only new files; with a Kafka topic the same jobs work
 on a ``readStream.format("kafka")`` source whose value is parsed into the same columns.
 """
@@ -12,7 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from meterlake.schemas import TABLES
-from meterlake.session import path_exists
+from meterlake.session import any_match, path_exists
+
+
+def topic_path(folder: str, table: str, pattern: str | None = None) -> str:
+    """What holds the topic's messages in ``folder``: files, and folders of part files as Spark writes them."""
+    return f"{folder.rstrip('/')}/{pattern or f'{table}*.parquet'}"
 
 
 def file_stream(
@@ -23,10 +28,10 @@ def file_stream(
     max_files: int | None = None,
 ) -> DataFrame:
     """Stream the Parquet files of ``table`` in ``folder`` with the table's declared schema."""
-    reader = spark.readStream.schema(TABLES[table]).option("pathGlobFilter", pattern or f"{table}*.parquet")
+    reader = spark.readStream.schema(TABLES[table])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.parquet(folder)
+    return reader.parquet(topic_path(folder, table, pattern))
 
 
 def kafka_stream(
@@ -67,8 +72,8 @@ def run_available(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
 
 def topic_rows(spark: SparkSession, folder: str, table: str, pattern: str | None = None) -> int:
     """Messages that the files of a topic hold, counted from the files and not from a query's short progress history."""
-    reader = spark.read.schema(TABLES[table]).option("pathGlobFilter", pattern or f"{table}*.parquet")
-    return reader.parquet(folder).count()
+    path = topic_path(folder, table, pattern)
+    return spark.read.schema(TABLES[table]).parquet(path).count() if any_match(spark, path) else 0
 
 
 def batch_folder_writer(path: str):

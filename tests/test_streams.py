@@ -146,3 +146,18 @@ def test_tumbling_windows_are_written_once_when_closed(spark, small_dir):
     closed = read_sink(spark, f"{out}/windows", stream.schema)
     assert closed.count() == closed.select("window_start", "region").distinct().count() > 0
     assert_same(closed.unionByName(messages.open_windows(spark, f"{out}/ckpt")), small_dir, messages.STREAM_TUMBLING_AVERAGE_SQL)
+
+
+def test_topics_stored_as_folders_of_part_files(spark, small_dir, tmp_path):
+    for table in ("stream_messages", "keyed_messages"):
+        read_table(spark, small_dir, table).repartition(3).write.parquet(f"{tmp_path}/{table}.parquet")
+    assert_same(messages.stream_tumbling_average(spark, str(tmp_path)), small_dir, messages.STREAM_TUMBLING_AVERAGE_SQL)
+    assert_same(messages.stream_ingest_messages(spark, str(tmp_path)), small_dir, messages.STREAM_INGEST_MESSAGES_SQL)
+    assert_same(keyed.stream_keyed_offsets(spark, str(tmp_path)), small_dir, keyed.STREAM_KEYED_OFFSETS_SQL)
+    info = messages.ingest_messages(spark, str(tmp_path), f"{tmp_path}/out", f"{tmp_path}/out-ckpt")
+    assert info["produced"] == read_table(spark, small_dir, "stream_messages").count()
+
+
+def test_a_topic_without_files_has_no_windows(spark, tmp_path):
+    assert messages.stream_tumbling_average(spark, str(tmp_path)).count() == 0
+    assert messages.ingest_messages(spark, str(tmp_path), f"{tmp_path}/out", f"{tmp_path}/out-ckpt")["produced"] == 0
