@@ -47,6 +47,15 @@ def time_blocks(df: DataFrame, key: str, ts: str, x: Column, rows: int = BLOCK_R
     return df.join(broadcast_if_small(minutes), same).drop("_key", "_minute")
 
 
+def order_blocks(df: DataFrame, order: list[str], rows: int = BLOCK_ROWS) -> DataFrame:
+    """``df`` with ``_block``, the number of each row's part when all rows in ``order`` are cut into parts of about
+    ``rows`` rows. Each part has a task of its own, so a task's memory does not grow with ``df``."""
+    parts = df.count() // rows + 1
+    # Parts are cut by a sample of the rows, so they are stored before anything is counted by them.
+    cut = cut_lineage(df.repartitionByRange(parts, *order).withColumn("_block", F.spark_partition_id()))
+    return cut.repartitionById(parts, F.col("_block"))
+
+
 def running_total(df: DataFrame, key: str = "region", ts: str = "ts", measure: str = "consumption", rows: int = BLOCK_ROWS) -> DataFrame:
     """Cumulative exact sum per key in time order; rows with equal timestamps share one total."""
     x = exact(nan_to_null(measure))

@@ -11,7 +11,7 @@ from meterlake.functions.numeric import exact, exact_sum, nan_to_null
 from meterlake.functions.time import hour_start
 from meterlake.operators.joins import broadcast_if_small
 from meterlake.operators.quality import invalid_category
-from meterlake.operators.windows import BLOCK_ROWS, time_blocks
+from meterlake.operators.windows import BLOCK_ROWS, order_blocks
 from meterlake.plans.quality import COMPARED
 from meterlake.plans.sqltext import dec, exact_total, nn
 from meterlake.schemas import READING_COLUMNS
@@ -287,15 +287,21 @@ def outside_episodes(rows: DataFrame, low: float, high: float, block_rows: int =
     """Unbroken runs of ``voltage`` below ``low`` or above ``high`` in each grid's order of ``ts, reading_id``.
 
     A reading is told by how many normal ones its grid had before it: those of an episode share that number with the
-    normal reading that ends it. The numbers are counted by blocks of time, so a grid with very many readings
-    and an episode of any length spread over many tasks.
+    normal reading that ends it. The numbers are counted by blocks of consecutive readings, so a grid with very many
+    readings and an episode of any length spread over many tasks.
     """
     told = rows.select("reading_id", "ts", "grid_code", "voltage", (~F.col("voltage").between(low, high)).alias("outside"))
-    blocks = time_blocks(told, "grid_code", "ts", (~F.col("outside")).cast("long"), block_rows)
+    blocks = order_blocks(told, ["grid_code", "ts", "reading_id"], block_rows)
+    calm = (~F.col("outside")).cast("long")
+    earlier = Window.partitionBy("grid_code").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = blocks.groupBy("grid_code", "_block").agg(F.sum(calm).alias("n")).withColumn("before", F.sum("n").over(earlier))
+    # Only the first grid of a block can have readings in earlier ones, so this is one row per block at most.
+    starts = F.broadcast(starts.where("before > 0").select("grid_code", "_block", "before"))
     inside = Window.partitionBy("grid_code", "_block").orderBy("ts", "reading_id").rowsBetween(Window.unboundedPreceding, -1)
-    normal = F.coalesce("_before", F.lit(0)) + F.coalesce(F.sum((~F.col("outside")).cast("long")).over(inside), F.lit(0))
+    counted = blocks.withColumn("normal", F.coalesce(F.sum(calm).over(inside), F.lit(0))).join(starts, ["grid_code", "_block"], "left")
+    normal = F.col("normal") + F.coalesce("before", F.lit(0))
     out = lambda c: F.when(F.col("outside"), c)
-    runs = blocks.withColumn("normal", normal).groupBy("grid_code", "normal").agg(
+    runs = counted.withColumn("normal", normal).groupBy("grid_code", "normal").agg(
         F.min(out(F.struct("ts", "reading_id"))).alias("first"), F.max(F.when(~F.col("outside"), F.col("ts"))).alias("restored_at"),
         F.count_if("outside").alias("readings"), F.min(out(F.col("voltage"))).alias("min_voltage"), F.max(out(F.col("voltage"))).alias("max_voltage"))
     return runs.where("readings > 0").select(

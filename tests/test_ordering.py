@@ -91,3 +91,17 @@ def test_time_windows_of_a_dense_hour_use_many_blocks(spark):
             (windows.running_total(df, rows=20), F.sum("consumption").over(in_order)),
             (windows.moving_average(df, rows=20), F.round(F.avg("consumption").over(in_order.orderBy("ts", "reading_id").rowsBetween(-4, 0)), 2))):
         assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, df.withColumn("w", want).collect()), key=str)
+
+
+def test_order_blocks_are_even_and_in_tasks_of_their_own(spark):
+    from meterlake.operators import windows
+
+    # One key sends nearly everything, and within the same second.
+    df = spark.range(20_000).select(F.when(F.col("id") % 50 > 0, "a").otherwise("b").alias("key"), (F.hash("id") % 3).alias("ts"), "id")
+    blocks = windows.order_blocks(df, ["key", "ts", "id"], rows=1000)
+    held = blocks.groupBy("_block", F.spark_partition_id().alias("task")).agg(
+        F.count("*").alias("n"), F.min(F.struct("key", "ts", "id")).alias("first"), F.max(F.struct("key", "ts", "id")).alias("last"))
+    held = held.orderBy("_block").collect()
+    assert sum(r.n for r in held) == 20_000 and max(r.n for r in held) < 3000
+    assert len({r.task for r in held}) == len({r._block for r in held}) == len(held) > 10
+    assert all(a.last < b.first for a, b in zip(held, held[1:]))
