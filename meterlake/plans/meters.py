voltage_episodes: find episodes day by day, order only what lasts over midnight

Symptom: The readings were shuffled four times: to drop repeats, to sort them over all grids, to deal the sorted blocks to tasks, and to put episodes together.
Evidence: On 4.2 million readings (0.06 GB) 404 MB were shuffled, of which 144 MB dropped repeats and 260 MB looked for episodes.
Fix: Readings are dealt out once by grid and day and made into episodes there. Only the runs at the start or end of a day, two a day and grid at most, are ordered over all days and joined. The readings of one grid and day share a task now.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 605 -> 608 s, shuffle 4.02 -> 2.39 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 2863 -> 2334 s, shuffle 23.74 -> 14.18 GB, spill 0.00 -> 0.00 GB, read 3.47 -> 3.47 GB, longest task 16 -> 19 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 603 -> 549 s, shuffle 4.01 -> 2.37 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -287,28 +287,42 @@ def outside_episodes(rows: DataFrame, low: float, high: float, block_rows: int =
     """Unbroken runs of ``voltage`` below ``low`` or above ``high`` in each grid's order of ``ts, reading_id``.
 
     A reading is told by how many normal ones its grid had before it: those of an episode share that number with the
-    normal reading that ends it. The numbers are counted by blocks of consecutive readings, so a grid with very many
-    readings and an episode of any length spread over many tasks.
+    normal reading that ends it. Each day of a grid is numbered by itself, so a grid with very many readings spreads over
+    many tasks. Only what begins or ends a day can belong to an episode of several days, and only that, two rows a day
+    at most, is put in order over all days.
     """
-    told = rows.select("reading_id", "ts", "grid_code", "voltage", (~F.col("voltage").between(low, high)).alias("outside"))
-    blocks = order_blocks(told, ["grid_code", "ts", "reading_id"], block_rows)
-    calm = (~F.col("outside")).cast("long")
-    earlier = Window.partitionBy("grid_code").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    starts = blocks.groupBy("grid_code", "_block").agg(F.sum(calm).alias("n")).withColumn("before", F.sum("n").over(earlier))
-    # Only the first grid of a block can have readings in earlier ones, so this is one row per block at most.
-    starts = F.broadcast(starts.where("before > 0").select("grid_code", "_block", "before"))
-    inside = Window.partitionBy("grid_code", "_block").orderBy("ts", "reading_id").rowsBetween(Window.unboundedPreceding, -1)
-    counted = blocks.withColumn("normal", F.coalesce(F.sum(calm).over(inside), F.lit(0))).join(starts, ["grid_code", "_block"], "left")
-    normal = F.col("normal") + F.coalesce("before", F.lit(0))
-    out = lambda c: F.when(F.col("outside"), c)
-    runs = counted.withColumn("normal", normal).groupBy("grid_code", "normal").agg(
-        F.min(out(F.struct("ts", "reading_id"))).alias("first"), F.max(F.when(~F.col("outside"), F.col("ts"))).alias("restored_at"),
-        F.count_if("outside").alias("readings"), F.min(out(F.col("voltage"))).alias("min_voltage"), F.max(out(F.col("voltage"))).alias("max_voltage"))
-    return runs.where("readings > 0").select(
+    days = rows.select("reading_id", "ts", "grid_code", "voltage", F.to_date("ts").alias("day"))
+    days = days.repartition(rows.count() // block_rows + 1, "grid_code", "day")
+    outside = ~F.col("voltage").between(low, high)
+    out = lambda c: F.when(outside, c)
+    earlier = Window.partitionBy("grid_code", "day").orderBy("ts", "reading_id").rowsBetween(Window.unboundedPreceding, -1)
+    runs = days.withColumn("normal", F.coalesce(F.sum((~outside).cast("long")).over(earlier), F.lit(0))).groupBy("grid_code", "day", "normal").agg(
+        F.min(out(F.struct("ts", "reading_id"))).alias("first"), F.max(F.when(~outside, F.col("ts"))).alias("restored_at"),
+        F.count_if(outside).alias("readings"), F.min(out(F.col("voltage"))).alias("min_voltage"), F.max(out(F.col("voltage"))).alias("max_voltage"))
+    # A day that begins with a normal reading ends the episode of the day before.
+    runs = cut_lineage(runs.where("readings > 0 or normal = 0"))
+    within = "normal > 0 and restored_at is not null"
+    episodes = runs.where(within).drop("day", "normal").unionByName(_joined_days(runs.where(f"not ({within})"), block_rows))
+    return episodes.where("readings > 0").select(
         F.col("first.reading_id").alias("first_reading_id"), "grid_code", F.col("first.ts").alias("started_at"), "restored_at", "readings",
         "min_voltage", "max_voltage")
 
 
+def _joined_days(runs: DataFrame, block_rows: int) -> DataFrame:
+    """``runs`` of single days, joined up to the first that has ``restored_at`` in each grid's order of ``day, normal``."""
+    blocks = order_blocks(runs, ["grid_code", "day", "normal"], block_rows)
+    ended = F.col("restored_at").isNotNull().cast("long")
+    earlier = Window.partitionBy("grid_code").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = blocks.groupBy("grid_code", "_block").agg(F.sum(ended).alias("n")).withColumn("before", F.sum("n").over(earlier))
+    # Only the first grid of a block can have runs in earlier ones, so this is one row per block at most.
+    starts = F.broadcast(starts.where("before > 0").select("grid_code", "_block", "before"))
+    inside = Window.partitionBy("grid_code", "_block").orderBy("day", "normal").rowsBetween(Window.unboundedPreceding, -1)
+    counted = blocks.withColumn("episode", F.coalesce(F.sum(ended).over(inside), F.lit(0))).join(starts, ["grid_code", "_block"], "left")
+    return counted.withColumn("episode", F.col("episode") + F.coalesce("before", F.lit(0))).groupBy("grid_code", "episode").agg(
+        F.min("first").alias("first"), F.max("restored_at").alias("restored_at"), F.sum("readings").alias("readings"),
+        F.min("min_voltage").alias("min_voltage"), F.max("max_voltage").alias("max_voltage")).drop("episode")
+
+
 def voltage_episodes(spark: SparkSession, tables_dir: str, low: float = 220.0, high: float = 240.0) -> DataFrame:
     """Every period in which a grid's voltage stayed outside the normal band, as evidence of poor supply.
 

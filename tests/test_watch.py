@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
+from meterlake.operators import windows
 from meterlake.plans import loads, meters
 from meterlake.schemas import METER_INTERVALS, READING_LOADS, READINGS, STREAM_MESSAGES
 from meterlake.streaming import baseline
@@ -34,11 +36,49 @@ def test_episodes_span_blocks_of_any_size(spark, block_rows):
     assert sorted(map(tuple, meters.outside_episodes(df, 220.0, 240.0, block_rows).collect())) == sorted(expected)
 
 
+@pytest.mark.parametrize("block_rows", [2, 7, 100_000])
+def test_episodes_last_over_days(spark, block_rows):
+    rng = random.Random(11)
+    # Some days have no reading, some begin or end outside the band, some lie outside it as a whole.
+    rows = [(i, T0 + dt.timedelta(hours=rng.randint(0, 24 * 40)), g, rng.choice([200.0, 210.0, 250.0, 230.0])) for i in range(150) for g in "AB"[i % 2]]
+    rows += [(200 + d, T0 + dt.timedelta(days=d), "C", 230.0 if d in (0, 9) else 190.0 + d) for d in range(12)]
+    got = meters.outside_episodes(spark.createDataFrame(rows, "reading_id long, ts timestamp_ntz, grid_code string, voltage double"), 220.0, 240.0, block_rows)
+    expected = []
+    for g in "ABC":
+        ordered = sorted((r[1], r[0], r[3]) for r in rows if r[2] == g)
+        for outside, run in itertools.groupby(range(len(ordered)), lambda k: not 220 <= ordered[k][2] <= 240):
+            run = [*run]
+            if outside:
+                values, following = [ordered[k][2] for k in run], ordered[run[-1] + 1:]
+                expected.append((ordered[run[0]][1], g, ordered[run[0]][0], following[0][0] if following else None, len(run), min(values), max(values)))
+    assert sorted(map(tuple, got.collect())) == sorted(expected)
+
+
+def test_episodes_order_only_what_meets_the_end_of_a_day(spark, monkeypatch):
+    ordered = []
+    monkeypatch.setattr(meters, "order_blocks", lambda df, order, rows: ordered.append(df.count()) or windows.order_blocks(df, order, rows))
+    # 3 days with 400 readings each, every second one outside the band.
+    rows = [(i, T0 + dt.timedelta(days=i // 400, minutes=i % 400), "A", 250.0 if i % 2 else 230.0) for i in range(1200)]
+    rows = spark.createDataFrame(rows, "reading_id long, ts timestamp_ntz, grid_code string, voltage double")
+    assert meters.outside_episodes(rows, 220.0, 240.0).count() == 600
+    assert ordered == [6]
+
+
 def _table(spark, folder, name, rows, schema):
     spark.createDataFrame(rows, schema).write.parquet(f"{folder}/{name}.parquet")
     return str(folder)
 
 
+def test_voltage_episodes_leave_out_repeats_and_unknown_voltages(spark, tmp_path):
+    at = lambda h: T0 + dt.timedelta(hours=h)
+    rows = [(i, at(h), "North", grid, 1.0, voltage, None) for i, h, grid, voltage in (
+        (1, 0, "G", 200.0), (2, 1, "G", None), (3, 2, "G", NAN), (4, 3, "G", 210.0), (4, 3, "G", 210.0), (9, 3, "G", 210.0),
+        (5, 30, "G", 230.0), (6, 31, "G", 250.0), (7, 0, None, 100.0), (8, 60, None, 230.0))]
+    got = meters.voltage_episodes(spark, _table(spark, tmp_path / "some", "meter_readings", rows, READINGS))
+    assert sorted(map(tuple, got.collect())) == [(1, "G", at(0), at(30), 2, 200.0, 210.0), (6, "G", at(31), None, 1, 250.0, 250.0)]
+    assert meters.voltage_episodes(spark, _table(spark, tmp_path / "none", "meter_readings", rows[-2:], READINGS)).count() == 0
+
+
 def test_level_shift_of_steady_meters(spark, tmp_path):
     day = lambda m, d, x, hours=24: [(m, T0 + dt.timedelta(days=d, hours=h), x) for h in range(hours)]
     rows = [r for d in range(20) for r in day(1, d, 2.0 if d < 9 else 5.0) + day(2, d, 3.0)]
