@@ -31,18 +31,22 @@ def _micros(ts: Column) -> Column:
 def deduplicate_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep one reading, that with the smallest id, of those that agree in everything but their id.
 
-    The readings that stay are written, and each removed one is recorded with the id kept in its place.
+    The readings that stay are written with ``copies``, the number of rows that each stands for, and each removed one is
+    recorded with the id kept in its place.
     """
     folder = run_folder(spark, "deduplicate_readings")
     rows = readings(spark, tables_dir)
-    groups = _written(rows.groupBy(*COMPARED).agg(F.min("reading_id").alias("kept_id"), F.count("*").alias("n")), f"{folder}/groups")
-    repeated = groups.where("n > 1").select(*[F.col(c).alias(f"_{c}") for c in COMPARED], "kept_id")
+    once = rows.groupBy(*COMPARED).agg(F.min("reading_id").alias("reading_id"), F.count("*").alias("copies"))
+    kept = _written(once.select(*READING_COLUMNS, "copies"), f"{folder}/readings")
+    # Repeats are few as a rule. In a table of their own they have a known size, by which Spark chooses the join.
+    repeated = kept.where("copies > 1").select(*[F.col(c).alias(f"_{c}") for c in COMPARED], F.col("reading_id").alias("kept_id"))
+    repeated = _written(repeated, f"{folder}/groups")
     same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in COMPARED]
     copies = rows.join(repeated, same).groupBy("reading_id", "kept_id").agg(F.count("*").alias("n"))
     # One row of the kept id stays; its other copies are removed rows as well.
     gone = copies.withColumn("n", F.expr("n - if(reading_id = kept_id, 1, 0)")).where("n > 0")
     gone.select("reading_id", "kept_id", F.explode(F.sequence(F.lit(1), "n")).alias("copy")).drop("copy").write.parquet(f"{folder}/removed")
-    return _written(groups.withColumnRenamed("kept_id", "reading_id").select(READING_COLUMNS), f"{folder}/readings")
+    return kept.select(READING_COLUMNS)
 
 
 DEDUPLICATE_READINGS_SQL = f"""

@@ -74,3 +74,19 @@ def test_trusted_readings_of_made_up_rows(spark):
     assert told == {
         1: ("North", 7.0, 1, 0, 2, []), 2: ("South", 8.0, 1, 1, 0, []), 3: (None, 5.0, 0, 0, 0, ["unknown region"]),
         5: ("East", -1.0, 0, 1, 0, ["no positive consumption", "no voltage", "no frequency"])}
+
+
+def test_repeated_readings_are_kept_once_and_recorded(spark, monkeypatch, tmp_path):
+    t = dt.datetime(2025, 10, 1)
+    rows = [(5, t, "North", "G1", 5.0, 230.0, 50.0), (3, t, "North", "G1", 5.0, 230.0, 50.0), (3, t, "North", "G1", 5.0, 230.0, 50.0),
+            (9, t, "North", "G1", 5.0, 230.0, 50.0), (9, t, "North", "G1", 5.0, 230.0, 50.0), (4, t, "north", "G1", 5.0, 230.0, 50.0),
+            (7, t, None, None, NAN, None, 50.0), (6, t, None, None, NAN, None, 50.0), (8, t, None, None, None, None, 50.0)]
+    spark.createDataFrame(rows, READINGS).write.parquet(f"{tmp_path}/tables/meter_readings.parquet")
+    monkeypatch.setattr(meters, "run_folder", lambda spark, job: f"{tmp_path}/{job}")
+    got = meters.deduplicate_readings(spark, f"{tmp_path}/tables")
+    stored = lambda name: spark.read.parquet(f"{tmp_path}/deduplicate_readings/{name}")
+    assert got.columns == READINGS.names and sorted(r.reading_id for r in got.collect()) == [3, 4, 6, 8]
+    assert sorted(map(tuple, stored("readings").select("reading_id", "copies").collect())) == [(3, 5), (4, 1), (6, 2), (8, 1)]
+    assert sorted(map(tuple, stored("removed").collect())) == [(3, 3), (5, 3), (7, 6), (9, 3), (9, 3)]
+    # Only repeated readings are looked up again.
+    assert sorted(r.kept_id for r in stored("groups").collect()) == [3, 6]
